@@ -121,3 +121,28 @@ def forward_fill(
     edges = edges.withColumn("_fill_before", F.max("_bucket_last").over(wb)).select(*keys, bucket, "_fill_before")
     joined = _join(staged, edges, [*keys, bucket], _has_nullable(df, keys))
     return joined.withColumn(out, F.coalesce("_fill_in", "_fill_before")).drop(bucket, "_fill_in", "_fill_before")
+
+
+def running_count(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    time_col: str,
+    flag: str,
+    out: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Adds ``out``: how many rows with ``flag`` true lie at or before each row within its key, by ``order``.
+
+    Within-bucket running sums plus the total of earlier buckets, taken from a
+    per-(key, bucket) table; no window ever spans a whole key.
+    """
+    bucket = "_bucket"
+    staged = df.withColumn(bucket, _bucket(time_col, bucket_seconds)).withColumn("_f", F.col(flag).cast("int"))
+    w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_run_in", F.sum("_f").over(w))
+    edges = staged.groupBy(*keys, bucket).agg(F.sum("_f").alias("_bucket_n"))
+    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn("_run_before", F.coalesce(F.sum("_bucket_n").over(wb), F.lit(0))).select(*keys, bucket, "_run_before")
+    joined = _join(staged, edges, [*keys, bucket], _has_nullable(df, keys))
+    return joined.withColumn(out, (F.col("_run_in") + F.col("_run_before")).cast("bigint")).drop(bucket, "_f", "_run_in", "_run_before")
