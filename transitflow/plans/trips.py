@@ -269,9 +269,3 @@ def transfer_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waits for connections between routes at each stop."""
     return transfer_gaps(latest_predictions(spark, data_dir))
 
-
-def trip_stop_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival and departure text per trip and stop (the flattened trip feed)."""
-    from transitflow.plans.feeds import trip_stop_times_job as job
-
-    return job(spark, data_dir)
