@@ -18,7 +18,7 @@ from transitflow.functions.geo import haversine_m
 from transitflow.functions.text import topic_level, topic_tail
 from transitflow.functions import json as J
 from transitflow.functions.time import epoch_hour, epoch_instant, floor_epoch, instant_day
-from transitflow.operators.sequence import forward_fill, with_neighbours
+from transitflow.operators.sequence import DEFAULT_BUCKET_SECONDS, forward_fill, with_neighbours
 from transitflow.operators.stats import group_order_statistic, lower_median_rank, misra_gries
 from transitflow.plans.feeds import vehicle_positions
 from transitflow.sources.landed import read_topic
@@ -74,15 +74,15 @@ def vehicle_latest_state(records: DataFrame) -> DataFrame:
     return latest.select(*VEHICLE, *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
-def vehicle_sessions(positions: DataFrame, gap_seconds: int = 600) -> DataFrame:
+def vehicle_sessions(positions: DataFrame, gap_seconds: int = 600, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Activity sessions per vehicle, split where more than ``gap_seconds`` pass without a position."""
     rows = positions.where(F.col("timestamp_int").isNotNull()).select(*VEHICLE, *ROW_ORDER)
-    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp_int"], prev="_p")
+    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp_int"], prev="_p", bucket_seconds=bucket_seconds)
     starts = rows.withColumn(
         "_start",
         F.when(F.col("_p").isNull() | (F.col("timestamp_int") - F.col("_p.timestamp_int") > gap_seconds), F.col("timestamp_int")),
     )
-    filled = forward_fill(starts, VEHICLE, ROW_ORDER, "timestamp_int", "_start", "_session")
+    filled = forward_fill(starts, VEHICLE, ROW_ORDER, "timestamp_int", "_start", "_session", bucket_seconds=bucket_seconds)
     return filled.groupBy(*VEHICLE, "_session").agg(
         epoch_instant(F.min("timestamp_int")).alias("session_start"),
         epoch_instant(F.max("timestamp_int")).alias("session_end"),
@@ -370,21 +370,22 @@ def speed_anomalies(positions: DataFrame, max_speed: float = 60.0) -> DataFrame:
     return flagged.withColumn("implied_speed", F.col("distance_m") / F.col("seconds"))
 
 
-def door_dwell_times(positions: DataFrame) -> DataFrame:
+def door_dwell_times(positions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of door-open positions per vehicle, with when they closed and how long they lasted."""
     rows = positions.where(F.col("timestamp_int").isNotNull() & F.col("drst_status").isNotNull()).select(
         *VEHICLE, *ROW_ORDER, "drst_status", "route_id"
     )
+    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["drst_status"], prev="_p", bucket_seconds=bucket_seconds)
     rows = with_neighbours(
-        rows, VEHICLE, ROW_ORDER, "timestamp_int", ["drst_status"], prev="_p", nxt=None
+        rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp", "timestamp_int", "drst_status"], prev=None, nxt="_n",
+        bucket_seconds=bucket_seconds,
     )
-    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp", "timestamp_int", "drst_status"], prev=None, nxt="_n")
     opened = F.col("drst_status") == 1
     starts = rows.withColumn(
         "_start",
         F.when(opened & (F.col("_p").isNull() | (F.col("_p.drst_status") != 1)), F.struct(*[F.col(c) for c in ROW_ORDER])),
     )
-    filled = forward_fill(starts, VEHICLE, ROW_ORDER, "timestamp_int", "_start", "_run")
+    filled = forward_fill(starts, VEHICLE, ROW_ORDER, "timestamp_int", "_start", "_run", bucket_seconds=bucket_seconds)
     runs = filled.where(opened).groupBy(*VEHICLE, "_run").agg(
         F.min_by("route_id", F.struct(*ROW_ORDER)).alias("route_id"),
         F.max_by("_n", F.struct(*ROW_ORDER)).alias("_close"),
