@@ -114,7 +114,14 @@ def test_combined_feed_is_sum_of_both(spark, odd_dir):
     assert n == len(brute.vehicle_positions(odd_dir)) + len(brute.weather_observations(odd_dir))
 
 
-def test_feed_plans_do_not_shuffle(spark, small_dir):
-    for job in (feeds.vehicle_positions_job, feeds.weather_observations_job, feeds.trip_stop_times_job, feeds.service_alerts_job):
-        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+def test_feed_transforms_do_not_shuffle_and_parse_once(spark, small_dir):
+    cases = [(feeds.vehicle_positions, "vehicle_feed"), (feeds.weather_observations, "weather_feed"),
+             (feeds.trip_stop_times, "trip_update_feed"), (feeds.service_alerts, "alert_feed")]
+    for transform, table in cases:
+        raw = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        plan = transform(raw)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
+    vehicles = spark.read.parquet(f"{small_dir}/vehicle_feed.parquet")
+    filtered = feeds.vehicle_positions(vehicles).where("operator IS NOT NULL AND vehicle_id IS NOT NULL AND timestamp IS NOT NULL")
+    # Envelope parse (twice: kind check and value) and message parse: filters must not copy them.
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("parseJson") == 3

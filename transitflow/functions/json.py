@@ -73,3 +73,15 @@ def typed(v: Column, path: str, dtype: str) -> Column:
 def to_json_text(c: Column) -> Column:
     """Serialise a struct or array to JSON text, writing JSON null for NULL fields."""
     return F.to_json(c, {"ignoreNullFields": "false"})
+
+
+def parsed_columns(df, keep: list[str], cols: list[Column]):
+    """Select ``keep`` columns plus parsed ``cols`` so that the parse runs once per row.
+
+    The parsed columns are emitted by a one-row generator (``inline`` of a
+    one-element array). Catalyst pushes filters (including the not-null
+    filters it infers for joins) below ordinary projections by copying the
+    projected expression into the predicate, which would repeat the JSON
+    parse once per predicate; predicates on generator output stay above it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))

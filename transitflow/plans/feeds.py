@@ -50,7 +50,7 @@ def vehicle_positions(records: DataFrame, keep: list[str] | None = None, envelop
     if envelope_topic:
         extra.append(J.typed(J.parse_json_bytes(F.col("value")), "$.topic", "string").alias("envelope_topic"))
     staged = records.select(*keep, *extra, vehicle_message(F.col("value")).alias("_vp"))
-    return staged.select(*keep, *(["envelope_topic"] if envelope_topic else []), *vehicle_columns(F.col("_vp")))
+    return J.parsed_columns(staged, keep, ([F.col("envelope_topic")] if envelope_topic else []) + vehicle_columns(F.col("_vp")))
 
 
 def vehicle_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def weather_observations(records: DataFrame, keep: list[str] | None = None) -> D
     """One row of 15 typed columns per weather record; unusable records give an all-NULL row."""
     keep = keep or []
     staged = records.select(*keep, J.parse_json_bytes(F.col("value")).alias("_doc"))
-    return staged.select(*keep, *weather_columns(F.col("_doc")))
+    return J.parsed_columns(staged, keep, weather_columns(F.col("_doc")))
 
 
 def weather_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def trip_update_fields(value: Column) -> list[Column]:
 def parse_trip_updates(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per trip-update record with typed trip fields and its stop list."""
     keep = keep or []
-    return records.select(*keep, *trip_update_fields(F.col("value")))
+    return J.parsed_columns(records, keep, trip_update_fields(F.col("value")))
 
 
 def trip_stop_elements(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -175,7 +175,7 @@ def alert_fields(value: Column) -> list[Column]:
 def parse_alerts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per alert record with typed lists and texts; ``is_object`` tells JSON objects apart."""
     keep = keep or []
-    return records.select(*keep, *alert_fields(F.col("value")))
+    return J.parsed_columns(records, keep, alert_fields(F.col("value")))
 
 
 def alert_rows(parsed: DataFrame) -> DataFrame:

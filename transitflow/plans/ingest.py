@@ -140,8 +140,8 @@ def gtfs_feed_entities(snapshots: DataFrame) -> DataFrame:
 
 
 def _kept_captures(captures: DataFrame) -> DataFrame:
-    text = utf8_text(F.col("payload"))
-    return captures.where(topic_matches(F.col("topic")) & text.isNotNull()).withColumn("_text", text)
+    matching = captures.where(topic_matches(F.col("topic")))
+    return J.parsed_columns(matching, matching.columns, [utf8_text(F.col("payload")).alias("_text")]).where(F.col("_text").isNotNull())
 
 
 def vehicle_envelopes(captures: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def capture_vehicle_positions(captures: DataFrame) -> DataFrame:
     """Typed positions straight from captures: the payload text is the inner message."""
     kept = _kept_captures(captures)
     staged = kept.select(J.sub(J.parse_json_text(F.col("_text")), "$.VP").alias("_vp"))
-    return staged.select(*vehicle_columns(F.col("_vp")))
+    return J.parsed_columns(staged, [], vehicle_columns(F.col("_vp")))
 
 
 # ---------------------------------------------------------------- weather responses
@@ -172,9 +172,9 @@ def truthy_json(doc: Column) -> Column:
 
 
 def _kept_responses(responses: DataFrame) -> DataFrame:
-    doc = J.parse_json_bytes(F.col("body"))
-    staged = responses.where(F.col("status") == 200).withColumn("_doc", doc)
-    return staged.where(truthy_json(F.col("_doc")))
+    ok = responses.where(F.col("status") == 200)
+    staged = J.parsed_columns(ok, ok.columns, [J.parse_json_bytes(F.col("body")).alias("_doc")])
+    return J.parsed_columns(staged, staged.columns, [truthy_json(F.col("_doc")).alias("_truthy")]).where("_truthy")
 
 
 def weather_records(responses: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def weather_records(responses: DataFrame) -> DataFrame:
 
 def response_weather_observations(responses: DataFrame) -> DataFrame:
     """Typed weather observations straight from usable responses."""
-    return _kept_responses(responses).select(*weather_columns(F.col("_doc")))
+    return J.parsed_columns(_kept_responses(responses), [], weather_columns(F.col("_doc")))
 
 
 # ---------------------------------------------------------------- fetch health

@@ -19,10 +19,20 @@ MAX_ROUNDS = 1000
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Materialise a round's state in the reliable checkpoint folder."""
+    """Materialise state in the reliable checkpoint folder (cuts lineage)."""
     return df.checkpoint(eager=True)
 
 
+def _round_state(df: DataFrame) -> DataFrame:
+    """A round's vertex state, checkpointed so the next round's plan starts from a file scan.
+
+    Caching instead would keep every round's plan alive, and Spark's cache
+    lookup compares each new plan with all cached ones, which grows
+    quadratically over hundreds of rounds.
+    """
+    return _persist(df)
+
+
 def network_vertices(edges: DataFrame) -> DataFrame:
     """Every stop named as either end of an edge."""
     return edges.select(F.col("from_stop").alias("stop_id")).union(edges.select(F.col("to_stop").alias("stop_id"))).distinct()
@@ -49,7 +59,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         )
         parent = step.select(F.col("stop_id").alias("label"), F.col("label").alias("_pl"))
         jumped = step.join(parent, "label", "left").select("stop_id", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        jumped = _persist(jumped)
+        jumped = _round_state(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "stop_id").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
@@ -92,7 +102,7 @@ def shortest_travel(spark: SparkSession, edges: DataFrame, source: str | None =
                 | (F.col("_h").isNotNull() & (F.col("_h") < F.col("hops")))
             ).alias("_improved"),
         )
-        merged = _persist(merged)
+        merged = _round_state(merged)
         frontier = merged.where("_improved").drop("_improved")
         state = merged.drop("_improved")
         if frontier.limit(1).count() == 0:
@@ -100,7 +110,7 @@ def shortest_travel(spark: SparkSession, edges: DataFrame, source: str | None =
     return state
 
 
-def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of every stop over distinct directed edges; dangling mass spread evenly.
 
     Power iteration until the L1 change of the rank vector drops below ``tol``.
@@ -125,7 +135,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
         nxt = ranks.join(msgs, "stop_id", "left").select(
             "stop_id", "_deg", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), F.col("rank").alias("_old")
         )
-        nxt = _persist(nxt)
+        nxt = _round_state(nxt)
         stats = nxt.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"), F.sum(F.when(F.col("_deg") == 0, F.col("rank"))).alias("dangling")
         ).first()

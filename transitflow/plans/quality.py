@@ -84,14 +84,15 @@ def quarantine_reason(topic: Column, value: Column) -> Column:
 def record_quarantine(landed: DataFrame) -> DataFrame:
     """Distinct landed records the typed jobs cannot use, each with the first reason it fails."""
     records = distinct_records(landed).select(*RECORD, "value")
-    checked = records.withColumn("reason", quarantine_reason(F.col("topic"), F.col("value")))
+    checked = J.parsed_columns(records, [*RECORD, "value"], [quarantine_reason(F.col("topic"), F.col("value")).alias("reason")])
     return checked.where(F.col("reason").isNotNull()).select(*RECORD, "reason", "value")
 
 
 def valid_records(landed: DataFrame) -> DataFrame:
     """Distinct landed records that pass every check, for the typed jobs."""
     records = distinct_records(landed)
-    return records.where(quarantine_reason(F.col("topic"), F.col("value")).isNull())
+    checked = J.parsed_columns(records, records.columns, [quarantine_reason(F.col("topic"), F.col("value")).alias("_reason")])
+    return checked.where(F.col("_reason").isNull()).drop("_reason")
 
 
 def feed_quality_report(landed: DataFrame) -> DataFrame:

@@ -403,9 +403,8 @@ def door_dwell_times(positions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
 
 def vehicle_topic_fields(records: DataFrame) -> DataFrame:
     """The named levels of each distinct vehicle record's MQTT topic (mode, codes, route, headsign, ...)."""
-    rows = records.dropDuplicates(["partition", "offset"]).select(
-        "partition", "offset", J.typed(J.parse_json_bytes(F.col("value")), "$.topic", "string").alias("_t")
-    )
+    distinct = records.dropDuplicates(["partition", "offset"])
+    rows = J.parsed_columns(distinct, ["partition", "offset"], [J.typed(J.parse_json_bytes(F.col("value")), "$.topic", "string").alias("_t")])
     prefix = schemas.VEHICLE_TOPIC_PREFIX + "/"
     rows = rows.where(F.col("_t").startswith(prefix))
     names = ["mode", "operator_code", "vehicle_code", "route_id", "direction", "headsign", "start_time", "next_stop", "geohash_level"]

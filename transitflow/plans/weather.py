@@ -48,16 +48,18 @@ def observations(records: DataFrame) -> DataFrame:
     staged = distinct.select(
         F.col("timestamp").alias("broker_ts"), "partition", "offset", J.parse_json_bytes(F.col("value")).alias("_doc")
     )
-    staged = staged.where(J.is_object(F.col("_doc")))
-    typed = staged.select(
-        "broker_ts",
-        "partition",
-        "offset",
-        J.typed(F.col("_doc"), "$.id", "int").alias("station_id"),
-        J.typed(F.col("_doc"), "$.dt", "bigint").alias("_dt"),
-        *weather_columns(F.col("_doc")),
-        _conditions(F.col("_doc")).alias("conditions"),
-    ).where(F.col("station_id").isNotNull() & F.col("_dt").isNotNull())
+    doc = F.col("_doc")
+    typed = J.parsed_columns(
+        staged,
+        ["broker_ts", "partition", "offset"],
+        [
+            J.is_object(doc).alias("_obj"),
+            J.typed(doc, "$.id", "int").alias("station_id"),
+            J.typed(doc, "$.dt", "bigint").alias("_dt"),
+            *weather_columns(doc),
+            _conditions(doc).alias("conditions"),
+        ],
+    ).where(F.col("_obj") & F.col("station_id").isNotNull() & F.col("_dt").isNotNull())
     carried = [*_OBS_COLUMNS, "latitude", "longitude", "conditions", "broker_ts"]
     kept = typed.groupBy("station_id", "_dt").agg(
         F.min_by(F.struct(*carried), F.struct("broker_ts", "partition", "offset")).alias("_k"),

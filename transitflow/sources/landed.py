@@ -24,8 +24,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one Parquet table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Batch read of one Parquet table, spread over the cluster's cores when it has too few splits.
+
+    Parquet splits by row group, so a small table written as one row group is
+    scanned by one task. When the scan has fewer splits than the default
+    parallelism, a round-robin repartition spreads the rows so that parsing
+    runs on every core. Large tables have enough splits and are read as is,
+    with no shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
