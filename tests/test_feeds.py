@@ -123,5 +123,5 @@ def test_feed_transforms_do_not_shuffle_and_parse_once(spark, small_dir):
         assert "Exchange" not in plan
     vehicles = spark.read.parquet(f"{small_dir}/vehicle_feed.parquet")
     filtered = feeds.vehicle_positions(vehicles).where("operator IS NOT NULL AND vehicle_id IS NOT NULL AND timestamp IS NOT NULL")
-    # Envelope parse (twice: kind check and value) and message parse: filters must not copy them.
-    assert filtered._jdf.queryExecution().executedPlan().toString().count("parseJson") == 3
+    # One parse of the envelope and one of the message text: filters must not copy them.
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("parseJson") == 2

@@ -24,14 +24,26 @@ from transitflow.sources.landed import read_topic, read_topics
 
 
 def vehicle_message(value: Column) -> Column:
-    """The ``VP`` object of an enveloped vehicle message, as a variant.
+    """The ``VP`` object of an enveloped vehicle message, as a variant (single-expression form).
 
     ``value`` holds ``{"topic": ..., "message": "<JSON text>"}``; the message text
     is parsed a second time. NULL when any level is missing or malformed.
     """
-    envelope = J.parse_json_bytes(value)
-    message = J.parse_json_text(J.typed(envelope, "$.message", "string"))
-    return J.sub(message, "$.VP")
+    return message_vp(J.parse_json_bytes(value))
+
+
+def message_vp(envelope: Column) -> Column:
+    """The ``VP`` object inside a parsed envelope's ``message`` text."""
+    return J.sub(J.parse_json_text(J.typed(envelope, "$.message", "string")), "$.VP")
+
+
+def staged_vp(records: DataFrame, keep: list[str], envelope_topic: bool = False) -> DataFrame:
+    """``keep`` columns plus ``_vp`` (and ``envelope_topic``), each JSON level parsed once per record."""
+    env = J.parsed_columns(records, keep, [J.parse_json_bytes(F.col("value")).alias("_env")])
+    cols = [message_vp(F.col("_env")).alias("_vp")]
+    if envelope_topic:
+        cols.append(J.typed(F.col("_env"), "$.topic", "string").alias("envelope_topic"))
+    return J.parsed_columns(env, keep, cols)
 
 
 def vehicle_columns(vp: Column) -> list[Column]:
@@ -46,10 +58,7 @@ def vehicle_positions(records: DataFrame, keep: list[str] | None = None, envelop
     partition and offset); ``envelope_topic`` adds the MQTT topic of the envelope.
     """
     keep = keep or []
-    extra = []
-    if envelope_topic:
-        extra.append(J.typed(J.parse_json_bytes(F.col("value")), "$.topic", "string").alias("envelope_topic"))
-    staged = records.select(*keep, *extra, vehicle_message(F.col("value")).alias("_vp"))
+    staged = staged_vp(records, keep, envelope_topic)
     return J.parsed_columns(staged, keep, ([F.col("envelope_topic")] if envelope_topic else []) + vehicle_columns(F.col("_vp")))
 
 
@@ -69,7 +78,7 @@ def weather_columns(doc: Column) -> list[Column]:
 def weather_observations(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row of 15 typed columns per weather record; unusable records give an all-NULL row."""
     keep = keep or []
-    staged = records.select(*keep, J.parse_json_bytes(F.col("value")).alias("_doc"))
+    staged = J.parsed_columns(records, keep, [J.parse_json_bytes(F.col("value")).alias("_doc")])
     return J.parsed_columns(staged, keep, weather_columns(F.col("_doc")))
 
 
@@ -81,13 +90,12 @@ def weather_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trip updates
 
 
-def trip_update_fields(value: Column) -> list[Column]:
-    """Typed trip fields of a trip-update document plus its stop list as ``array<struct>``.
+def trip_update_fields(doc: Column) -> list[Column]:
+    """Typed trip fields of a parsed trip-update document plus its stop list as ``array<struct>``.
 
     ``stop_time_updates`` is NULL when absent or not an array; each element
     becomes ``struct<stop_id string, arrival_time bigint, departure_time bigint>``.
     """
-    doc = J.parse_json_bytes(value)
     stops = F.transform(
         J.as_array(doc, "$.stop_time_updates"),
         lambda e: F.struct(
@@ -108,7 +116,8 @@ def trip_update_fields(value: Column) -> list[Column]:
 def parse_trip_updates(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per trip-update record with typed trip fields and its stop list."""
     keep = keep or []
-    return J.parsed_columns(records, keep, trip_update_fields(F.col("value")))
+    staged = J.parsed_columns(records, keep, [J.parse_json_bytes(F.col("value")).alias("_doc")])
+    return J.parsed_columns(staged, keep, trip_update_fields(F.col("_doc")))
 
 
 def trip_stop_elements(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -148,9 +157,8 @@ def trip_stop_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- service alerts
 
 
-def alert_fields(value: Column) -> list[Column]:
-    """Typed alert fields: period and entity lists as arrays of structs, and the two texts."""
-    doc = J.parse_json_bytes(value)
+def alert_fields(doc: Column) -> list[Column]:
+    """Typed fields of a parsed alert: period and entity lists as arrays of structs, and the two texts."""
     periods = F.transform(
         J.as_array(doc, "$.active_period"),
         lambda e: F.struct(J.typed(e, "$.start", "bigint").alias("start"), J.typed(e, "$.end", "bigint").alias("end")),
@@ -175,7 +183,8 @@ def alert_fields(value: Column) -> list[Column]:
 def parse_alerts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per alert record with typed lists and texts; ``is_object`` tells JSON objects apart."""
     keep = keep or []
-    return J.parsed_columns(records, keep, alert_fields(F.col("value")))
+    staged = J.parsed_columns(records, keep, [J.parse_json_bytes(F.col("value")).alias("_doc")])
+    return J.parsed_columns(staged, keep, alert_fields(F.col("_doc")))
 
 
 def alert_rows(parsed: DataFrame) -> DataFrame:
@@ -217,11 +226,9 @@ def combined_feed(records: DataFrame) -> DataFrame:
     """
     is_weather = F.col("topic") == F.lit(schemas.WEATHER_TOPIC)
     is_vehicle = F.col("topic") == F.lit(schemas.VEHICLE_TOPIC)
-    staged = records.where(is_weather | is_vehicle).select(
-        is_weather.alias("_w"),
-        F.when(is_weather, J.parse_json_bytes(F.col("value"))).alias("_doc"),
-        F.when(is_vehicle, vehicle_message(F.col("value"))).alias("_vp"),
-    )
+    routed = records.where(is_weather | is_vehicle).select(is_weather.alias("_w"), "value")
+    parsed = J.parsed_columns(routed, ["_w"], [J.parse_json_bytes(F.col("value")).alias("_doc")])
+    staged = J.parsed_columns(parsed, ["_w", "_doc"], [F.when(~F.col("_w"), message_vp(F.col("_doc"))).alias("_vp")])
     w_cols = {name: J.typed(F.col("_doc"), path, dtype) for path, name, dtype in schemas.WEATHER_FIELDS}
     v_cols = {name: J.typed(F.col("_vp"), f"$.{field}", dtype) for field, name, dtype in schemas.VEHICLE_FIELDS}
     w_cols["timestamp"] = w_cols["timestamp"].cast("string")

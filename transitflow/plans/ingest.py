@@ -203,12 +203,14 @@ def fetch_health_hourly(snapshots: DataFrame, responses: DataFrame) -> DataFrame
         "status",
         (F.col("ok") & feed.isin(TRIP_FEED, ALERT_FEED) & (F.col("status") < 400)).alias("usable"),
     )
-    doc = J.parse_json_bytes(F.col("body"))
-    weather_rows = responses.select(
+    weather_docs = J.parsed_columns(
+        responses.select("fetched_at", "status", "body"), ["fetched_at", "status"], [J.parse_json_bytes(F.col("body")).alias("_doc")]
+    )
+    weather_rows = weather_docs.select(
         F.lit("weather").alias("source"),
         "fetched_at",
         "status",
-        ((F.col("status") == 200) & truthy_json(doc)).alias("usable"),
+        ((F.col("status") == 200) & truthy_json(F.col("_doc"))).alias("usable"),
     )
     rows = gtfs_rows.unionByName(weather_rows)
     return rows.groupBy("source", instant_hour("fetched_at").alias("hour")).agg(

@@ -47,12 +47,26 @@ def _is_int(v: Column) -> Column:
     return J.kind(v) == F.lit("BIGINT")
 
 
-def quarantine_reason(topic: Column, value: Column) -> Column:
-    """The first check a landed record fails, or NULL when the typed jobs can use it."""
+def with_quarantine_reason(records: DataFrame, out: str = "reason") -> DataFrame:
+    """Adds ``out``: the first check each record fails; each JSON level is parsed once per record."""
+    cols = records.columns
+    docs = J.parsed_columns(records, cols, [F.try_parse_json(F.col("value").cast("string")).alias("_doc")])
+    inner = J.parsed_columns(
+        docs, [*cols, "_doc"],
+        [F.try_parse_json(F.try_variant_get(J.sub(F.col("_doc"), "$.message"), "$", "string")).alias("_inner")],
+    )
+    reason = quarantine_reason(F.col("topic"), F.col("value"), F.col("_doc"), F.col("_inner"))
+    return J.parsed_columns(inner, cols, [reason.alias(out)])
+
+
+def quarantine_reason(topic: Column, value: Column, doc: Column, inner: Column) -> Column:
+    """The first check a landed record fails, or NULL when the typed jobs can use it.
+
+    ``doc`` is the parsed value and ``inner`` the parsed ``message`` text of a
+    vehicle envelope (both NULL when not JSON).
+    """
     text = value.cast("string")
-    doc = F.try_parse_json(text)
     message = J.sub(doc, "$.message")
-    inner = F.try_parse_json(F.try_variant_get(message, "$", "string"))
     vp = J.sub(inner, "$.VP")
 
     def missing(path: str, base: Column = doc) -> Column:
@@ -84,14 +98,13 @@ def quarantine_reason(topic: Column, value: Column) -> Column:
 def record_quarantine(landed: DataFrame) -> DataFrame:
     """Distinct landed records the typed jobs cannot use, each with the first reason it fails."""
     records = distinct_records(landed).select(*RECORD, "value")
-    checked = J.parsed_columns(records, [*RECORD, "value"], [quarantine_reason(F.col("topic"), F.col("value")).alias("reason")])
+    checked = with_quarantine_reason(records)
     return checked.where(F.col("reason").isNotNull()).select(*RECORD, "reason", "value")
 
 
 def valid_records(landed: DataFrame) -> DataFrame:
     """Distinct landed records that pass every check, for the typed jobs."""
-    records = distinct_records(landed)
-    checked = J.parsed_columns(records, records.columns, [quarantine_reason(F.col("topic"), F.col("value")).alias("_reason")])
+    checked = with_quarantine_reason(distinct_records(landed), "_reason")
     return checked.where(F.col("_reason").isNull()).drop("_reason")
 
 
@@ -105,8 +118,8 @@ def feed_quality_report(landed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_values"),
     )
-    records = distinct_records(landed).select(
-        "topic", quarantine_reason(F.col("topic"), F.col("value")).isNotNull().alias("_bad")
+    records = with_quarantine_reason(distinct_records(landed).select("topic", "value")).select(
+        "topic", F.col("reason").isNotNull().alias("_bad")
     )
     per_topic = records.groupBy("topic").agg(
         F.count(F.lit(1)).alias("distinct_records"), F.count_if("_bad").alias("quarantined")

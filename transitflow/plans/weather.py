@@ -45,9 +45,8 @@ def observations(records: DataFrame) -> DataFrame:
     with the key), the kept record's coordinates and its full condition list.
     """
     distinct = records.dropDuplicates(["partition", "offset"])
-    staged = distinct.select(
-        F.col("timestamp").alias("broker_ts"), "partition", "offset", J.parse_json_bytes(F.col("value")).alias("_doc")
-    )
+    landed = distinct.select(F.col("timestamp").alias("broker_ts"), "partition", "offset", "value")
+    staged = J.parsed_columns(landed, ["broker_ts", "partition", "offset"], [J.parse_json_bytes(F.col("value")).alias("_doc")])
     doc = F.col("_doc")
     typed = J.parsed_columns(
         staged,

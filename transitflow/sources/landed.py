@@ -54,12 +54,28 @@ def read_topics(spark: SparkSession, data_dir: str, topics: list[str] | None = N
     return out
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_topic(spark: SparkSession, data_dir: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed topic table as a file stream, from its first record."""
+    """Streaming read of a landed topic table as a file stream, from its first record.
+
+    A table stored as a folder of Parquet files is streamed as that folder (new
+    files are new records); a table stored as one file is streamed through its
+    parent folder with a file-name filter.
+    """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, schemas.LANDED_TABLES[topic]))
+    name = schemas.LANDED_TABLES[topic]
+    path = table_path(data_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def stream_topics(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
