@@ -67,7 +67,8 @@ def alerts_per_route_daily(contents: DataFrame, landed: DataFrame) -> DataFrame:
     periods = contents.withColumn("_cid", content_id()).select(
         "_cid", "informed_entity", F.explode("active_period").alias("_p")
     ).where(F.col("_p.start").isNotNull())
-    periods = periods.withColumn("_k", F.lit(1)).join(span, "_k")
+    # The span is one row (a global aggregate), so broadcasting it is bounded.
+    periods = periods.withColumn("_k", F.lit(1)).join(F.broadcast(span), "_k")
     open_end = F.col("_p.end").isNull() | (F.col("_p.end") == 0)
     # Day d = [86400 d, 86400 (d + 1)) is touched when start < its end and (open or end > its start).
     first = F.greatest(F.col("_lo"), F.floor(F.col("_p.start") / 86400).cast("int"))

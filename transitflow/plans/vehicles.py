@@ -21,6 +21,7 @@ from transitflow.functions.time import epoch_hour, epoch_instant, floor_epoch, i
 from transitflow.operators.sequence import DEFAULT_BUCKET_SECONDS, forward_fill, with_neighbours
 from transitflow.operators.stats import group_order_statistic, lower_median_rank, misra_gries
 from transitflow.plans.feeds import vehicle_positions
+from transitflow.session import checkpoint_dir
 from transitflow.sources.landed import read_topic
 
 VEHICLE = ["operator", "vehicle_id"]
@@ -177,7 +178,7 @@ def top_talker_vehicles(records: DataFrame, top: int = 10) -> DataFrame:
     counts = _identified(records).groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("records"))
     total = counts.agg(F.sum("records").alias("_n")).withColumn("_k", F.lit(1))
     leaders = counts.orderBy(F.desc("records"), "operator", "vehicle_id").limit(top).withColumn("_k", F.lit(1))
-    ranked = leaders.join(total, "_k").withColumn(
+    ranked = leaders.join(F.broadcast(total), "_k").withColumn(
         "rank", F.row_number().over(Window.partitionBy("_k").orderBy(F.desc("records"), "operator", "vehicle_id")).cast("int")
     )
     return ranked.select("rank", *VEHICLE, "records", (F.col("records") / F.col("_n")).alias("share"))
@@ -195,7 +196,7 @@ def heavy_hitter_vehicles_approx(records: DataFrame, support: float = 0.01, coun
     eps = 1.0 / (counters + 1)
     total = summaries.where("_total").agg(F.sum("_count").alias("_n")).withColumn("_k", F.lit(1))
     est = summaries.where(~F.col("_total")).groupBy(*VEHICLE).agg(F.sum("_count").alias("_c")).withColumn("_k", F.lit(1))
-    joined = est.join(total, "_k")
+    joined = est.join(F.broadcast(total), "_k")
     kept = joined.where(F.col("_c") >= F.lit(support - eps) * F.col("_n"))
     return kept.select(*VEHICLE, F.round(F.col("_c") + F.lit(eps / 2) * F.col("_n")).cast("bigint").alias("records"))
 
@@ -244,11 +245,15 @@ def vehicle_clock_skew(records: DataFrame) -> DataFrame:
     lags = rows.select(*VEHICLE, (F.unix_micros("broker_ts") - _event_micros(F.col("timestamp"))).alias("lag_us")).where(
         F.col("lag_us").isNotNull()
     )
+    # Selection reads the lags several times; write them once to the checkpoint
+    # folder instead of re-parsing every record per pass.
+    checkpoint_dir(records.sparkSession)
+    lags = lags.checkpoint(eager=True)
     stats = lags.groupBy(*VEHICLE).agg(
         F.count(F.lit(1)).alias("records"), F.min("lag_us").alias("_min"), F.max("lag_us").alias("_max")
     )
     ranked = lags.join(stats.select(*VEHICLE, lower_median_rank(F.col("records")).alias("_rank")), VEHICLE)
-    median = group_order_statistic(ranked, VEHICLE, "lag_us", "_rank", "_median")
+    median = group_order_statistic(ranked, VEHICLE, "lag_us", "_rank", "_median", widths=(10_000, 1))
     return stats.join(median, VEHICLE).select(
         *VEHICLE,
         "records",
