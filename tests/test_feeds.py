@@ -125,3 +125,20 @@ def test_feed_transforms_do_not_shuffle_and_parse_once(spark, small_dir):
     filtered = feeds.vehicle_positions(vehicles).where("operator IS NOT NULL AND vehicle_id IS NOT NULL AND timestamp IS NOT NULL")
     # One parse of the envelope and one of the message text: filters must not copy them.
     assert filtered._jdf.queryExecution().executedPlan().toString().count("parseJson") == 2
+
+
+def test_sparse_merge_equals_single_stream_routing(spark, odd_dir):
+    w = feeds.weather_observations_job(spark, odd_dir)
+    v = feeds.vehicle_positions_job(spark, odd_dir)
+    merged = feeds.merge_weather_and_vehicles(w, v)
+    assert merged.columns == feeds.schemas.COMBINED_COLUMNS
+    assert_same(merged.collect(), feeds.combined_feed_job(spark, odd_dir).collect())
+
+
+def test_epoch_text_in_another_zone(spark):
+    from pyspark.sql import functions as F
+
+    from transitflow.functions.time import format_epoch
+
+    row = spark.range(1).select(format_epoch(F.lit(1704096000)).alias("utc"), format_epoch(F.lit(1704096000), tz="Europe/Helsinki").alias("hel")).first()
+    assert (row["utc"], row["hel"]) == ("2024-01-01 08:00:00", "2024-01-01 10:00:00")

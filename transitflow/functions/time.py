@@ -13,10 +13,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def format_epoch(seconds: Column | str, fmt: str = TIME_FORMAT) -> Column:
-    """Epoch seconds as UTC wall-clock text, e.g. ``2025-11-03 08:00:00``; NULL stays NULL."""
+def format_epoch(seconds: Column | str, fmt: str = TIME_FORMAT, tz: str = "UTC") -> Column:
+    """Epoch seconds as wall-clock text in ``tz`` (default UTC), e.g. ``2025-11-03 08:00:00``; NULL stays NULL.
+
+    Independent of the session time zone: the seconds are added to the epoch as
+    a zone-less timestamp and, for other zones, converted from UTC.
+    """
     s = _col(seconds)
     wall = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(18,6)"))
+    if tz != "UTC":
+        wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
     return F.date_format(wall, fmt)
 
 

@@ -22,6 +22,18 @@ def unnest(df: DataFrame, array_col: str, carry: list[str], position: str | None
     return exploded.select(*lifted)
 
 
+def union_sparse(frames: list[DataFrame]) -> DataFrame:
+    """Bag union by column name of frames with unlike columns; a column a frame lacks is NULL.
+
+    Columns present in several frames must already share a type (cast first,
+    for example a numeric epoch to text where another frame holds ISO text).
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def cross_unnest(df: DataFrame, left: str, right: str, carry: list[str]) -> DataFrame:
     """One row per (left element, right element) pair within each row: m x n rows.
 

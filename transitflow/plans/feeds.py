@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitflow import schemas
 from transitflow.functions import json as J
 from transitflow.functions.time import format_epoch
-from transitflow.operators.unnest import cross_unnest, unnest
+from transitflow.operators.unnest import cross_unnest, union_sparse, unnest
 from transitflow.sources.landed import read_topic, read_topics
 
 # ---------------------------------------------------------------- vehicle positions
@@ -244,6 +244,16 @@ def combined_feed(records: DataFrame) -> DataFrame:
     return staged.select(*out)
 
 
+def merge_weather_and_vehicles(weather_rows: DataFrame, vehicle_rows: DataFrame) -> DataFrame:
+    """The sparse 33-column table from already flattened weather and vehicle rows (separate streams).
+
+    Use :func:`combined_feed` when both topics arrive in one stream; this form
+    takes the outputs of :func:`weather_observations` and :func:`vehicle_positions`.
+    """
+    weather_text = weather_rows.withColumn("timestamp", F.col("timestamp").cast("string"))
+    return union_sparse([weather_text, vehicle_rows]).select(*schemas.COMBINED_COLUMNS)
+
+
 def combined_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather and vehicle topics read as one subscription and merged into the sparse table."""
     return combined_feed(read_topics(spark, data_dir, [schemas.WEATHER_TOPIC, schemas.VEHICLE_TOPIC]))

@@ -47,6 +47,12 @@ def append_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def console_stream(stream: DataFrame, truncate: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Print every micro-batch in full (no cell truncation), for watching a feed while debugging."""
+    writer = stream.writeStream.format("console").option("truncate", str(truncate).lower()).outputMode("append")
+    return _trigger(writer, False, interval).start()
+
+
 def feed_stream(
     records: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
