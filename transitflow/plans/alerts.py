@@ -60,15 +60,13 @@ def route_alerts_active_at(contents: DataFrame, at: int = DEFAULT_AT) -> DataFra
 
 def alerts_per_route_daily(contents: DataFrame, landed: DataFrame) -> DataFrame:
     """Distinct contents touching each route on each UTC day of the feed's span."""
-    span = landed.agg(
-        F.floor(F.min(F.unix_seconds("timestamp")) / 86400).cast("int").alias("_lo"),
-        F.floor(F.max(F.unix_seconds("timestamp")) / 86400).cast("int").alias("_hi"),
-    ).withColumn("_k", F.lit(1))
+    seconds = F.unix_seconds("timestamp")
+    lo_day = landed.agg(F.floor(F.min(seconds) / 86400).cast("int")).scalar()
+    hi_day = landed.agg(F.floor(F.max(seconds) / 86400).cast("int")).scalar()
     periods = contents.withColumn("_cid", content_id()).select(
         "_cid", "informed_entity", F.explode("active_period").alias("_p")
     ).where(F.col("_p.start").isNotNull())
-    # The span is one row (a global aggregate), so broadcasting it is bounded.
-    periods = periods.withColumn("_k", F.lit(1)).join(F.broadcast(span), "_k")
+    periods = periods.withColumn("_lo", lo_day).withColumn("_hi", hi_day)
     open_end = F.col("_p.end").isNull() | (F.col("_p.end") == 0)
     # Day d = [86400 d, 86400 (d + 1)) is touched when start < its end and (open or end > its start).
     first = F.greatest(F.col("_lo"), F.floor(F.col("_p.start") / 86400).cast("int"))

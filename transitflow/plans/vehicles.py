@@ -176,12 +176,11 @@ def distinct_vehicles_hourly_approx(records: DataFrame, rsd: float = 0.01) -> Da
 def top_talker_vehicles(records: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` vehicles by landed rows (copies count), with their share of all identified rows."""
     counts = _identified(records).groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("records"))
-    total = counts.agg(F.sum("records").alias("_n")).withColumn("_k", F.lit(1))
-    leaders = counts.orderBy(F.desc("records"), "operator", "vehicle_id").limit(top).withColumn("_k", F.lit(1))
-    ranked = leaders.join(F.broadcast(total), "_k").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("_k").orderBy(F.desc("records"), "operator", "vehicle_id")).cast("int")
-    )
-    return ranked.select("rank", *VEHICLE, "records", (F.col("records") / F.col("_n")).alias("share"))
+    total = counts.agg(F.sum("records")).scalar()
+    leaders = counts.orderBy(F.desc("records"), "operator", "vehicle_id").limit(top)
+    # The leaders are at most ``top`` rows, so one window over them is bounded.
+    ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("records"), "operator", "vehicle_id")).cast("int"))
+    return ranked.select("rank", *VEHICLE, "records", (F.col("records") / total).alias("share"))
 
 
 def heavy_hitter_vehicles_approx(records: DataFrame, support: float = 0.01, counters: int = 400) -> DataFrame:
@@ -194,11 +193,10 @@ def heavy_hitter_vehicles_approx(records: DataFrame, support: float = 0.01, coun
     """
     summaries = misra_gries(_identified(records), VEHICLE, counters)
     eps = 1.0 / (counters + 1)
-    total = summaries.where("_total").agg(F.sum("_count").alias("_n")).withColumn("_k", F.lit(1))
-    est = summaries.where(~F.col("_total")).groupBy(*VEHICLE).agg(F.sum("_count").alias("_c")).withColumn("_k", F.lit(1))
-    joined = est.join(F.broadcast(total), "_k")
-    kept = joined.where(F.col("_c") >= F.lit(support - eps) * F.col("_n"))
-    return kept.select(*VEHICLE, F.round(F.col("_c") + F.lit(eps / 2) * F.col("_n")).cast("bigint").alias("records"))
+    total = summaries.where("_total").agg(F.sum("_count")).scalar()
+    est = summaries.where(~F.col("_total")).groupBy(*VEHICLE).agg(F.sum("_count").alias("_c"))
+    kept = est.where(F.col("_c") >= F.lit(support - eps) * total)
+    return kept.select(*VEHICLE, F.round(F.col("_c") + F.lit(eps / 2) * total).cast("bigint").alias("records"))
 
 
 def mode_share_hourly(positions_with_topic: DataFrame) -> DataFrame:
