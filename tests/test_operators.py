@@ -115,5 +115,5 @@ def test_bus_bunching_on_made_up_positions(spark):
     assert want, "expected bunched pairs"
 
 
-def test_haversine_reference():
+def test_haversine_of_a_point_to_itself_is_zero():
     assert abs(brute.haversine(60.0, 24.0, 60.0, 24.0)) < 1e-9
