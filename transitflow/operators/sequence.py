@@ -35,9 +35,14 @@ def with_neighbours(
     prev: str | None = "prev",
     nxt: str | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep_key: bool = False,
 ) -> DataFrame:
     """Adds the previous and/or next row's ``fields`` (as structs) within each key, by ``order``.
 
+    ``keep_key`` keeps the internal ``_key`` and ``_bucket`` columns so that a
+    following sequence operator over the same keys and bucket width reuses the
+    rows' partitioning instead of shuffling them again.
+
     ``prev`` / ``nxt`` name the struct columns (NULL for a key's first / last row).
     NULL key values form their own groups. Each row is handled in the task of
     its (key, bucket); only one row per (key, bucket) crosses buckets.
@@ -45,8 +50,8 @@ def with_neighbours(
     bucket = "_bucket"
     ordkey = F.struct(*[F.col(c) for c in order])
     payload = F.struct(*[F.col(c) for c in fields])
-    staged = df.withColumn(bucket, _bucket(time_col, bucket_seconds)).withColumn("_ord", ordkey).withColumn("_pay", payload)
-    w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order])
+    staged = _bucketed(_keyed(df, keys), time_col, bucket_seconds).withColumn("_ord", ordkey).withColumn("_pay", payload)
+    w = Window.partitionBy(KEY, bucket).orderBy(*[F.col(c) for c in order])
     if prev:
         staged = staged.withColumn("_prev_in", F.lag("_pay").over(w))
     if nxt:
@@ -57,9 +62,9 @@ def with_neighbours(
         aggs.append(F.max_by("_pay", "_ord").alias("_last"))
     if nxt:
         aggs.append(F.min_by("_pay", "_ord").alias("_first"))
-    edges = staged.groupBy(*keys, bucket).agg(*aggs)
-    wb = Window.partitionBy(*keys).orderBy(bucket)
-    cols = [*keys, bucket]
+    edges = staged.groupBy(KEY, bucket).agg(*aggs)
+    wb = Window.partitionBy(KEY).orderBy(bucket)
+    cols = [KEY, bucket]
     if prev:
         edges = edges.withColumn("_prev_bucket", F.lag("_last").over(wb))
         cols.append("_prev_bucket")
@@ -68,34 +73,36 @@ def with_neighbours(
         cols.append("_next_bucket")
     edges = edges.select(*cols)
 
-    out = _join(staged, edges, [*keys, bucket], _has_nullable(df, keys))
+    out = staged.join(edges, [KEY, bucket], "left")
     if prev:
         out = out.withColumn(prev, F.when(F.col("_prev_in").isNull(), F.col("_prev_bucket")).otherwise(F.col("_prev_in")))
     if nxt:
         out = out.withColumn(nxt, F.when(F.col("_next_in").isNull(), F.col("_next_bucket")).otherwise(F.col("_next_in")))
-    drop = [bucket, "_ord", "_pay", "_prev_in", "_next_in", "_prev_bucket", "_next_bucket"]
+    drop = ([] if keep_key else [KEY, bucket]) + ["_ord", "_pay", "_prev_in", "_next_in", "_prev_bucket", "_next_bucket"]
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def _has_nullable(df: DataFrame, keys: list[str]) -> bool:
-    return any(df.schema[k].nullable for k in keys)
+KEY = "_key"
+
 
+def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``_key``: the grouping key as one struct column.
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    if null_safe:
-        return _null_safe_join(left, right, keys)
-    return left.join(right, keys, "left")
+    A struct is never NULL and compares NULL fields as equal, so windows and
+    joins on it treat NULL key values as their own group while using plain
+    equi-join partitioning: the stitching join reuses the window's hash
+    partitioning instead of re-shuffling the rows on null-safe key expressions.
+    """
+    if KEY in df.columns:
+        return df
+    return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right
-    for k in keys:
-        r = r.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+def _bucketed(df: DataFrame, time_col: str, width: int) -> DataFrame:
+    """Adds ``_bucket`` unless an earlier operator of the chain already did (same width)."""
+    if "_bucket" in df.columns:
+        return df
+    return df.withColumn("_bucket", _bucket(time_col, width))
 
 
 def forward_fill(
@@ -106,6 +113,7 @@ def forward_fill(
     marker: str,
     out: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep_key: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the latest non-null ``marker`` at or before each row within its key, by ``order``.
 
@@ -113,14 +121,15 @@ def forward_fill(
     segment's first row), so the latest marker of a bucket is its greatest.
     """
     bucket = "_bucket"
-    staged = df.withColumn(bucket, _bucket(time_col, bucket_seconds))
-    w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    staged = _bucketed(_keyed(df, keys), time_col, bucket_seconds)
+    w = Window.partitionBy(KEY, bucket).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
     staged = staged.withColumn("_fill_in", F.last(marker, ignorenulls=True).over(w))
-    edges = staged.groupBy(*keys, bucket).agg(F.max(marker).alias("_bucket_last"))
-    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.withColumn("_fill_before", F.max("_bucket_last").over(wb)).select(*keys, bucket, "_fill_before")
-    joined = _join(staged, edges, [*keys, bucket], _has_nullable(df, keys))
-    return joined.withColumn(out, F.coalesce("_fill_in", "_fill_before")).drop(bucket, "_fill_in", "_fill_before")
+    edges = staged.groupBy(KEY, bucket).agg(F.max(marker).alias("_bucket_last"))
+    wb = Window.partitionBy(KEY).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn("_fill_before", F.max("_bucket_last").over(wb)).select(KEY, bucket, "_fill_before")
+    joined = staged.join(edges, [KEY, bucket], "left")
+    drop = ([] if keep_key else [KEY, bucket]) + ["_fill_in", "_fill_before"]
+    return joined.withColumn(out, F.coalesce("_fill_in", "_fill_before")).drop(*drop)
 
 
 def running_count(
@@ -131,6 +140,7 @@ def running_count(
     flag: str,
     out: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep_key: bool = False,
 ) -> DataFrame:
     """Adds ``out``: how many rows with ``flag`` true lie at or before each row within its key, by ``order``.
 
@@ -138,11 +148,12 @@ def running_count(
     per-(key, bucket) table; no window ever spans a whole key.
     """
     bucket = "_bucket"
-    staged = df.withColumn(bucket, _bucket(time_col, bucket_seconds)).withColumn("_f", F.col(flag).cast("int"))
-    w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    staged = _bucketed(_keyed(df, keys), time_col, bucket_seconds).withColumn("_f", F.col(flag).cast("int"))
+    w = Window.partitionBy(KEY, bucket).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
     staged = staged.withColumn("_run_in", F.sum("_f").over(w))
-    edges = staged.groupBy(*keys, bucket).agg(F.sum("_f").alias("_bucket_n"))
-    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.withColumn("_run_before", F.coalesce(F.sum("_bucket_n").over(wb), F.lit(0))).select(*keys, bucket, "_run_before")
-    joined = _join(staged, edges, [*keys, bucket], _has_nullable(df, keys))
-    return joined.withColumn(out, (F.col("_run_in") + F.col("_run_before")).cast("bigint")).drop(bucket, "_f", "_run_in", "_run_before")
+    edges = staged.groupBy(KEY, bucket).agg(F.sum("_f").alias("_bucket_n"))
+    wb = Window.partitionBy(KEY).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn("_run_before", F.coalesce(F.sum("_bucket_n").over(wb), F.lit(0))).select(KEY, bucket, "_run_before")
+    joined = staged.join(edges, [KEY, bucket], "left")
+    drop = ([] if keep_key else [KEY, bucket]) + ["_f", "_run_in", "_run_before"]
+    return joined.withColumn(out, (F.col("_run_in") + F.col("_run_before")).cast("bigint")).drop(*drop)

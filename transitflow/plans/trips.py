@@ -66,7 +66,7 @@ def trip_prediction_changes(records: DataFrame) -> DataFrame:
         F.unix_seconds("broker_ts").alias("_sec"),
     )
     order = ["broker_ts", "partition", "offset", "stop_index"]
-    rows = with_neighbours(rows, TRIP_STOP, order, "_sec", ["arrival_time", "departure_time"], prev="_p")
+    rows = with_neighbours(rows, TRIP_STOP, order, "_sec", ["arrival_time", "departure_time"], prev="_p", keep_key=True)
     changed = F.col("_p").isNull() | ~(
         F.col("arrival_time").eqNullSafe(F.col("_p.arrival_time")) & F.col("departure_time").eqNullSafe(F.col("_p.departure_time"))
     )

@@ -78,7 +78,7 @@ def vehicle_latest_state(records: DataFrame) -> DataFrame:
 def vehicle_sessions(positions: DataFrame, gap_seconds: int = 600, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Activity sessions per vehicle, split where more than ``gap_seconds`` pass without a position."""
     rows = positions.where(F.col("timestamp_int").isNotNull()).select(*VEHICLE, *ROW_ORDER)
-    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp_int"], prev="_p", bucket_seconds=bucket_seconds)
+    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp_int"], prev="_p", bucket_seconds=bucket_seconds, keep_key=True)
     starts = rows.withColumn(
         "_start",
         F.when(F.col("_p").isNull() | (F.col("timestamp_int") - F.col("_p.timestamp_int") > gap_seconds), F.col("timestamp_int")),
@@ -378,10 +378,9 @@ def door_dwell_times(positions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     rows = positions.where(F.col("timestamp_int").isNotNull() & F.col("drst_status").isNotNull()).select(
         *VEHICLE, *ROW_ORDER, "drst_status", "route_id"
     )
-    rows = with_neighbours(rows, VEHICLE, ROW_ORDER, "timestamp_int", ["drst_status"], prev="_p", bucket_seconds=bucket_seconds)
     rows = with_neighbours(
-        rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp", "timestamp_int", "drst_status"], prev=None, nxt="_n",
-        bucket_seconds=bucket_seconds,
+        rows, VEHICLE, ROW_ORDER, "timestamp_int", ["timestamp", "timestamp_int", "drst_status"], prev="_p", nxt="_n",
+        bucket_seconds=bucket_seconds, keep_key=True,
     )
     opened = F.col("drst_status") == 1
     starts = rows.withColumn(
