@@ -33,8 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     with no shuffle.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the table as is.
+        return df
+    if splits < cores:
         df = df.repartition(cores)
     return df
 
