@@ -150,7 +150,43 @@ SELECT station_id, to_timestamp(dt - (dt % 3600)) AS hour, count(*) AS observati
        min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(wind_speed) AS mean_wind_speed
 FROM kept WHERE rn = 1 GROUP BY ALL"""
 
+def _epoch_text(seconds: str) -> str:
+    """Epoch seconds as UTC ``yyyy-MM-dd HH:mm:ss`` text; NULL stays NULL."""
+    return f"strftime(make_timestamp(CAST({seconds} AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S')"
+
+
+TRIP_STOP_TIMES = f"""
+WITH rec AS (SELECT {_text('value')} AS doc FROM trip_update_feed),
+el AS (
+  SELECT doc, unnest(json_extract(doc, '$.stop_time_updates[*]')) AS e
+  FROM rec WHERE json_type(doc, '$.stop_time_updates') = 'ARRAY')
+SELECT coalesce({_field('doc', '$.trip_id', 'string')}, 'N/A') AS "Trip ID",
+       coalesce({_field('doc', '$.route_id', 'string')}, 'N/A') AS "Route ID",
+       coalesce({_field('doc', '$.start_time', 'string')}, 'N/A') AS "Start Time",
+       coalesce({_field('doc', '$.start_date', 'string')}, 'N/A') AS "Start Date",
+       coalesce({_field('e', '$.stop_id', 'string')}, 'N/A') AS "Stop ID",
+       coalesce({_epoch_text(_field('e', '$.arrival_time', 'bigint'))}, 'N/A') AS "Arrival Time",
+       coalesce({_epoch_text(_field('e', '$.departure_time', 'bigint'))}, 'N/A') AS "Departure Time"
+FROM el"""
+
+SERVICE_ALERTS = f"""
+WITH rec AS (SELECT {_text('value')} AS doc FROM alert_feed),
+per AS (
+  SELECT doc, unnest(json_extract(doc, '$.active_period[*]')) AS p
+  FROM rec WHERE json_type(doc, '$.active_period') = 'ARRAY' AND json_type(doc, '$.informed_entity') = 'ARRAY'),
+pairs AS (SELECT doc, p, unnest(json_extract(doc, '$.informed_entity[*]')) AS e FROM per)
+SELECT {_epoch_text(_field('p', '$.start', 'bigint'))} AS active_start,
+       {_epoch_text(_field('p', '$.end', 'bigint'))} AS active_end,
+       coalesce({_field('e', '$.agency_id', 'string')}, 'N/A') AS agency_id,
+       coalesce({_field('e', '$.route_id', 'string')}, 'N/A') AS route_id,
+       coalesce({_field('e', '$.stop_id', 'string')}, 'N/A') AS stop_id,
+       coalesce({_field('doc', '$.header_text', 'string')}, 'No Header') AS header_text,
+       coalesce({_field('doc', '$.description_text', 'string')}, 'No Description') AS description_text
+FROM pairs"""
+
 ORACLE_SQL: dict[str, str] = {
+    "trip_stop_times": TRIP_STOP_TIMES,
+    "service_alerts": SERVICE_ALERTS,
     "vehicle_positions": VEHICLE_POSITIONS,
     "weather_observations": WEATHER_OBSERVATIONS,
     "landed_record_dedup": LANDED_RECORD_DEDUP,
