@@ -6,11 +6,14 @@ import duckdb
 import pytest
 from helpers import assert_same
 
-from transitflow.plans import quality, vehicles, weather
+from transitflow.plans import quality, trips, vehicles, weather
 from transitflow.plans import feeds
 from transitflow.sql.statements import ORACLE_SQL
 
 JOBS = {
+    "trip_latest_predictions": trips.trip_latest_predictions_job,
+    "stop_arrivals_hourly": trips.stop_arrivals_hourly_job,
+    "cancelled_trips": trips.cancelled_trips_job,
     "trip_stop_times": feeds.trip_stop_times_job,
     "service_alerts": feeds.service_alerts_job,
     "vehicle_positions": feeds.vehicle_positions_job,

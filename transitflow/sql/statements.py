@@ -184,7 +184,47 @@ SELECT {_epoch_text(_field('p', '$.start', 'bigint'))} AS active_start,
        coalesce({_field('doc', '$.description_text', 'string')}, 'No Description') AS description_text
 FROM pairs"""
 
+_TRIP_ELEMENTS = f"""
+WITH rec AS (SELECT "timestamp" AS broker_ts, "partition", "offset", {_text('value')} AS doc FROM trip_update_feed),
+el AS (
+  SELECT broker_ts, "partition", "offset", doc,
+         unnest(json_extract(doc, '$.stop_time_updates[*]')) AS e,
+         generate_subscripts(json_extract(doc, '$.stop_time_updates[*]'), 1) AS i
+  FROM rec WHERE json_type(doc, '$.stop_time_updates') = 'ARRAY'),
+typed AS (
+  SELECT broker_ts, "partition", "offset", i,
+         {_field('doc', '$.trip_id', 'string')} AS trip_id, {_field('doc', '$.route_id', 'string')} AS route_id,
+         {_field('doc', '$.start_date', 'string')} AS start_date, {_field('e', '$.stop_id', 'string')} AS stop_id,
+         {_field('e', '$.arrival_time', 'bigint')} AS arrival_time, {_field('e', '$.departure_time', 'bigint')} AS departure_time
+  FROM el),
+latest AS (
+  SELECT trip_id, stop_id, NULLIF(route_id, '') AS route_id, NULLIF(start_date, '') AS start_date,
+         NULLIF(arrival_time, 0) AS arrival_time, NULLIF(departure_time, 0) AS departure_time, broker_ts AS updated_at
+  FROM typed WHERE trip_id <> '' AND stop_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY trip_id, stop_id ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC, i DESC) = 1)"""
+
+TRIP_LATEST_PREDICTIONS = _TRIP_ELEMENTS + "\nSELECT * FROM latest"
+
+STOP_ARRIVALS_HOURLY = _TRIP_ELEMENTS + """
+SELECT stop_id, to_timestamp(arrival_time - (arrival_time % 3600)) AS hour, count(*) AS arrivals, count(DISTINCT route_id) AS routes
+FROM latest WHERE arrival_time IS NOT NULL GROUP BY ALL"""
+
+CANCELLED_TRIPS = f"""
+WITH rec AS (SELECT "timestamp" AS broker_ts, "partition", "offset", {_text('value')} AS doc FROM trip_update_feed),
+trips AS (
+  SELECT broker_ts, "partition", "offset", {_field('doc', '$.trip_id', 'string')} AS trip_id,
+         {_field('doc', '$.route_id', 'string')} AS route_id, {_field('doc', '$.start_date', 'string')} AS start_date,
+         {_field('doc', '$.start_time', 'string')} AS start_time, json_array_length(doc, '$.stop_time_updates') AS n
+  FROM rec WHERE json_type(doc, '$.stop_time_updates') = 'ARRAY'),
+named AS (SELECT *, count(DISTINCT ("partition", "offset")) OVER (PARTITION BY trip_id) AS updates FROM trips WHERE trip_id <> '')
+SELECT trip_id, route_id, start_date, start_time, broker_ts AS seen_at, updates
+FROM named
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) = 1 AND n = 0"""
+
 ORACLE_SQL: dict[str, str] = {
+    "trip_latest_predictions": TRIP_LATEST_PREDICTIONS,
+    "stop_arrivals_hourly": STOP_ARRIVALS_HOURLY,
+    "cancelled_trips": CANCELLED_TRIPS,
     "trip_stop_times": TRIP_STOP_TIMES,
     "service_alerts": SERVICE_ALERTS,
     "vehicle_positions": VEHICLE_POSITIONS,
