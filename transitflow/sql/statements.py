@@ -184,6 +184,34 @@ SELECT {_epoch_text(_field('p', '$.start', 'bigint'))} AS active_start,
        coalesce({_field('doc', '$.description_text', 'string')}, 'No Description') AS description_text
 FROM pairs"""
 
+STATION_LATEST_WEATHER = _WEATHER_DEDUP_BASE + """
+SELECT station_id, to_timestamp(dt) AS observed_at, city_name, temperature, weather_main, wind_speed, broker_ts AS updated_at
+FROM kept WHERE rn = 1
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY dt DESC) = 1"""
+
+WEATHER_DAILY_SUMMARY = _WEATHER_DEDUP_BASE + """,
+obs AS (SELECT *, CAST(to_timestamp(dt - (dt % 86400)) AT TIME ZONE 'UTC' AS DATE) AS day FROM kept WHERE rn = 1),
+modes AS (
+  SELECT station_id, day, weather_main FROM (SELECT station_id, day, weather_main, count(*) AS n FROM obs
+                                             WHERE weather_main IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY station_id, day ORDER BY n DESC, weather_main) = 1),
+base AS (
+  SELECT station_id, day, arg_max(city_name, dt) AS city_name, count(*) AS observations, min(temperature) AS min_temperature,
+         max(temperature) AS max_temperature, avg(temperature) AS mean_temperature, avg(humidity) AS mean_humidity
+  FROM obs GROUP BY station_id, day)
+SELECT b.*, m.weather_main AS main_condition FROM base b LEFT JOIN modes m USING (station_id, day)"""
+
+WEATHER_CONDITIONS_UNNESTED = _WEATHER_DEDUP_BASE + """,
+docs AS (
+  SELECT r.doc, k.station_id, k.dt FROM kept k JOIN rec r USING ("partition", "offset") WHERE k.rn = 1
+    AND json_type(r.doc, '$.weather') = 'ARRAY'),
+el AS (SELECT station_id, dt, unnest(json_extract(doc, '$.weather[*]')) AS c,
+              generate_subscripts(json_extract(doc, '$.weather[*]'), 1) AS i FROM docs)
+SELECT station_id, to_timestamp(dt) AS observed_at, CAST(i - 1 AS INTEGER) AS position,
+       """ + f"""{_field('c', '$.id', 'int')} AS condition_id, {_field('c', '$.main', 'string')} AS main,
+       {_field('c', '$.description', 'string')} AS description, {_field('c', '$.icon', 'string')} AS icon
+FROM el"""
+
 _TRIP_ELEMENTS = f"""
 WITH rec AS (SELECT "timestamp" AS broker_ts, "partition", "offset", {_text('value')} AS doc FROM trip_update_feed),
 el AS (
@@ -222,6 +250,9 @@ FROM named
 QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) = 1 AND n = 0"""
 
 ORACLE_SQL: dict[str, str] = {
+    "station_latest_weather": STATION_LATEST_WEATHER,
+    "weather_daily_summary": WEATHER_DAILY_SUMMARY,
+    "weather_conditions_unnested": WEATHER_CONDITIONS_UNNESTED,
     "trip_latest_predictions": TRIP_LATEST_PREDICTIONS,
     "stop_arrivals_hourly": STOP_ARRIVALS_HOURLY,
     "cancelled_trips": CANCELLED_TRIPS,
