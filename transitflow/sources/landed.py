@@ -105,7 +105,3 @@ def distinct_records(landed: DataFrame) -> DataFrame:
     """
     return landed.dropDuplicates(["topic", "partition", "offset"])
 
-
-def with_record_order(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Adds ``landed_order``: a struct that orders records by broker time, then partition, then offset."""
-    return df.withColumn("landed_order", F.struct(F.col(ts).alias("ts"), F.col("partition").alias("p"), F.col("offset").alias("o")))
