@@ -172,18 +172,24 @@ def vehicle_weather_asof(positions: DataFrame, obs: DataFrame, horizon: int = 36
     )
     o = o.withColumn("_b", F.explode(F.array(F.floor(F.col("_o") / horizon).cast("bigint"), F.floor(F.col("_o") / horizon).cast("bigint") + 1)))
     o = o.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    cand = pos.join(o, ["_b", "_s"], "inner").where(
-        (F.col("_o") >= F.col("timestamp_int") - horizon) & (F.col("_o") <= F.col("timestamp_int"))
-    )
+    # Left outer banded join: a position without candidates keeps one row of NULL observation fields,
+    # so no second join back to the positions is needed.
+    band = (o["_o"] >= pos["timestamp_int"] - horizon) & (o["_o"] <= pos["timestamp_int"])
+    cand = pos.join(o, (pos["_b"] == o["_b"]) & (pos["_s"] == o["_s"]) & band, "left").drop(o["_b"]).drop(o["_s"])
     cand = cand.withColumn("_d", haversine_m(F.col("latitude"), F.col("longitude"), F.col("_olat"), F.col("_olon")))
     key = ["operator", "vehicle_id", "timestamp"]
     per_station = cand.groupBy(*key, "station_id").agg(
+        F.first("timestamp_int").alias("timestamp_int"),
+        F.first("delay").alias("delay"),
         F.min("_d").alias("_d"),
         F.max_by(F.struct("observed_at", "temperature", "weather_main", "wind_speed"), "_o").alias("_w"),
     )
-    best = per_station.groupBy(*key).agg(F.min_by(F.struct("station_id", "_w"), F.struct("_d", "station_id")).alias("_best"))
-    out = pos.join(best, key, "left")
-    return out.select(
+    best = per_station.groupBy(*key).agg(
+        F.first("timestamp_int").alias("timestamp_int"),
+        F.first("delay").alias("delay"),
+        F.min_by(F.struct("station_id", "_w"), F.struct("_d", "station_id")).alias("_best"),
+    )
+    return best.select(
         *key,
         "timestamp_int",
         F.col("_best.station_id").alias("station_id"),
