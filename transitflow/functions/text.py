@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from transitflow.schemas import VEHICLE_TOPIC_PREFIX
+from transitflow.shipping import by_value
 
 
 def _col(c: Column | str) -> Column:
@@ -58,3 +59,6 @@ def normalise_header(text: Column | str) -> Column:
     lowered = F.lower(nfc(_col(text)))
     collapsed = F.regexp_replace(lowered, r"(?U)\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
+
+
+by_value(__name__)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from transitflow.shipping import by_value
 
 
 def group_order_statistic(
@@ -72,3 +73,6 @@ def misra_gries(df: DataFrame, keys: list[str], k: int) -> DataFrame:
         yield out.astype({key: object for key in keys})
 
     return df.select(*keys).mapInPandas(run, schema)
+
+
+by_value(__name__)

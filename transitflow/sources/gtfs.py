@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from transitflow.shipping import by_value
 
 DECODED_SCHEMA = (
     "fetch_id bigint, ok boolean, feed_timestamp bigint, entities array<struct<"
@@ -253,3 +254,6 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
         return _decode_batches(batches, decoded_arrow)
 
     return snapshots.mapInArrow(run, out_schema)
+
+
+by_value(__name__)

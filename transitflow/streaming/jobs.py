@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transitflow.plans.trips import stop_elements
+from transitflow.shipping import by_value
 
 STATE_VERSION = "version"
 
@@ -296,3 +297,5 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str, path: str, chec
 
     return feed_stream(stream_topic(spark, data_dir, "mqtt-data"), vehicle_positions, path, checkpoint)
 
+
+by_value(__name__)
