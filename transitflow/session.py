@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "transitflow") -> SparkSession:
@@ -26,35 +26,28 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir``.
 
-    When the session names none and runs in local mode (tests, one machine), a
-    fresh folder under the system temporary directory is created and set. On a
-    cluster the setting is required: a machine-local folder would not survive
-    the loss of an executor.
+    When the session names none, a sub-folder of ``spark.sql.warehouse.dir`` is
+    set: like the checkpoint folder, the warehouse is shared by all executors,
+    so what is written there outlives the loss of one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
-        configured = tempfile.mkdtemp(prefix="transitflow-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for tables a job writes and reads back."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table in the checkpoint folder and read back.
 
-
-_counter = _count()
+    Cuts the lineage, computes ``df`` once for all later uses, and gives later
+    joins a plain scan, whose shuffles Spark can split when one key is hot.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
