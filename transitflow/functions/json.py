@@ -25,15 +25,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Stands after the document while it is parsed.
+_LAST = "\u0003 end of document"
+
+
 def parse_json_text(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL for NULL, empty or malformed text."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; NULL for NULL, empty or malformed text, or text that holds more than one document.
+
+    Spark's parser ignores whatever follows a complete document. So the text is
+    parsed as the first element of an array with a known second and last one,
+    which anything after the document would displace.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_LAST}"]'.replace("\u0003", "\\u0003"))))
+    whole = F.transform(F.array(both), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _LAST, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(whole, 0)
 
 
 def parse_json_bytes(value: Column | str) -> Column:
     """Parse UTF-8 JSON bytes into a VARIANT; NULL when the bytes are not valid UTF-8 or not JSON."""
     text = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    return F.when(F.is_valid_utf8(text), parse_json_text(text))
 
 
 def kind(v: Column) -> Column:

@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from transitflow.schemas import TIME_FORMAT
 
+# The first second of year 1 and the last of year 9999: what Spark's dates and times can show.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def valid_epoch(seconds: Column | str) -> Column:
+    """The epoch seconds if they lie in the years 1 to 9999, else NULL (a count of milliseconds, say)."""
+    s = _col(seconds)
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), s)
+
+
 def format_epoch(seconds: Column | str, fmt: str = TIME_FORMAT, tz: str = "UTC") -> Column:
-    """Epoch seconds as wall-clock text in ``tz`` (default UTC), e.g. ``2025-11-03 08:00:00``; NULL stays NULL.
+    """Epoch seconds as wall-clock text in ``tz`` (default UTC), e.g. ``2025-11-03 08:00:00``; NULL if there is no such time.
 
     Independent of the session time zone: the seconds are added to the epoch as
     a zone-less timestamp and, for other zones, converted from UTC.
     """
-    s = _col(seconds)
+    s = valid_epoch(seconds)
     wall = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(18,6)"))
     if tz != "UTC":
         wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
@@ -28,7 +36,7 @@ def format_epoch(seconds: Column | str, fmt: str = TIME_FORMAT, tz: str = "UTC")
 
 def epoch_instant(seconds: Column | str) -> Column:
     """Epoch seconds as a TIMESTAMP instant."""
-    return F.timestamp_seconds(_col(seconds))
+    return F.timestamp_seconds(valid_epoch(seconds))
 
 
 def floor_epoch(seconds: Column | str, width: int) -> Column:
@@ -39,7 +47,7 @@ def floor_epoch(seconds: Column | str, width: int) -> Column:
 
 def epoch_hour(seconds: Column | str) -> Column:
     """The UTC hour that holds the epoch second, as a TIMESTAMP instant."""
-    return F.timestamp_seconds(floor_epoch(seconds, 3600))
+    return F.timestamp_seconds(floor_epoch(valid_epoch(seconds), 3600))
 
 
 def instant_hour(ts: Column | str) -> Column:
@@ -49,7 +57,7 @@ def instant_hour(ts: Column | str) -> Column:
 
 def epoch_day(seconds: Column | str) -> Column:
     """The UTC calendar date of an epoch second."""
-    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(valid_epoch(seconds) / F.lit(86400)).cast("int"))
 
 
 def instant_day(ts: Column | str) -> Column:

@@ -69,8 +69,8 @@ def alerts_per_route_daily(contents: DataFrame, landed: DataFrame) -> DataFrame:
     periods = periods.withColumn("_lo", lo_day).withColumn("_hi", hi_day)
     open_end = F.col("_p.end").isNull() | (F.col("_p.end") == 0)
     # Day d = [86400 d, 86400 (d + 1)) is touched when start < its end and (open or end > its start).
-    first = F.greatest(F.col("_lo"), F.floor(F.col("_p.start") / 86400).cast("int"))
-    last_closed = F.ceil(F.col("_p.end") / 86400).cast("int") - 1
+    first = F.greatest(F.col("_lo"), F.floor(F.col("_p.start") / 86400))
+    last_closed = F.ceil(F.col("_p.end") / 86400) - 1
     last = F.when(open_end, F.col("_hi")).otherwise(F.least(F.col("_hi"), last_closed))
     days = periods.where(first <= last).select(
         "_cid", "informed_entity", F.explode(F.sequence(first, last)).alias("_day")
@@ -78,7 +78,7 @@ def alerts_per_route_daily(contents: DataFrame, landed: DataFrame) -> DataFrame:
     routes = days.select("_cid", "_day", F.explode("informed_entity").alias("_e")).where(
         F.col("_e.route_id").isNotNull() & (F.col("_e.route_id") != "")
     )
-    return routes.groupBy(F.col("_e.route_id").alias("route_id"), F.date_from_unix_date("_day").alias("day")).agg(
+    return routes.groupBy(F.col("_e.route_id").alias("route_id"), F.date_from_unix_date(F.col("_day").cast("int")).alias("day")).agg(
         F.count_distinct("_cid").alias("alerts")
     )
 

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitflow.operators.graph import component_labels
 from transitflow.plans.trips import latest_predictions, stop_sequence_edges
-from transitflow.session import checkpoint_dir
-
-MAX_ROUNDS = 1000
+from transitflow.session import checkpoint_dir, stored
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -39,33 +38,10 @@ def network_vertices(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """Connected groups of stops, links taken as undirected: component = smallest stop id in it.
-
-    Min-label propagation with pointer jumping: each round a stop takes the
-    least label among itself and its neighbours, then the label of its label.
-    Labels are stop ids of the same component and only decrease, so the fixed
-    point is the component minimum; pointer jumping keeps the number of rounds
-    far below the network's diameter.
-    """
-    checkpoint_dir(spark)
-    und = edges.select(F.col("from_stop").alias("u"), F.col("to_stop").alias("v"))
-    und = und.union(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v")).distinct()
-    und = _persist(und)
-    labels = _persist(network_vertices(edges).select("stop_id", F.col("stop_id").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        nb = und.join(labels.withColumnRenamed("stop_id", "v"), "v").groupBy("u").agg(F.min("label").alias("_m"))
-        step = labels.join(nb.withColumnRenamed("u", "stop_id"), "stop_id", "left").select(
-            "stop_id", F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        parent = step.select(F.col("stop_id").alias("label"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, "label", "left").select("stop_id", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        jumped = _round_state(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "stop_id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    """Connected groups of stops, links taken as undirected: component = smallest stop id in it."""
+    labels = stored(component_labels(edges.select("from_stop", "to_stop")), "stop-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("stop_id", F.col("label").alias("component"), "component_size")
+    return labels.join(sizes, "label").select(F.col("node").alias("stop_id"), F.col("label").alias("component"), "component_size")
 
 
 def busiest_stop(edges: DataFrame) -> str | None:
@@ -88,7 +64,7 @@ def shortest_travel(spark: SparkSession, edges: DataFrame, source: str | None =
         return spark.createDataFrame([], "stop_id string, seconds bigint, hops int")
     state = _persist(spark.createDataFrame([(source, 0, 0)], "stop_id string, seconds bigint, hops int"))
     frontier = state
-    for _ in range(MAX_ROUNDS):
+    while True:
         cand = frontier.join(w, "stop_id").groupBy(F.col("_to").alias("stop_id")).agg(
             F.min(F.col("seconds") + F.col("_w")).alias("_s"), F.min(F.col("hops") + 1).alias("_h")
         )
@@ -127,7 +103,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
         return spark.createDataFrame([], "stop_id string, rank double")
     ranks = _persist(verts.select("stop_id", "_deg", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("_deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(MAX_ROUNDS):
+    while True:
         msgs = ranks.where(F.col("_deg") > 0).join(e, "stop_id").groupBy(F.col("_to").alias("stop_id")).agg(
             F.sum(F.col("rank") / F.col("_deg")).alias("_in")
         )

@@ -50,10 +50,10 @@ def _is_int(v: Column) -> Column:
 def with_quarantine_reason(records: DataFrame, out: str = "reason") -> DataFrame:
     """Adds ``out``: the first check each record fails; each JSON level is parsed once per record."""
     cols = records.columns
-    docs = J.parsed_columns(records, cols, [F.try_parse_json(F.col("value").cast("string")).alias("_doc")])
+    docs = J.parsed_columns(records, cols, [J.parse_json_text(F.col("value").cast("string")).alias("_doc")])
     inner = J.parsed_columns(
         docs, [*cols, "_doc"],
-        [F.try_parse_json(F.try_variant_get(J.sub(F.col("_doc"), "$.message"), "$", "string")).alias("_inner")],
+        [J.parse_json_text(F.try_variant_get(J.sub(F.col("_doc"), "$.message"), "$", "string")).alias("_inner")],
     )
     reason = quarantine_reason(F.col("topic"), F.col("value"), F.col("_doc"), F.col("_inner"))
     return J.parsed_columns(inner, cols, [reason.alias(out)])

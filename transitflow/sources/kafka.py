@@ -22,6 +22,7 @@ def topic_stream(
 ) -> DataFrame:
     """Stream one or more topics, by default from the oldest retained record.
 
+    The stream fails if records were lost before it could read them.
     ``max_per_trigger`` caps the messages of one micro-batch (back-pressure);
     ``min_partitions`` splits Kafka partitions into more Spark tasks.
     """
@@ -31,7 +32,6 @@ def topic_stream(
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", names)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     if max_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))

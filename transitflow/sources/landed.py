@@ -24,24 +24,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one Parquet table, spread over the cluster's cores when it has too few splits.
-
-    Parquet splits by row group, so a small table written as one row group is
-    scanned by one task. When the scan has fewer splits than the default
-    parallelism, a round-robin repartition spreads the rows so that parsing
-    runs on every core. Large tables have enough splits and are read as is,
-    with no shuffle.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) read the table as is.
-        return df
-    if splits < cores:
-        df = df.repartition(cores)
-    return df
+    """Batch read of one Parquet table."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -99,9 +83,9 @@ def _landed_cols() -> list[str]:
 def distinct_records(landed: DataFrame) -> DataFrame:
     """One row per record name (topic, partition, offset): copies of a landed record collapse.
 
-    Copies are identical rows, so any one of them stands for the record. This is a
-    hash aggregation with map-side partial aggregation, so it shuffles at most one
-    row per record per input partition.
+    Copies are identical rows, so any one of them stands for the record. Copies
+    are dropped before the shuffle too, so it moves at most one row per record and
+    input partition.
     """
     return landed.dropDuplicates(["topic", "partition", "offset"])
 
