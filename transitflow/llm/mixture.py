@@ -88,6 +88,8 @@ class Mixture:
     shard, position, src, block and pass. ``sources`` has a row (src, source_size,
     target) for each source; their number, not that of documents, bounds what the
     driver holds. Sources are numbered by code point, NULL last, and the weights repeat.
+    Join ``slots`` by shuffle (hint "merge"): Spark takes them for as few as the draws they
+    are made from, and would broadcast them.
     """
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS):
@@ -141,7 +143,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     """
     mix = Mixture(docs)
     times = mix.slots.groupBy("src", "block").agg(F.count("*").alias("times"))
-    taken = mix.pieces.join(times, ["src", "block"], "left").groupBy("src", "start", "doc_id", "size").agg(
+    taken = mix.pieces.join(times.hint("merge"), ["src", "block"], "left").groupBy("src", "start", "doc_id", "size").agg(
         F.sum(F.col("n") * F.coalesce("times", F.lit(0))).alias("taken"))
     whole = taken.join(F.broadcast(mix.sources), "src").select("doc_id", "size", "source_size", "target", "taken")
     empty = mix.sized.where("size = 0").join(mix.sources, mix.sized.source.eqNullSafe(mix.sources.source))
@@ -168,7 +170,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     the mix takes of the first of them.
     """
     mix = Mixture(docs)
-    taken = mix.slots.join(mix.pieces, ["src", "block"]).groupBy("doc_id", "start", "size", "pass").agg(
+    taken = mix.slots.hint("merge").join(mix.pieces, ["src", "block"]).groupBy("doc_id", "start", "size", "pass").agg(
         F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("first", "n"))).alias("runs"))
     passes = taken.groupBy("doc_id", "start").agg(F.collect_list(F.struct(F.col("pass"), (F.col("n") == F.col("size")).alias("whole"), "runs")).alias("passes"))
     first = passes.groupBy("doc_id").agg(F.min_by("passes", "start").alias("passes"))
