@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from helpers import assert_same, norm
+import json
+
+import pytest
+from helpers import assert_same
 from pyspark.sql import functions as F
 
 from transitflow.plans import feeds, trips, vehicles, weather
@@ -53,9 +56,11 @@ def test_trip_state_and_change_feed_equal_batch(spark, odd_dir, tmp_path):
                                                  F.col("broker_ts").alias("updated_at"))
     assert_same(got.collect(), trips.trip_latest_predictions(spark.read.parquet(table)).collect())
     out, ckpt2 = str(tmp_path / "changes"), str(tmp_path / "ckpt2")
-    distinct = spark.read.parquet(table).dropDuplicates(["partition", "offset"])
-    distinct.write.parquet(str(tmp_path / "distinct"))
-    jobs.run_to_table(jobs.trip_prediction_changes_stream(_stream(spark, str(tmp_path / "distinct"), 100)), out, ckpt2).awaitTermination()
+    # Two runs over the same records: the second one finds all of them landed again.
+    src = tmp_path / "again"
+    for copy in "ab":
+        spark.read.parquet(table).coalesce(1).write.parquet(str(src / copy))
+        jobs.run_to_table(jobs.trip_prediction_changes_stream(_stream(spark, str(src / "*"))), out, ckpt2).awaitTermination()
     assert_same(spark.read.parquet(out).collect(), trips.trip_prediction_changes(spark.read.parquet(table)).collect())
 
 
@@ -68,15 +73,50 @@ def test_station_state_equals_batch(spark, odd_dir, tmp_path):
     assert_same(jobs.read_station_state(spark, state).collect(), want)
 
 
-def test_message_volume_windows_match_batch(spark, odd_dir, tmp_path):
+def test_message_volume_equals_batch(spark, odd_dir, tmp_path):
     table = f"{odd_dir}/vehicle_feed.parquet"
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     jobs.run_to_table(jobs.vehicle_message_volume_stream(stream_topic(spark, odd_dir, "mqtt-data")), out, ckpt).awaitTermination()
-    got = {tuple(norm(x) for x in r) for r in spark.read.parquet(out).collect()}
-    batch = vehicles.vehicle_message_volume(vehicles.clean_positions(spark.read.parquet(table), extras=True)).collect()
-    want = {tuple(norm(x) for x in r) for r in batch}
-    assert got, "expected closed windows"
-    assert got <= want
-    latest = max(r[1] for r in want)
-    closed = {r for r in want if r[1] <= latest - 1800 * 1_000_000}
-    assert closed <= got
+    batch = vehicles.vehicle_message_volume(vehicles.clean_positions(spark.read.parquet(table), extras=True))
+    assert_same(jobs.window_counts(spark.read.parquet(out)).collect(), batch.collect())
+
+
+def _vehicle_records(spark, rows: list[tuple[int, int, int]], offset: int):
+    """Records made up for the test: (vehicle, event second, broker second)."""
+    out = []
+    for i, (vehicle, event, broker) in enumerate(rows):
+        inner = json.dumps({"VP": {"oper": 1, "veh": vehicle, "tst": f"second {event}", "tsi": event}})
+        out.append((offset + i, 0, "mqtt-data", None, bytearray(json.dumps({"topic": "t", "message": inner}).encode()), broker))
+    df = spark.createDataFrame(out, "offset bigint, partition int, topic string, key binary, value binary, s bigint")
+    return df.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")
+
+
+def test_fast_clock_closes_no_window(spark, tmp_path):
+    """One vehicle is two hours ahead; copies and on-time positions follow in later batches and after a restart."""
+    t = 1_762_400_100
+    batches = [
+        [(7, t, t), (9, t + 7200, t)],
+        [(7, t, t), (7, t + 10, t + 10), (8, t + 20, t + 30)],
+        [(8, t + 320, t + 330), (7, t + 30, t + 400), (7, t + 40, t + 2000)],
+    ]
+    src, out, ckpt = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(batches):
+        _vehicle_records(spark, rows, 10 * i).coalesce(1).write.parquet(str(src / str(i)))
+        jobs.run_to_table(jobs.vehicle_message_volume_stream(_stream(spark, str(src / "*"))), out, ckpt).awaitTermination()
+    got = jobs.window_counts(spark.read.parquet(out)).select(F.unix_seconds("window_start") - t, "positions", "vehicles").collect()
+    assert sorted(map(tuple, got)) == [(0, 4, 2), (300, 1, 1), (7200, 1, 1)]
+    batch = vehicles.vehicle_message_volume(vehicles.clean_positions(spark.read.parquet(str(src / "*")), extras=True))
+    assert_same(jobs.window_counts(spark.read.parquet(out)).collect(), batch.collect())
+
+
+@pytest.mark.parametrize("run, job", [
+    (jobs.stream_weather_observations, feeds.weather_observations_job),
+    (jobs.stream_trip_stop_times, feeds.trip_stop_times_job),
+    (jobs.stream_service_alerts, feeds.service_alerts_job),
+    (jobs.stream_combined_feed, feeds.combined_feed_job),
+])
+def test_feed_streams_equal_batch(spark, odd_dir, tmp_path, run, job):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for _ in range(2):  # a second run finds nothing new
+        run(spark, odd_dir, out, ckpt).awaitTermination()
+    assert_same(spark.read.parquet(out).collect(), job(spark, odd_dir).collect())

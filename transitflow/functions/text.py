@@ -30,7 +30,7 @@ def topic_matches(topic: Column | str, prefix: str = VEHICLE_TOPIC_PREFIX) -> Co
 
 
 def _levels(t: Column, prefix: str) -> Column:
-    return F.split(F.substring(t, len(prefix) + 1, 1 << 30), "/")
+    return F.split(F.substr(t, F.lit(len(prefix) + 1)), "/")
 
 
 def topic_level(topic: Column | str, index: int, prefix: str = VEHICLE_TOPIC_PREFIX + "/") -> Column:
@@ -44,7 +44,7 @@ def topic_tail(topic: Column | str, first: int, prefix: str = VEHICLE_TOPIC_PREF
     """Levels ``first`` onward (1-based) after ``prefix`` joined by ``/``; NULL when there are none."""
     t = _col(topic)
     rest = _levels(t, prefix)
-    tail = F.slice(rest, first, 1 << 20)
+    tail = F.slice(rest, F.lit(first), F.greatest(F.size(rest), F.lit(0)))
     return F.when(t.startswith(prefix) & (F.size(rest) >= first), F.array_join(tail, "/"))
 
 

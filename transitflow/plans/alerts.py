@@ -16,6 +16,7 @@ from transitflow.functions.text import normalise_header
 from transitflow.functions.time import epoch_instant
 from transitflow.plans.feeds import parse_alerts
 from transitflow.plans.vehicles import clean_positions
+from transitflow.session import stored
 from transitflow.sources.landed import read_topic
 
 CONTENT = ["header_text", "description_text", "active_period", "informed_entity"]
@@ -103,19 +104,29 @@ def _entities(contents: DataFrame) -> DataFrame:
     return contents.withColumn("_cid", content_id()).select("_cid", "active_period", F.explode("informed_entity").alias("_e"))
 
 
+def _alerts_at(rows: DataFrame, entities: DataFrame, key: str, time: str) -> DataFrame:
+    """``rows`` joined with the alerts that name their ``key`` and are in force at their ``time`` (epoch seconds).
+
+    The days on which a key has rows are matched with its alerts first. So rows
+    meet only the alerts of their own day, however long the history.
+    """
+    day = F.floor(F.col(time) / 86400)
+    rows = rows.withColumn("_day", day)
+    named = entities.where(F.col(key).isNotNull() & (F.col(key) != "")).select("_cid", key, F.explode("active_period").alias("_p")).distinct()
+    touches = (F.col("_p.start") < (F.col("_day") + 1) * 86400) & (
+        F.col("_p.end").isNull() | (F.col("_p.end") == 0) | (F.col("_p.end") > F.col("_day") * 86400))
+    daily = rows.select(key, "_day").distinct().join(named, key).where(touches)
+    return rows.join(daily, [key, "_day"]).where(_in_force(F.col("_p"), F.col(time)))
+
+
 def alerts_affecting_trips(predictions: DataFrame, contents: DataFrame) -> DataFrame:
     """Distinct alert contents in force at each predicted trip stop, matched by stop or else by route."""
-    preds = predictions.withColumn("_time", F.coalesce("arrival_time", "departure_time")).where(F.col("_time").isNotNull())
-    ents = _entities(contents)
-    by_stop = ents.where(F.col("_e.stop_id").isNotNull() & (F.col("_e.stop_id") != "")).select(
-        "_cid", "active_period", F.col("_e.stop_id").alias("stop_id")
-    )
-    by_route = ents.where(
-        (F.col("_e.stop_id").isNull() | (F.col("_e.stop_id") == "")) & F.col("_e.route_id").isNotNull() & (F.col("_e.route_id") != "")
-    ).select("_cid", "active_period", F.col("_e.route_id").alias("route_id"))
-    a = preds.select("trip_id", "stop_id", "_time").join(by_stop, "stop_id")
-    b = preds.select("trip_id", "stop_id", "route_id", "_time").join(by_route, "route_id").drop("route_id")
-    hits = a.unionByName(b).where(F.exists("active_period", lambda p: _in_force(p, F.col("_time"))))
+    preds = predictions.select("trip_id", "stop_id", "route_id", F.coalesce("arrival_time", "departure_time").alias("_time"))
+    preds = stored(preds.where(F.col("_time").isNotNull()), "predicted-stops")
+    ents = _entities(contents).select("_cid", "active_period", "_e.stop_id", "_e.route_id")
+    by_stop = _alerts_at(preds.drop("route_id"), ents, "stop_id", "_time")
+    by_route = _alerts_at(preds, ents.where("stop_id IS NULL OR stop_id = ''").drop("stop_id"), "route_id", "_time")
+    hits = by_stop.select("trip_id", "stop_id", "_cid").union(by_route.select("trip_id", "stop_id", "_cid"))
     return hits.groupBy("trip_id", "stop_id").agg(F.count_distinct("_cid").alias("alerts"))
 
 
@@ -124,10 +135,8 @@ def alerts_affecting_vehicles(positions: DataFrame, contents: DataFrame) -> Data
     pos = positions.where(F.col("route_id").isNotNull() & F.col("timestamp_int").isNotNull()).select(
         "route_id", "operator", "vehicle_id", "timestamp", "timestamp_int"
     )
-    routes = _entities(contents).where(F.col("_e.route_id").isNotNull() & (F.col("_e.route_id") != "")).select(
-        "_cid", "active_period", F.col("_e.route_id").alias("route_id")
-    ).dropDuplicates(["_cid", "route_id"])
-    hits = pos.join(routes, "route_id").where(F.exists("active_period", lambda p: _in_force(p, F.col("timestamp_int"))))
+    routes = _entities(contents).select("_cid", "active_period", "_e.route_id")
+    hits = _alerts_at(stored(pos, "route-positions"), routes, "route_id", "timestamp_int")
     return hits.groupBy("route_id", "operator", "vehicle_id").agg(
         F.count_distinct("timestamp").alias("positions"), F.count_distinct("_cid").alias("alerts")
     )
@@ -181,7 +190,7 @@ def alerts_affecting_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_affecting_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions reported under route alerts."""
-    positions = clean_positions(read_topic(spark, data_dir, schemas.VEHICLE_TOPIC))
+    positions = clean_positions(read_topic(spark, data_dir, schemas.VEHICLE_TOPIC), ["route_id", "timestamp_int"])
     return alerts_affecting_vehicles(positions, _contents(spark, data_dir))
 
 

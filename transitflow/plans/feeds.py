@@ -46,20 +46,24 @@ def staged_vp(records: DataFrame, keep: list[str], envelope_topic: bool = False)
     return J.parsed_columns(env, keep, cols)
 
 
-def vehicle_columns(vp: Column) -> list[Column]:
-    """The 21 typed position columns read from a ``VP`` variant."""
-    return [J.typed(vp, f"$.{field}", dtype).alias(name) for field, name, dtype in schemas.VEHICLE_FIELDS]
+def vehicle_columns(vp: Column, columns: list[str] = schemas.VEHICLE_COLUMNS) -> list[Column]:
+    """The named position columns (by default the 21 of the table) read from a ``VP`` variant."""
+    fields = [*schemas.VEHICLE_FIELDS, schemas.VEHICLE_STOP]
+    return [J.typed(vp, f"$.{field}", dtype).alias(name) for field, name, dtype in fields if name in columns]
 
 
-def vehicle_positions(records: DataFrame, keep: list[str] | None = None, envelope_topic: bool = False) -> DataFrame:
+def vehicle_positions(
+    records: DataFrame, keep: list[str] | None = None, envelope_topic: bool = False, columns: list[str] = schemas.VEHICLE_COLUMNS
+) -> DataFrame:
     """One row of 21 typed columns per vehicle record; unusable records give an all-NULL row.
 
     ``keep`` names input columns carried through (for example broker timestamp,
-    partition and offset); ``envelope_topic`` adds the MQTT topic of the envelope.
+    partition and offset); ``envelope_topic`` adds the MQTT topic of the envelope. Only the
+    fields of ``columns`` are read from the messages.
     """
     keep = keep or []
     staged = staged_vp(records, keep, envelope_topic)
-    return J.parsed_columns(staged, keep, ([F.col("envelope_topic")] if envelope_topic else []) + vehicle_columns(F.col("_vp")))
+    return J.parsed_columns(staged, keep, ([F.col("envelope_topic")] if envelope_topic else []) + vehicle_columns(F.col("_vp"), columns))
 
 
 def vehicle_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ def write_daily_archive(records: DataFrame, path: str) -> None:
     Dynamic partition overwrite: rewriting a day replaces that day's folder and
     leaves other days alone, so re-runs never duplicate records.
     """
-    dedup = landed_record_dedup(records).withColumn("day", instant_day("timestamp"))
+    # One task writes a small day, several a large one, so a folder gets few files.
+    dedup = landed_record_dedup(records).withColumn("day", instant_day("timestamp")).hint("rebalance", "topic", "day")
     (
         dedup.select("partition", "offset", "timestamp", "value", "topic", "day")
         .write.mode("overwrite")

@@ -174,47 +174,33 @@ def stop_sequence_edges(predictions: DataFrame) -> DataFrame:
 def transfer_gaps(predictions: DataFrame, min_transfer: int = 60, max_wait: int = 1800, missed_before: int = 120) -> DataFrame:
     """For each arrival at a stop, the first departure of every other route there within the transfer window.
 
-    A banded equi-join on (stop, time bucket): each departure is copied to the
-    arrival buckets whose window it can fall in (at most three), so only
-    departures within ``missed_before`` seconds before to ``max_wait`` after an
-    arrival ever meet it.
+    The departures of one route at one stop are gathered by time bucket (an hour
+    of one timetable at most). An arrival meets one such row for each other route,
+    not every departure, so the join is about as large as its result.
     """
-    width = max_wait
     rows = predictions.where(F.col("route_id").isNotNull())
+    bucket = lambda time: F.floor(time / max_wait).cast("bigint")
     arrivals = rows.where(F.col("arrival_time").isNotNull()).select(
-        "stop_id", "trip_id", "route_id", "arrival_time", F.floor(F.col("arrival_time") / width).cast("bigint").alias("_b")
-    )
-    deps = rows.where(F.col("departure_time").isNotNull()).select(
-        "stop_id",
-        F.col("route_id").alias("to_route_id"),
-        F.col("trip_id").alias("dep_trip_id"),
-        "departure_time",
-        F.explode(
-            F.sequence(
-                F.floor((F.col("departure_time") - max_wait) / width).cast("bigint"),
-                F.floor((F.col("departure_time") + missed_before) / width).cast("bigint"),
-            )
-        ).alias("_b"),
-    )
-    pairs = arrivals.join(deps, ["stop_id", "_b"]).where(
-        (F.col("to_route_id") != F.col("route_id"))
-        & (F.col("departure_time") >= F.col("arrival_time") - missed_before)
-        & (F.col("departure_time") <= F.col("arrival_time") + max_wait)
-    )
-    catchable = F.col("departure_time") >= F.col("arrival_time") + min_transfer
-    grouped = pairs.groupBy("stop_id", "trip_id", "route_id", "to_route_id", "arrival_time").agg(
-        F.min(F.when(catchable, F.struct("departure_time", "dep_trip_id"))).alias("_next"),
-        F.bool_or(~catchable).alias("just_missed"),
-    )
-    return grouped.where(F.col("_next").isNotNull()).select(
+        "stop_id", "trip_id", "route_id", "arrival_time", bucket(F.col("arrival_time")).alias("_b"))
+    time = F.col("departure_time")
+    departures = rows.where(time.isNotNull()).select(
+        "stop_id", F.col("route_id").alias("to_route_id"), F.struct("departure_time", "trip_id").alias("_d"),
+        F.explode(F.sequence(bucket(time - max_wait), bucket(time + missed_before))).alias("_b"),
+    ).groupBy("stop_id", "to_route_id", "_b").agg(F.collect_list("_d").alias("_departures"))
+    arrival = F.col("arrival_time")
+    catchable = lambda d: d["departure_time"].between(arrival + min_transfer, arrival + max_wait)
+    missed = lambda d: (d["departure_time"] >= arrival - missed_before) & (d["departure_time"] < arrival + min_transfer)
+    met = arrivals.join(departures, ["stop_id", "_b"]).where(F.col("to_route_id") != F.col("route_id"))
+    met = met.withColumn("_next", F.array_min(F.filter("_departures", catchable))).where(F.col("_next").isNotNull())
+    return met.select(
         "stop_id",
         "trip_id",
         "route_id",
         "to_route_id",
         "arrival_time",
-        F.col("_next.dep_trip_id").alias("next_trip_id"),
-        (F.col("_next.departure_time") - F.col("arrival_time")).alias("wait_seconds"),
-        "just_missed",
+        F.col("_next.trip_id").alias("next_trip_id"),
+        (F.col("_next.departure_time") - arrival).alias("wait_seconds"),
+        F.exists("_departures", missed).alias("just_missed"),
     )
 
 

@@ -21,38 +21,43 @@ from transitflow.functions.time import epoch_hour, epoch_instant, floor_epoch, i
 from transitflow.operators.sequence import DEFAULT_BUCKET_SECONDS, forward_fill, with_neighbours
 from transitflow.operators.stats import group_order_statistic, lower_median_rank, misra_gries
 from transitflow.plans.feeds import vehicle_positions
-from transitflow.session import checkpoint_dir
+from transitflow.session import checkpoint_dir, stored
 from transitflow.sources.landed import read_topic
 
 VEHICLE = ["operator", "vehicle_id"]
+# Names one position of a vehicle.
+POSITION = [*VEHICLE, "timestamp"]
 JOURNEY = ["operator", "vehicle_id", "route_id", "direction", "operating_day", "start_time"]
 # Order of a vehicle's rows: event seconds, then the event time text.
 ROW_ORDER = ["timestamp_int", "timestamp"]
+# What the latest state of a vehicle tells.
+STATE_COLUMNS = ["timestamp", "timestamp_int", "latitude", "longitude", "speed", "heading", "delay", "route_id", "direction", "occupancy"]
 
 
-def _landed_positions(records: DataFrame, envelope_topic: bool = False) -> DataFrame:
-    """Typed positions of each landed row with its record's broker time, partition and offset."""
+def landed_positions(records: DataFrame, columns: list[str] = schemas.VEHICLE_COLUMNS, envelope_topic: bool = False) -> DataFrame:
+    """The vehicle, event time and ``columns`` of each landed row, with its record's broker time, partition and offset."""
     staged = records.select(F.col("timestamp").alias("broker_ts"), "partition", "offset", "value")
-    return vehicle_positions(staged, keep=["broker_ts", "partition", "offset"], envelope_topic=envelope_topic)
+    return vehicle_positions(staged, keep=["broker_ts", "partition", "offset"], envelope_topic=envelope_topic, columns=[*POSITION, *columns])
 
 
-def clean_positions(records: DataFrame, extras: bool = False) -> DataFrame:
+def clean_positions(records: DataFrame, columns: list[str] = schemas.VEHICLE_COLUMNS, extras: bool = False) -> DataFrame:
     """One position per (operator, vehicle_id, timestamp text), from its earliest-landed record.
 
     Re-landed copies, producer retries and redeliveries collapse. The kept row is
     the one whose record has the earliest broker time, then lowest partition,
-    then lowest offset. ``extras`` keeps ``broker_ts`` and ``envelope_topic``.
+    then lowest offset. Besides the vehicle and event time, only ``columns`` are read
+    and shuffled. ``extras`` keeps ``broker_ts`` and ``envelope_topic``.
     """
-    rows = _landed_positions(records, envelope_topic=extras).where(
+    rows = landed_positions(records, columns, envelope_topic=extras).where(
         F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    carried = [c for c in rows.columns if c not in ("partition", "offset") and c not in ("operator", "vehicle_id", "timestamp")]
-    order = F.struct("broker_ts", "partition", "offset")
-    kept = rows.groupBy(*VEHICLE, "timestamp").agg(F.min_by(F.struct(*carried), order).alias("_k"))
-    cols = [F.col(f"_k.{c}").alias(c) if c not in ("operator", "vehicle_id", "timestamp") else F.col(c) for c in schemas.VEHICLE_COLUMNS]
-    if extras:
-        cols += [F.col("_k.broker_ts").alias("broker_ts"), F.col("_k.envelope_topic").alias("envelope_topic")]
-    return kept.select(*cols)
+    order = ["broker_ts", "partition", "offset"]
+    names = [c for c in rows.columns if c not in (*order, "envelope_topic")] + (["broker_ts", "envelope_topic"] if extras else [])
+    carried = [c for c in names if c not in POSITION]
+    if not carried:
+        return rows.select(*names).distinct()
+    kept = rows.groupBy(*POSITION).agg(F.min_by(F.struct(*carried), F.struct(*order)).alias("_k"))
+    return kept.select(*[F.col(c) if c in POSITION else F.col(f"_k.{c}").alias(c) for c in names])
 
 
 def vehicle_position_dedup(records: DataFrame) -> DataFrame:
@@ -66,10 +71,10 @@ def vehicle_latest_state(records: DataFrame) -> DataFrame:
     Ties on event seconds go to the greater time text, then to the record landed
     last. A max-by aggregation: partial per input partition, one row per vehicle.
     """
-    rows = _landed_positions(records).where(
+    cols = STATE_COLUMNS
+    rows = landed_positions(records, cols).where(
         F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("timestamp_int").isNotNull()
     )
-    cols = ["timestamp", "timestamp_int", "latitude", "longitude", "speed", "heading", "delay", "route_id", "direction", "occupancy"]
     order = F.struct("timestamp_int", "timestamp", "broker_ts", "partition", "offset")
     latest = rows.groupBy(*VEHICLE).agg(F.max_by(F.struct(*cols), order).alias("_s"))
     return latest.select(*VEHICLE, *[F.col(f"_s.{c}").alias(c) for c in cols])
@@ -118,56 +123,52 @@ def position_heatmap(positions: DataFrame) -> DataFrame:
 def bus_bunching(positions: DataFrame, max_seconds: int = 30, max_metres: float = 150.0) -> DataFrame:
     """Pairs of vehicles on one route and direction seen within ``max_seconds`` and ``max_metres``.
 
-    A banded self-join: rows are keyed by (route, direction, time bucket of
-    ``max_seconds``, latitude band about ``max_metres`` tall). Each row meets the
-    rows of its own and the next bucket, and of the neighbouring bands, so every
-    candidate pair is examined once and only rows that can match meet. Pairs of
-    one vehicle with itself are dropped before any distance is computed.
+    A banded self-join on (route, direction, time bucket of ``max_seconds``,
+    latitude band about ``max_metres`` tall). A vehicle has one row in each band,
+    with its distinct seconds and places there and how often each was reported. So
+    a vehicle that sends without pause meets itself once per band, not once per
+    pair of its positions. Each row meets those of its own and the next bucket and
+    of the neighbouring bands, so every pair of vehicles is compared once.
     """
     cell = max_metres / 111_000.0 * 1.05
-    rows = positions.where(
-        F.col("route_id").isNotNull() & F.col("direction").isNotNull() & F.col("timestamp_int").isNotNull()
-        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select(
-        "route_id", "direction", *VEHICLE, "timestamp", "timestamp_int", "latitude", "longitude",
-        F.floor(F.col("timestamp_int") / max_seconds).cast("bigint").alias("_tb"),
-        F.floor(F.col("latitude") / F.lit(cell)).cast("bigint").alias("_lb"),
-    )
-    a = rows.select(
-        *[F.col(c).alias(f"a_{c}") for c in rows.columns],
-        F.explode(F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(dl).alias("dl")) for dt in (0, 1) for dl in (-1, 0, 1)])).alias("_n"),
-    ).select("*", (F.col("a__tb") + F.col("_n.dt")).alias("_tb"), (F.col("a__lb") + F.col("_n.dl")).alias("_lb"))
-    b = rows.select(*[F.col(c).alias(f"b_{c}") if c not in ("route_id", "direction", "_tb", "_lb") else F.col(c) for c in rows.columns])
-    a = a.withColumnRenamed("a_route_id", "route_id").withColumnRenamed("a_direction", "direction")
-    joined = a.join(b, ["route_id", "direction", "_tb", "_lb"], "inner")
-    same_vehicle = (F.col("a_operator") == F.col("b_operator")) & (F.col("a_vehicle_id") == F.col("b_vehicle_id"))
-    # Rows of the same time bucket meet twice (a->b and b->a); keep one orientation.
-    first = F.struct("a_operator", "a_vehicle_id", "a_timestamp") < F.struct("b_operator", "b_vehicle_id", "b_timestamp")
-    orient = (F.col("_n.dt") == 1) | first
-    pairs = joined.where(~same_vehicle & orient & (F.abs(F.col("a_timestamp_int") - F.col("b_timestamp_int")) <= max_seconds))
-    pairs = pairs.where(haversine_m(F.col("a_latitude"), F.col("a_longitude"), F.col("b_latitude"), F.col("b_longitude")) <= max_metres)
-    lo = F.struct("a_operator", "a_vehicle_id") < F.struct("b_operator", "b_vehicle_id")
-    return pairs.groupBy(
-        "route_id",
-        "direction",
-        F.when(lo, F.col("a_operator")).otherwise(F.col("b_operator")).alias("operator_a"),
-        F.when(lo, F.col("a_vehicle_id")).otherwise(F.col("b_vehicle_id")).alias("vehicle_a"),
-        F.when(lo, F.col("b_operator")).otherwise(F.col("a_operator")).alias("operator_b"),
-        F.when(lo, F.col("b_vehicle_id")).otherwise(F.col("a_vehicle_id")).alias("vehicle_b"),
-    ).agg(
-        F.count(F.lit(1)).alias("matches"),
-        epoch_instant(F.min(F.least("a_timestamp_int", "b_timestamp_int"))).alias("first_match"),
-        epoch_instant(F.max(F.least("a_timestamp_int", "b_timestamp_int"))).alias("last_match"),
+    place = ["timestamp_int", "latitude", "longitude"]
+    road = ["route_id", "direction"]
+    rows = positions.dropna(subset=[*road, *place]).select(
+        *road, *VEHICLE, *place,
+        F.floor(F.col("timestamp_int") / max_seconds).cast("bigint").alias("_tb"), F.floor(F.col("latitude") / F.lit(cell)).cast("bigint").alias("_lb"),
+    )
+    band = [*road, "_tb", "_lb"]
+    seen = rows.groupBy(*band, *VEHICLE, *place).agg(F.count(F.lit(1)).alias("n"))
+    seen = seen.groupBy(*band, F.struct(*VEHICLE).alias("v")).agg(F.collect_list(F.struct(*place, "n")).alias("places"))
+    near = F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(dl).alias("dl")) for dt in (0, 1) for dl in (-1, 0, 1)])
+    a = seen.select("*", F.explode(near).alias("_n")).select(
+        *road, (F.col("_tb") + F.col("_n.dt")).alias("_tb"), (F.col("_lb") + F.col("_n.dl")).alias("_lb"),
+        F.col("_n.dt").alias("dt"), F.col("v").alias("va"), F.col("places").alias("pa"),
+    )
+    b = seen.select(*band, F.col("v").alias("vb"), F.col("places").alias("pb"))
+    # Vehicles of one time bucket meet twice (a with b, b with a); keep one orientation.
+    met = a.join(b, band).where((F.col("va") < F.col("vb")) | ((F.col("dt") == 1) & (F.col("va") != F.col("vb"))))
+    pairs = met.select(*road, "va", "vb", F.explode("pa").alias("a"), "pb").select(*road, "va", "vb", "a", F.explode("pb").alias("b"))
+    pairs = pairs.where(F.abs(F.col("a.timestamp_int") - F.col("b.timestamp_int")) <= max_seconds)
+    pairs = pairs.where(haversine_m(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")) <= max_metres)
+    found = pairs.groupBy(*road, F.least("va", "vb").alias("va"), F.greatest("va", "vb").alias("vb")).agg(
+        F.sum(F.col("a.n") * F.col("b.n")).alias("matches"),
+        epoch_instant(F.min(F.least("a.timestamp_int", "b.timestamp_int"))).alias("first_match"),
+        epoch_instant(F.max(F.least("a.timestamp_int", "b.timestamp_int"))).alias("last_match"),
+    )
+    return found.select(
+        *road, F.col("va.operator").alias("operator_a"), F.col("va.vehicle_id").alias("vehicle_a"),
+        F.col("vb.operator").alias("operator_b"), F.col("vb.vehicle_id").alias("vehicle_b"), "matches", "first_match", "last_match",
     )
 
 
-def _identified(records: DataFrame) -> DataFrame:
-    return _landed_positions(records).where(F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull())
+def _identified(records: DataFrame, columns: list[str] = VEHICLE) -> DataFrame:
+    return landed_positions(records, columns).where(F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull())
 
 
 def distinct_vehicles_hourly_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active vehicles per UTC hour (HyperLogLog++, mergeable across tasks)."""
-    rows = _identified(records).where(F.col("timestamp_int").isNotNull())
+    rows = _identified(records, ["timestamp_int"]).where(F.col("timestamp_int").isNotNull())
     return rows.groupBy(epoch_hour("timestamp_int").alias("hour")).agg(
         F.approx_count_distinct(F.struct(*VEHICLE), rsd).alias("vehicles")
     )
@@ -191,7 +192,8 @@ def heavy_hitter_vehicles_approx(records: DataFrame, support: float = 0.01, coun
     ``support`` minus that bound finds every true heavy hitter; half the bound
     is added back to centre the estimate.
     """
-    summaries = misra_gries(_identified(records), VEHICLE, counters)
+    # Both the counts and their total are read from the stored summaries, so the feed is read once.
+    summaries = stored(misra_gries(_identified(records), VEHICLE, counters), "vehicle-summaries")
     eps = 1.0 / (counters + 1)
     total = summaries.where("_total").agg(F.sum("_count")).scalar()
     est = summaries.where(~F.col("_total")).groupBy(*VEHICLE).agg(F.sum("_count").alias("_c"))
@@ -204,7 +206,7 @@ def mode_share_hourly(positions_with_topic: DataFrame) -> DataFrame:
     rows = positions_with_topic.where(F.col("timestamp_int").isNotNull())
     prefix = schemas.VEHICLE_TOPIC_PREFIX + "/"
     topic = F.col("envelope_topic")
-    mode = F.when(topic.startswith(prefix), F.split(F.substring(topic, len(prefix) + 1, 1 << 30), "/").getItem(0))
+    mode = F.when(topic.startswith(prefix), F.split_part(F.substr(topic, F.lit(len(prefix) + 1)), F.lit("/"), F.lit(1)))
     return rows.groupBy(mode.alias("mode"), epoch_hour("timestamp_int").alias("hour")).agg(
         F.count(F.lit(1)).alias("positions"), F.count_distinct(*VEHICLE).alias("vehicles")
     )
@@ -237,7 +239,7 @@ def vehicle_clock_skew(records: DataFrame) -> DataFrame:
     The median is exact, by radix selection over microsecond lags, so a vehicle
     holding a large share of the records is never gathered into one task.
     """
-    rows = _landed_positions(records.dropDuplicates(["partition", "offset"])).where(
+    rows = landed_positions(records.dropDuplicates(["partition", "offset"]), VEHICLE).where(
         F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
     )
     lags = rows.select(*VEHICLE, (F.unix_micros("broker_ts") - _event_micros(F.col("timestamp"))).alias("lag_us")).where(
@@ -316,7 +318,7 @@ def vehicle_message_volume(clean: DataFrame, window_seconds: int = 300, lateness
 
 def message_lateness(records: DataFrame) -> DataFrame:
     """Records per broker day and lateness bucket, with the greatest lag in each."""
-    rows = _landed_positions(records.dropDuplicates(["partition", "offset"])).where(F.col("timestamp_int").isNotNull())
+    rows = landed_positions(records.dropDuplicates(["partition", "offset"]), ["timestamp_int"]).where(F.col("timestamp_int").isNotNull())
     lag = (F.unix_micros("broker_ts") - F.col("timestamp_int") * 1_000_000) / F.lit(1e6)
     bucket = (
         F.when(F.col("_lag") < -5, "ahead")
@@ -425,13 +427,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, schemas.VEHICLE_TOPIC)
 
 
-def _clean(spark: SparkSession, data_dir: str, extras: bool = False) -> DataFrame:
-    return clean_positions(_feed(spark, data_dir), extras=extras)
+def _clean(spark: SparkSession, data_dir: str, *columns: str, extras: bool = False) -> DataFrame:
+    return clean_positions(_feed(spark, data_dir), list(columns), extras=extras)
 
 
 def vehicle_position_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean positions: one per vehicle and event time."""
-    return _clean(spark, data_dir)
+    return vehicle_position_dedup(_feed(spark, data_dir))
 
 
 def vehicle_latest_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,22 +443,22 @@ def vehicle_latest_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle activity sessions split by ten minutes of silence."""
-    return vehicle_sessions(_clean(spark, data_dir))
+    return vehicle_sessions(_clean(spark, data_dir, "timestamp_int"))
 
 
 def occupancy_by_route_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy per route and hour."""
-    return occupancy_by_route_hour(_clean(spark, data_dir))
+    return occupancy_by_route_hour(_clean(spark, data_dir, "route_id", "timestamp_int", "occupancy"))
 
 
 def position_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position heat map per 0.01-degree cell and hour."""
-    return position_heatmap(_clean(spark, data_dir))
+    return position_heatmap(_clean(spark, data_dir, "latitude", "longitude", "timestamp_int", "speed"))
 
 
 def bus_bunching_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle pairs running bunched on one route and direction."""
-    return bus_bunching(_clean(spark, data_dir))
+    return bus_bunching(_clean(spark, data_dir, "route_id", "direction", "timestamp_int", "latitude", "longitude"))
 
 
 def distinct_vehicles_hourly_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,12 +478,12 @@ def heavy_hitter_vehicles_approx_job(spark: SparkSession, data_dir: str) -> Data
 
 def mode_share_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions and vehicles per transport mode and hour."""
-    return mode_share_hourly(_clean(spark, data_dir, extras=True))
+    return mode_share_hourly(_clean(spark, data_dir, "timestamp_int", extras=True))
 
 
 def delay_jumps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden delay changes within journeys."""
-    return delay_jumps(_clean(spark, data_dir))
+    return delay_jumps(_clean(spark, data_dir, *JOURNEY, "timestamp_int", "delay"))
 
 
 def vehicle_clock_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,22 +493,22 @@ def vehicle_clock_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet description per operator and route."""
-    return fleet_summary(_clean(spark, data_dir))
+    return fleet_summary(_clean(spark, data_dir, "route_id", "timestamp_int"))
 
 
 def route_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performance KPIs per route."""
-    return route_performance(_clean(spark, data_dir))
+    return route_performance(_clean(spark, data_dir, "route_id", "speed", "delay"))
 
 
 def route_delay_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delay quantiles per route."""
-    return route_delay_quantiles_approx(_clean(spark, data_dir))
+    return route_delay_quantiles_approx(_clean(spark, data_dir, "route_id", "delay"))
 
 
 def vehicle_message_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event-time message volume per operator."""
-    return vehicle_message_volume(_clean(spark, data_dir, extras=True))
+    return vehicle_message_volume(_clean(spark, data_dir, "timestamp_int", extras=True))
 
 
 def message_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,17 +518,17 @@ def message_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of every vehicle journey."""
-    return journey_summary(_clean(spark, data_dir))
+    return journey_summary(_clean(spark, data_dir, *JOURNEY, "timestamp_int", "speed", "delay", "latitude", "longitude"))
 
 
 def speed_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible jumps between consecutive positions."""
-    return speed_anomalies(_clean(spark, data_dir))
+    return speed_anomalies(_clean(spark, data_dir, "timestamp_int", "latitude", "longitude"))
 
 
 def door_dwell_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Door-open runs and their durations."""
-    return door_dwell_times(_clean(spark, data_dir))
+    return door_dwell_times(_clean(spark, data_dir, "timestamp_int", "drst_status", "route_id"))
 
 
 def vehicle_topic_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ many times. Everything starts from one row per (station, observation time).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitflow import schemas
@@ -16,6 +16,7 @@ from transitflow.functions.time import instant_day, instant_hour
 from transitflow.operators.sequence import with_neighbours
 from transitflow.plans.feeds import weather_columns
 from transitflow.plans.vehicles import clean_positions, on_time
+from transitflow.session import stored
 from transitflow.sources.landed import read_topic
 
 STATION = ["station_id"]
@@ -143,62 +144,46 @@ def weather_condition_changes(obs: DataFrame) -> DataFrame:
     return changed.select("station_id", "observed_at", F.col("_p.weather_main").alias("from_main"), F.col("weather_main").alias("to_main"))
 
 
-def vehicle_weather_asof(positions: DataFrame, obs: DataFrame, horizon: int = 3600, salt: int = 16) -> DataFrame:
+def vehicle_weather_asof(positions: DataFrame, obs: DataFrame, horizon: int = 3600, slot_seconds: int = 600, cell_degrees: float = 0.1) -> DataFrame:
     """Each position with the latest observation of the nearest station reporting in the previous hour.
 
-    A time-banded join: observations are copied to the two hour buckets whose
-    positions can see them, and positions are spread over ``salt`` sub-keys per
-    bucket (observations are replicated to every sub-key), so one busy hour or
-    one hot vehicle never lands in a single task. Candidates per position are
-    the stations' observations of one hour, a small bounded set; the nearest
-    station and then its latest observation are picked from it.
+    Positions are grouped by map cell and time slot, and stations are sought once
+    for each such group: those that can be the nearest to some place in the cell.
+    The choice is exact: a station is left out only if another one, which reports to
+    the whole slot, is nearer to every place. Each position then picks among its
+    group's few observations, so there is one row per position throughout.
     """
-    pos = positions.where(
-        F.col("timestamp_int").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select(
+    group = ["_slot", "_cell_lat", "_cell_lon"]
+    cell = lambda degrees: F.floor(degrees / F.lit(cell_degrees)).cast("bigint")
+    pos = positions.dropna(subset=["timestamp_int", "latitude", "longitude"]).select(
         "operator", "vehicle_id", "timestamp", "timestamp_int", "latitude", "longitude", "delay",
-        F.floor(F.col("timestamp_int") / horizon).cast("bigint").alias("_b"),
-        F.pmod(F.xxhash64("operator", "vehicle_id", "timestamp"), F.lit(salt)).cast("int").alias("_s"),
-    )
-    o = obs.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "station_id",
-        "observed_at",
-        F.unix_seconds("observed_at").alias("_o"),
-        F.col("latitude").alias("_olat"),
-        F.col("longitude").alias("_olon"),
-        "temperature",
-        "weather_main",
-        "wind_speed",
-    )
-    o = o.withColumn("_b", F.explode(F.array(F.floor(F.col("_o") / horizon).cast("bigint"), F.floor(F.col("_o") / horizon).cast("bigint") + 1)))
-    o = o.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    # Left outer banded join: a position without candidates keeps one row of NULL observation fields,
-    # so no second join back to the positions is needed.
-    band = (o["_o"] >= pos["timestamp_int"] - horizon) & (o["_o"] <= pos["timestamp_int"])
-    cand = pos.join(o, (pos["_b"] == o["_b"]) & (pos["_s"] == o["_s"]) & band, "left").drop(o["_b"]).drop(o["_s"])
-    cand = cand.withColumn("_d", haversine_m(F.col("latitude"), F.col("longitude"), F.col("_olat"), F.col("_olon")))
-    key = ["operator", "vehicle_id", "timestamp"]
-    per_station = cand.groupBy(*key, "station_id").agg(
-        F.first("timestamp_int").alias("timestamp_int"),
-        F.first("delay").alias("delay"),
-        F.min("_d").alias("_d"),
-        F.max_by(F.struct("observed_at", "temperature", "weather_main", "wind_speed"), "_o").alias("_w"),
-    )
-    best = per_station.groupBy(*key).agg(
-        F.first("timestamp_int").alias("timestamp_int"),
-        F.first("delay").alias("delay"),
-        F.min_by(F.struct("station_id", "_w"), F.struct("_d", "station_id")).alias("_best"),
-    )
-    return best.select(
-        *key,
-        "timestamp_int",
-        F.col("_best.station_id").alias("station_id"),
-        F.col("_best._w.observed_at").alias("observed_at"),
-        F.col("_best._w.temperature").alias("temperature"),
-        F.col("_best._w.weather_main").alias("weather_main"),
-        F.col("_best._w.wind_speed").alias("wind_speed"),
-        "delay",
-    )
+        F.floor(F.col("timestamp_int") / slot_seconds).cast("bigint").alias("_slot"),
+        cell(F.col("latitude")).alias("_cell_lat"), cell(F.col("longitude")).alias("_cell_lon"),
+    )
+    pos = stored(pos, "located-positions")
+
+    seconds = F.unix_seconds("observed_at")
+    seen = F.sequence(F.floor(seconds / slot_seconds).cast("bigint"), F.floor((seconds + horizon) / slot_seconds).cast("bigint"))
+    o = obs.dropna(subset=["latitude", "longitude"]).select(
+        F.explode(seen).alias("_slot"),
+        F.struct(seconds.alias("at"), "station_id", "latitude", "longitude", "observed_at", "temperature", "weather_main", "wind_speed").alias("o"))
+    middle = [(F.col(c) + 0.5) * cell_degrees for c in ("_cell_lat", "_cell_lon")]
+    near = pos.select(*group).distinct().join(o, "_slot").withColumn("_d", haversine_m(*middle, F.col("o.latitude"), F.col("o.longitude")))
+    first, last = F.col("_slot") * slot_seconds, (F.col("_slot") + 1) * slot_seconds - 1
+    whole_slot = (F.col("o.at") <= first) & (F.col("o.at") >= last - horizon)
+    # No place in a cell is farther from its middle than this many metres.
+    reach = cell_degrees * 111_200
+    near = near.withColumn("_limit", F.min(F.when(whole_slot, F.col("_d"))).over(Window.partitionBy(*group)) + 2 * reach)
+    near = near.where(F.col("_limit").isNull() | (F.col("_d") <= F.col("_limit"))).groupBy(*group).agg(F.collect_list("o").alias("_near"))
+
+    time = F.col("timestamp_int")
+    found = pos.join(near, group, "left").withColumn("_near", F.filter("_near", lambda x: x["at"].between(time - horizon, time)))
+    distance = lambda x: haversine_m(F.col("latitude"), F.col("longitude"), x["latitude"], x["longitude"])
+    station = F.array_min(F.transform("_near", lambda x: F.struct(distance(x).alias("d"), x["station_id"].alias("id"))))
+    # The station is computed once for each position, then bound to ``s``.
+    latest = F.get(F.transform(F.array(station), lambda s: F.array_max(F.filter("_near", lambda x: x["station_id"] == s["id"]))), 0)
+    return found.withColumn("_o", latest).select(
+        "operator", "vehicle_id", "timestamp", "timestamp_int", "_o.station_id", "_o.observed_at", "_o.temperature", "_o.weather_main", "_o.wind_speed", "delay")
 
 
 def delay_by_weather(asof: DataFrame) -> DataFrame:
@@ -250,7 +235,7 @@ def weather_condition_changes_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    positions = clean_positions(read_topic(spark, data_dir, schemas.VEHICLE_TOPIC))
+    positions = clean_positions(read_topic(spark, data_dir, schemas.VEHICLE_TOPIC), ["timestamp_int", "latitude", "longitude", "delay"])
     return vehicle_weather_asof(positions, _obs(spark, data_dir))
 
 

@@ -47,6 +47,8 @@ VEHICLE_FIELDS = [
     ("occu", "occupancy", "int"),
 ]
 VEHICLE_COLUMNS = [name for _, name, _ in VEHICLE_FIELDS]
+# Read only where a job asks for it: the stop that the vehicle serves.
+VEHICLE_STOP = ("stop", "stop_id", "bigint")
 
 # Weather document: JSON path -> output column, with type, in output order.
 # The two condition columns read the first element of the weather array.

@@ -8,7 +8,7 @@
   version; each batch writes a new version folder named by its batch id, so a
   retried batch rewrites the same folder and readers take the newest one.
 * :func:`vehicle_message_volume_stream` counts positions and vehicles per
-  operator in event-time windows with a lateness allowance, dropping copies.
+  operator in event-time windows, which broker time closes, dropping copies.
 * :func:`trip_prediction_changes_stream` keeps the last emitted prediction per
   (trip, stop) as streaming state and appends only changes.
 
@@ -26,8 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from transitflow import schemas
+from transitflow.functions.time import epoch_instant, floor_epoch
+from transitflow.plans import feeds
 from transitflow.plans.trips import stop_elements
+from transitflow.plans.vehicles import STATE_COLUMNS, landed_positions
 from transitflow.shipping import by_value
+from transitflow.sources.landed import stream_topic, stream_topics
 
 STATE_VERSION = "version"
 
@@ -131,13 +136,10 @@ def upsert_stream(
 
 def vehicle_latest_state_stream(records: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upsert the latest position per vehicle from a vehicle topic stream (event time decides)."""
-    from transitflow.plans.vehicles import _landed_positions
-
-    rows = _landed_positions(records).where(
+    rows = landed_positions(records, STATE_COLUMNS).where(
         F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("timestamp_int").isNotNull()
     )
-    cols = ["timestamp", "timestamp_int", "latitude", "longitude", "speed", "heading", "delay", "route_id", "direction", "occupancy"]
-    payload = [*cols, "broker_ts", "partition", "offset"]
+    payload = [*STATE_COLUMNS, "broker_ts", "partition", "offset"]
 
     def order() -> Column:
         return F.struct("timestamp_int", "timestamp", "broker_ts", "partition", "offset")
@@ -150,8 +152,7 @@ def read_vehicle_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     state = read_state(spark, state_dir)
     if state is None:
         return None
-    return state.select("operator", "vehicle_id", "timestamp", "timestamp_int", "latitude", "longitude", "speed", "heading",
-                        "delay", "route_id", "direction", "occupancy")
+    return state.select("operator", "vehicle_id", *STATE_COLUMNS)
 
 
 def trip_latest_predictions_stream(records: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -210,60 +211,82 @@ def read_station_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
 # ---------------------------------------------------------------- event-time windows
 
 
+VOLUME_SCHEMA = "start bigint, end bigint, operator int, positions bigint, vehicles bigint"
+
+
+def _count_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds a batch to the counts of one window and operator, and emits the new counts."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    operator, start, end, closes = key
+    positions, vehicles = state.get if state.exists else (0, [])
+    seen = set(vehicles)
+    for batch in batches:
+        positions += len(batch)
+        seen.update(batch["vehicle_id"].tolist())
+    state.update((positions, sorted(seen)))
+    state.setTimeoutTimestamp(max(int(closes), state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame({"start": [start], "end": [end], "operator": [operator], "positions": [positions], "vehicles": [len(seen)]})
+
+
 def vehicle_message_volume_stream(
-    records: DataFrame, window: str = "5 minutes", lateness_seconds: int = 1800
+    records: DataFrame, window_seconds: int = 300, lateness_seconds: int = 1800, disorder: str = "1 hour"
 ) -> DataFrame:
     """Streaming positions and active vehicles per operator in tumbling event-time windows.
 
-    The watermark trails the greatest event time by the lateness allowance;
-    copies of a position (same vehicle and event time text) are dropped within
-    it, and records that reach the broker more than the allowance after their
-    event time are dropped. Two chained aggregations (per vehicle, then per
-    operator) give exact distinct vehicle counts; windows are emitted once the
-    watermark passes them (append mode).
+    Each micro-batch appends the new counts of the windows that it adds to, so the
+    last windows come out too; :func:`window_counts` reads the final ones. Broker
+    time alone moves the watermark, so a vehicle whose clock is fast closes no
+    window. Records that reach the broker more than ``lateness_seconds`` after
+    their event time are dropped, as are copies of a position. Records may come up
+    to ``disorder`` out of broker order; older ones count as landed again.
     """
-    from transitflow.plans.vehicles import _landed_positions
-
-    rows = _landed_positions(records).where(
-        F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("timestamp_int").isNotNull()
-    )
+    rows = landed_positions(records, ["timestamp_int"]).dropna(subset=["operator", "vehicle_id", "timestamp", "timestamp_int"])
     rows = rows.where(F.unix_micros("broker_ts") - F.col("timestamp_int") * 1_000_000 <= lateness_seconds * 1_000_000)
-    rows = rows.withColumn("event_time", F.timestamp_seconds("timestamp_int"))
-    rows = rows.withWatermark("event_time", f"{lateness_seconds} seconds").dropDuplicatesWithinWatermark(["operator", "vehicle_id", "timestamp"])
-    per_vehicle = rows.groupBy(F.window("event_time", window).alias("w"), "operator", "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
-    per_operator = per_vehicle.groupBy(F.window(F.window_time("w"), window).alias("w"), "operator").agg(
-        F.sum("n").alias("positions"), F.count(F.lit(1)).alias("vehicles")
-    )
-    return per_operator.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operator", "positions", "vehicles"
-    )
+    rows = rows.withWatermark("broker_ts", disorder).dropDuplicatesWithinWatermark(["operator", "vehicle_id", "timestamp"])
+    start = floor_epoch("timestamp_int", window_seconds)
+    end = start + window_seconds
+    windows = rows.select("operator", start.alias("start"), end.alias("end"), ((end + lateness_seconds) * 1000).alias("closes"), "vehicle_id", "broker_ts")
+    counts = windows.groupBy("operator", "start", "end", "closes").applyInPandasWithState(
+        _count_window, VOLUME_SCHEMA, "positions bigint, vehicles array<int>", "append", GroupStateTimeout.EventTimeTimeout)
+    return counts.select(epoch_instant("start").alias("window_start"), epoch_instant("end").alias("window_end"), "operator", "positions", "vehicles")
+
+
+def window_counts(appended: DataFrame) -> DataFrame:
+    """The final counts of each window and operator; counts only grow, so the greatest are the last."""
+    return appended.groupBy("window_start", "window_end", "operator").agg(F.max("positions").alias("positions"), F.max("vehicles").alias("vehicles"))
 
 
 # ---------------------------------------------------------------- stateful change feed
 
 CHANGE_SCHEMA = "trip_id string, stop_id string, seq int, arrival_time bigint, departure_time bigint, seen_at timestamp"
-CHANGE_STATE = "arrival_time bigint, departure_time bigint, seq int, started boolean"
+CHANGE_STATE = "arrival_time bigint, departure_time bigint, seq int, place array<bigint>"
+# A trip stop without news for a week of broker time is over, and its state is dropped.
+FORGET_AFTER_MS = 7 * 24 * 3600 * 1000
 
 
 def _emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    trip_id, stop_id = key
-    if state.exists:
-        arr, dep, seq, started = state.get
-    else:
-        arr, dep, seq, started = None, None, 0, False
-    frames = [b for b in batches if not b.empty]
-    if not frames:
+    if state.hasTimedOut:
+        state.remove()
         return
-    rows = pd.concat(frames).sort_values(["broker_ts", "partition", "offset", "stop_index"], kind="stable")
+    arr, dep, seq, last = state.get if state.exists else (None, None, 0, [])
+    last = tuple(last)
+    rows = pd.concat(list(batches)).sort_values(["broker_us", "partition", "offset", "stop_index"], kind="stable")
     out = []
     for r in rows.itertuples(index=False):
+        place = (int(r.broker_us), int(r.partition), int(r.offset), int(r.stop_index))
+        if place <= last:
+            continue  # landed again
+        last = place
         a = None if pd.isna(r.arrival_time) else int(r.arrival_time)
         d = None if pd.isna(r.departure_time) else int(r.departure_time)
-        if not started or (a, d) != (arr, dep):
+        if seq == 0 or (a, d) != (arr, dep):
             seq += 1
-            out.append((trip_id, stop_id, seq, a, d, r.broker_ts))
-            arr, dep, started = a, d, True
-    state.update((arr, dep, seq, started))
+            out.append((*key, seq, a, d, r.broker_ts))
+            arr, dep = a, d
+    state.update((arr, dep, seq, list(last)))
+    state.setTimeoutTimestamp(max(last[0] // 1000, state.getCurrentWatermarkMs()) + FORGET_AFTER_MS)
     if out:
         frame = pd.DataFrame(out, columns=["trip_id", "stop_id", "seq", "arrival_time", "departure_time", "seen_at"])
         yield frame.astype({"arrival_time": "Int64", "departure_time": "Int64", "seq": "int32"})
@@ -272,16 +295,17 @@ def _emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def trip_prediction_changes_stream(records: DataFrame) -> DataFrame:
     """Streaming change feed per (trip, stop): appends the first prediction and every changed one.
 
-    The last emitted (arrival, departure) and the change count of each trip
-    stop live in Spark's state store, so only one row per key is kept however
-    long the stream runs. Elements within a micro-batch are taken in broker
-    order (time, partition, offset, list position).
+    The last (arrival, departure) of each trip stop, its place in the topic and the
+    count of changes live in Spark's state store. Predictions are taken in broker
+    order (time, partition, offset, list position); one that is not after the last
+    taken was landed again and is ignored, and so is one more than a day older than
+    the newest.
     """
-    rows = stop_elements(records).select(
-        "trip_id", "stop_id", "broker_ts", "partition", "offset", "stop_index", "arrival_time", "departure_time"
+    rows = stop_elements(records).withWatermark("broker_ts", "1 day").select(
+        "trip_id", "stop_id", "broker_ts", F.unix_micros("broker_ts").alias("broker_us"), "partition", "offset", "stop_index", "arrival_time", "departure_time"
     )
     return rows.groupBy("trip_id", "stop_id").applyInPandasWithState(
-        _emit_changes, CHANGE_SCHEMA, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+        _emit_changes, CHANGE_SCHEMA, CHANGE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -292,10 +316,28 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuer
 
 def stream_vehicle_positions(spark: SparkSession, data_dir: str, path: str, checkpoint: str) -> StreamingQuery:
     """The landed vehicle topic, read as a stream from its first record, flattened into an append-only table."""
-    from transitflow.plans.feeds import vehicle_positions
-    from transitflow.sources.landed import stream_topic
+    return feed_stream(stream_topic(spark, data_dir, schemas.VEHICLE_TOPIC), feeds.vehicle_positions, path, checkpoint)
+
+
+def stream_weather_observations(spark: SparkSession, data_dir: str, path: str, checkpoint: str) -> StreamingQuery:
+    """The landed weather topic as a stream of observations into an append-only table."""
+    return feed_stream(stream_topic(spark, data_dir, schemas.WEATHER_TOPIC), feeds.weather_observations, path, checkpoint)
+
+
+def stream_trip_stop_times(spark: SparkSession, data_dir: str, path: str, checkpoint: str) -> StreamingQuery:
+    """The landed trip-update topic as a stream of arrival and departure times into an append-only table."""
+    return feed_stream(stream_topic(spark, data_dir, schemas.TRIP_TOPIC), feeds.trip_stop_times, path, checkpoint)
+
+
+def stream_service_alerts(spark: SparkSession, data_dir: str, path: str, checkpoint: str) -> StreamingQuery:
+    """The landed alert topic as a stream of alert rows into an append-only table."""
+    return feed_stream(stream_topic(spark, data_dir, schemas.ALERT_TOPIC), feeds.service_alerts, path, checkpoint)
+
 
-    return feed_stream(stream_topic(spark, data_dir, "mqtt-data"), vehicle_positions, path, checkpoint)
+def stream_combined_feed(spark: SparkSession, data_dir: str, path: str, checkpoint: str) -> StreamingQuery:
+    """The landed vehicle and weather topics as one stream of sparse rows into an append-only table."""
+    topics = stream_topics(spark, data_dir, [schemas.WEATHER_TOPIC, schemas.VEHICLE_TOPIC])
+    return feed_stream(topics, feeds.combined_feed, path, checkpoint)
 
 
 by_value(__name__)
