@@ -201,13 +201,16 @@ def heavy_hitter_vehicles_approx(records: DataFrame, support: float = 0.01, coun
     return kept.select(*VEHICLE, F.round(F.col("_c") + F.lit(eps / 2) * total).cast("bigint").alias("records"))
 
 
+def transport_mode(topic: Column) -> Column:
+    """The transport mode that a vehicle message's MQTT topic names; NULL for other topics."""
+    prefix = schemas.VEHICLE_TOPIC_PREFIX + "/"
+    return F.when(topic.startswith(prefix), F.split_part(F.substr(topic, F.lit(len(prefix) + 1)), F.lit("/"), F.lit(1)))
+
+
 def mode_share_hourly(positions_with_topic: DataFrame) -> DataFrame:
     """Positions and active vehicles per transport mode (from the MQTT topic) and UTC hour."""
     rows = positions_with_topic.where(F.col("timestamp_int").isNotNull())
-    prefix = schemas.VEHICLE_TOPIC_PREFIX + "/"
-    topic = F.col("envelope_topic")
-    mode = F.when(topic.startswith(prefix), F.split_part(F.substr(topic, F.lit(len(prefix) + 1)), F.lit("/"), F.lit(1)))
-    return rows.groupBy(mode.alias("mode"), epoch_hour("timestamp_int").alias("hour")).agg(
+    return rows.groupBy(transport_mode(F.col("envelope_topic")).alias("mode"), epoch_hour("timestamp_int").alias("hour")).agg(
         F.count(F.lit(1)).alias("positions"), F.count_distinct(*VEHICLE).alias("vehicles")
     )
 
