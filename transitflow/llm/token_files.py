@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitflow.llm.tables import read_table, utf8
+from transitflow.llm.token_counts import Remembered, byte_letters
 from transitflow.session import scratch_dir
 from transitflow.shipping import ship_package
 
@@ -29,8 +31,8 @@ PACK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is trained on the first ids of so many documents, picked by a hash of doc_id.
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 8192
-# Words that a worker remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+# Words of these letters alone are never split before merging.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PACK = ("shard int, first_doc long, last_doc long, start long, n_ids long, dictionary string, "
          "doc_ids array<long>, counts array<long>, offsets array<long>, frames binary")
 
@@ -46,24 +48,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Serialised ids of each UTF-8 text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [text.replace(b"\n", b" ").split(b" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        # A letter and the mark after it are never one token, so closing marks are encoded on their own.
-        stems = [word.rstrip(b".,!?;:") for word in new]
-        stems = [stem if stem[-1:].isalpha() else word for stem, word in zip(stems, new)]
-        parts = list({*stems, *(word[len(stem) :] for stem, word in zip(stems, new))} - self.known.keys())
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, self.type).tobytes()
-        for stem, word in zip(stems, new):
-            if stem != word:
-                self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.words = Remembered(self.word)
+        self.letters = dict(enumerate(byte_letters()))
+        # Whether the vocabulary lower-cases words and spells them in byte letters, so that its merges can be called directly.
+        self.direct = self._merged("Aàé") == self.tokenizer.encode("Aàé", add_special_tokens=False).ids
+
+    def _merged(self, word: str) -> list[int]:
+        """Ids of a word of letters by the vocabulary's merges alone, several times faster than a whole encoding."""
+        spelled = word.lower().encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+
+    def word(self, word: bytes) -> bytes:
+        """Serialised ids of one word."""
+        stem = word.rstrip(b".,!?;:")
+        if stem != word and stem[-1:].isalpha():
+            # A letter and the mark after it are never one token.
+            return self.words[stem] + self.words[word[len(stem) :]]
+        text = word.decode()
+        letters = self.direct and _LETTERS.fullmatch(text)
+        return np.array(self._merged(text) if letters else self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """Serialised ids of a UTF-8 text."""
+        return b"".join(map(self.words.__getitem__, text.replace(b"\n", b" ").split(b" ")))
 
 
 @functools.lru_cache(maxsize=2)
@@ -99,15 +106,13 @@ def _packer(vocabulary, dictionary: bytes, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _types)], _names)
 
         for batch in source:
-            # A few texts at a time keep the word lists of very long ones small.
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    frame = zstd.compress(ids + end)
-                    pack.append((doc, len(ids) // encoder.type.itemsize + 1, frame))
-                    size += len(frame)
-                    if size >= PACK_BYTES:
-                        yield row()
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encoder.encode(text.as_py())
+                frame = zstd.compress(ids + end)
+                pack.append((doc, len(ids) // encoder.type.itemsize + 1, frame))
+                size += len(frame)
+                if size >= PACK_BYTES:
+                    yield row()
         if pack:
             yield row()
 
@@ -134,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     def ids(source):
         encoder = _encoder(vocabulary.value)
         for batch in source:
-            found = encoder.encode(batch.column(0).to_pylist())
+            found = [encoder.encode(text.as_py()) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array([x[: SAMPLE_IDS * encoder.type.itemsize] for x in found], pa.binary())], ["ids"])
 
     picked = [r.doc_id for r in texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()]
@@ -145,7 +150,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     ordered.mapInArrow(_packer(vocabulary, dictionary, end_id), _PACK).write.option("compression", "none").parquet(f"{path}/packs")
 
 
-def _unpacker(dictionary: bytes, width: int, wanted: set | None):
+def _unpacker(dictionary: bytes, wanted: set | None):
     name = hashlib.sha256(dictionary).hexdigest()
 
     def batches(source):
@@ -154,12 +159,12 @@ def _unpacker(dictionary: bytes, width: int, wanted: set | None):
             for pack in batch.to_pylist():
                 if pack["dictionary"] != name:
                     raise ValueError(f"the pack needs dictionary {pack['dictionary']}, not {name}")
-                start, rows, size = pack["start"], [], 0
+                start, rows, size = pack["base"] + pack["start"], [], 0
                 for i, (doc, count) in enumerate(zip(pack["doc_ids"], pack["counts"])):
                     if wanted is None or doc in wanted:
                         ids = zstd.decompress(pack["frames"][pack["offsets"][i] : pack["offsets"][i + 1]])
                         ids = np.frombuffer(ids, f"<u{len(ids) // count}").astype("<u4").tobytes()
-                        rows.append((pack["shard"], doc, start, count, ids))
+                        rows.append((doc, start, count, ids))
                         size += len(ids)
                     start += count
                     if size > PACK_BYTES:
@@ -172,8 +177,8 @@ def _unpacker(dictionary: bytes, width: int, wanted: set | None):
 
 
 def _documents(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["shard", "doc_id", "start", "n_tokens", "ids"])
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "start", "n_tokens", "ids"])
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
@@ -190,8 +195,9 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     shards = shards.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     if doc_ids is not None:
         packs = packs.where(F.col("first_doc") <= max(doc_ids)).where(F.col("last_doc") >= min(doc_ids))
-    docs = packs.mapInArrow(_unpacker(content, 4, None if doc_ids is None else set(doc_ids)), "shard int, doc_id long, start long, n_tokens long, ids binary")
-    return docs.join(shards, "shard").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids")
+    # The packs are still compressed here, so the join moves little.
+    placed = packs.join(shards, "shard")
+    return placed.mapInArrow(_unpacker(content, None if doc_ids is None else set(doc_ids)), "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
