@@ -43,3 +43,15 @@ def test_odd_letters_and_odd_words_fail(spark):
     kept = {r.doc_id: r.kept for r in quality_rules(docs).collect()}
     assert [i for i, k in kept.items() if not k] in ([50, 51, 53], [50, 53, 51], [51, 50, 53])
     assert quality_rules(docs.limit(0)).count() == 0
+
+
+def test_long_texts_without_common_words_fail(spark):
+    rng = random.Random(10)
+
+    def text(share, *langs):
+        return " ".join(rng.choice(COMMON_WORDS[rng.choice(langs)]) if rng.random() < share else "".join(rng.choices("abcdefghij", k=6)) for _ in range(400))
+
+    rows = [(i, text(0.3, lang), lang) for i, lang in enumerate(["en", "de", "fr", "es"] * 10)]
+    rows += [(50, text(0, "en"), "en"), (51, text(0.01, "en"), None), (52, text(0.3, "en", "fr"), "en"), (53, text(0, "en"), "fi"), (54, text(0, "en")[:420], "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules(docs).collect() if not r.kept} == {50, 51}

@@ -2,15 +2,17 @@
 
 All rules are built-in column functions. The first pass counts, for every
 document, the rules' figures and two histograms: kinds of characters, and the
-common words of some languages. Each language's reference is the sum of the
-histograms of all its documents that pass the simple rules. The second pass
-compares each document with the references by Jensen-Shannon distance; texts
-too short for a histogram to mean anything are not judged by it.
+common words of some languages, with all other words as one more kind. Each
+language's reference is the sum of the histograms of all its documents that pass
+the simple rules. The second pass compares each document with the references, and
+with the even mix of any two, by Jensen-Shannon distance; texts too short for a
+histogram to mean anything are not judged by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,10 @@ COMMON_WORDS = {
 }
 # Kinds of characters that are counted; the bytes that characters beyond ASCII add, and all others, make two more.
 KINDS = {"capital": "[A-Z]", "digit": "[0-9]", "mark": r"[!-/:-@\[-`{-~]"}
-# Fewest letters, and fewest common words, of a text that its histograms may reject.
+# Fewest letters, and fewest words, of a text that its histograms may reject.
 LEAST_CHARACTERS, LEAST_WORDS = 400, 100
-# Largest distance (0 to 1) to the nearest language.
-FARTHEST_CHARACTERS, FARTHEST_WORDS = 0.3, 0.6
+# Largest distance (0 to 1) to the nearest language or mix of two.
+FARTHEST_CHARACTERS, FARTHEST_WORDS = 0.3, 0.2
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -63,7 +65,7 @@ def rule_counts(text: Column | str) -> list[Column]:
 
     def of_words(words: Column) -> Column:
         common = F.filter(F.transform(words, F.lower), lambda word: word.isin(listed))
-        histogram = let(common, lambda c: F.array(*[F.size(c) - F.size(F.array_remove(c, word)) for word in listed]))
+        histogram = let(common, lambda c: F.array(*[F.size(c) - F.size(F.array_remove(c, word)) for word in listed], F.size(words) - F.size(c)))
         return F.struct(F.size(words).alias("n"), repeated_words(words).alias("repeated"), histogram.alias("common"))
 
     kinds = [F.regexp_count(text, F.lit(kind)) for kind in KINDS.values()]
@@ -97,26 +99,28 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows.
     ``kept``: not so, and no histogram lies too far from every language. A NULL or
     empty text has no words and fails. A language without documents has no reference;
-    without any reference the histograms reject nothing.
+    without any reference the histograms reject nothing. Texts in a language whose
+    common words are not listed are not judged by words.
     """
     counts = docs.select("doc_id", "lang", *rule_counts("text")).select("*", F.col("figures.n").alias("n_words"), F.col("figures.repeated").alias("n_repeat_words"), "figures.common").drop("figures")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words").cast("long") > 50 * F.col("n_words").cast("long"))
     counts = stored(counts.withColumn("base_failed", failed), "rule-counts")
 
-    sizes = {"characters": len(KINDS) + 2, "common": sum(map(len, COMMON_WORDS.values()))}
+    sizes = {"characters": len(KINDS) + 2, "common": sum(map(len, COMMON_WORDS.values())) + 1}
     sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
     references = counts.where(~F.col("base_failed") & F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(*sums).collect()
 
     def near(name: str, least: int, farthest: float) -> Column:
         """Whether the histogram is too small to judge, or close to a language."""
         close = F.aggregate(name, F.lit(0), lambda a, x: a + x) < least
-        for row in references:
-            histogram = [row[f"{name}{i}"] for i in range(sizes[name])]
-            if total := sum(histogram):
-                close = close | (_distance(F.col(name), [x / total for x in histogram]) <= farthest)
+        sums = [[row[f"{name}{i}"] for i in range(sizes[name])] for row in references]
+        shares = [[x / sum(histogram) for x in histogram] for histogram in sums if sum(histogram)]
+        for one, other in combinations_with_replacement(shares, 2):
+            close = close | (_distance(F.col(name), [(x + y) / 2 for x, y in zip(one, other)]) <= farthest)
         return close if references else F.lit(True)
 
-    kept = ~F.col("base_failed") & near("characters", LEAST_CHARACTERS, FARTHEST_CHARACTERS) & near("common", LEAST_WORDS, FARTHEST_WORDS)
+    unlisted = F.coalesce(~F.col("lang").isin(list(COMMON_WORDS)), F.lit(False))
+    kept = ~F.col("base_failed") & near("characters", LEAST_CHARACTERS, FARTHEST_CHARACTERS) & (unlisted | near("common", LEAST_WORDS, FARTHEST_WORDS))
     longs = [F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return counts.select("doc_id", *longs, "base_failed", kept.alias("kept"))
 
