@@ -83,6 +83,22 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert got == want
 
 
+def test_rows_without_their_own_doc_id_are_mixed(spark):
+    sizes = [700, 3, 250, 40, 900, 1, 300, 60]
+    rows = [([None, 7][i % 2], " ".join(f"{i}.{k}" for k in range(n)), "ab"[i // 2 % 2]) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")
+    want = defaultdict(int)
+    for r in mixture.words_taken(docs).collect():
+        want[r.doc_id, r.size] += r.taken
+    got = defaultdict(int)
+    for r in mixture.mixed_documents(docs.repartition(3)).collect():
+        words = r.text.split()
+        i = int(words[0].split(".")[0])
+        assert (r.doc_id, r.source) == (rows[i][0], rows[i][2]) and set(words) <= set(rows[i][1].split())
+        got[r.doc_id, sizes[i]] += len(words)
+    assert got == {k: n for k, n in want.items() if n} and len(got) > 4
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixture.words_taken(docs).count() == 0 and mixture.mixed_documents(docs).count() == 0

@@ -80,10 +80,10 @@ def _permuted(index: pa.Array, size: pa.Array, seed: pa.Array) -> pa.Array:
 
 
 class Mixture:
-    """How ``docs`` (doc_id, text, source) are mixed.
+    """How ``docs`` (row, doc_id, text, source) are mixed; ``row`` tells rows apart, since a doc_id may be NULL or repeated.
 
     ``pieces`` has a row for each part of a document that lies in one block:
-    doc_id, size, src (the source's number), start (the document's place in its
+    row, doc_id, size, src (the source's number), start (the document's place in its
     source), block, first and n (the part's words). ``slots`` has the mix itself:
     shard, position, src, block and pass. ``sources`` has a row (src, source_size,
     target) for each source; their number, not that of documents, bounds what the
@@ -94,7 +94,7 @@ class Mixture:
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS):
         spark = docs.sparkSession
-        self.sized = sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+        self.sized = sized = stored(docs.select("row", "doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("digest")), "sizes")
         found = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
         names = sorted((s for s in found if s is not None)) + [None] * (None in found)
         sizes = [found[name] for name in names]
@@ -120,18 +120,18 @@ class Mixture:
 
     @staticmethod
     def _pieces(sized: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+        part = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(PARTS))
         placed = sized.where("size > 0").withColumn("part", part)
-        before = Window.partitionBy("src", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+        before = Window.partitionBy("src", "part").orderBy("doc_id", "size", "digest", "row").rowsBetween(Window.unboundedPreceding, 0)
         parts = placed.groupBy("src", "part").agg(F.sum("size").alias("words"))
         earlier = Window.partitionBy("src").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         parts = parts.select("src", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
         placed = placed.withColumn("end", F.sum("size").over(before)).join(parts, ["src", "part"])
         start = F.col("base") + F.col("end") - F.col("size")
-        placed = placed.select("doc_id", "size", "src", start.alias("start"), (start + F.col("size")).alias("end"))
+        placed = placed.select("row", "doc_id", "size", "src", start.alias("start"), (start + F.col("size")).alias("end"))
         placed = placed.select("*", F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")).alias("block"))
         first = F.greatest("start", F.col("block") * BLOCK_WORDS)
-        return placed.select("doc_id", "size", "src", "start", "block", (first - F.col("start")).alias("first"),
+        return placed.select("row", "doc_id", "size", "src", "start", "block", (first - F.col("start")).alias("first"),
                              (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - first).alias("n"))
 
 
@@ -141,7 +141,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     ``taken`` counts the document's words in the mix, repeats included. A NULL or
     empty text has size 0 and gives nothing.
     """
-    mix = Mixture(docs)
+    mix = Mixture(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source"))
     times = mix.slots.groupBy("src", "block").agg(F.count("*").alias("times"))
     taken = mix.pieces.join(times.hint("merge"), ["src", "block"], "left").groupBy("src", "start", "doc_id", "size").agg(
         F.sum(F.col("n") * F.coalesce("times", F.lit(0))).alias("taken"))
@@ -166,15 +166,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Where a pass takes all of a document its text stays as it is, else the text is
     the taken runs of words, and n_chars, if there is such a column, its length.
-    Documents without words are left out. Rows that share a doc_id each give what
-    the mix takes of the first of them.
+    Documents without words are left out. Each row gives what the mix takes of it,
+    also where its doc_id is NULL or another row's too.
     """
-    mix = Mixture(docs)
-    taken = mix.slots.hint("merge").join(mix.pieces, ["src", "block"]).groupBy("doc_id", "start", "size", "pass").agg(
+    # Stored, so that the rows have the same numbers each time they are read.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "mixed-rows")
+    mix = Mixture(rows.select("row", "doc.doc_id", "doc.text", "doc.source"))
+    taken = mix.slots.hint("merge").join(mix.pieces, ["src", "block"]).groupBy("row", "size", "pass").agg(
         F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("first", "n"))).alias("runs"))
-    passes = taken.groupBy("doc_id", "start").agg(F.collect_list(F.struct(F.col("pass"), (F.col("n") == F.col("size")).alias("whole"), "runs")).alias("passes"))
-    first = passes.groupBy("doc_id").agg(F.min_by("passes", "start").alias("passes"))
-    row = docs.select(F.col("doc_id").alias("_id"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).join(first, F.col("_id") == F.col("doc_id"))
+    passes = taken.groupBy("row").agg(F.collect_list(F.struct(F.col("pass"), (F.col("n") == F.col("size")).alias("whole"), "runs")).alias("passes"))
+    row = rows.join(passes, "row")
     row = row.select("doc", F.explode("passes").alias("taken"))
     text = F.when(F.col("taken.whole"), F.col("doc.text")).otherwise(
         _cut(utf8("doc.text"), F.when(F.col("taken.whole"), F.array().cast("array<struct<first: bigint, n: bigint>>")).otherwise(F.col("taken.runs"))))
