@@ -23,6 +23,12 @@ def test_only_the_story_stays(html):
     assert main_text(html) == STORY
 
 
+def test_a_story_beside_an_article_teaser_stays():
+    teaser = "<article><h3>More news</h3><p>A short teaser.</p></article>"
+    assert main_text(f"<body><div>{BLOCKS * 3}</div>{teaser}") == main_text(f"<body>{teaser}<div>{BLOCKS * 3}</div>") == " ".join([STORY] * 3)
+    assert main_text(f"<body><div><p>{LONG}</p></div><article>{BLOCKS}</article><div>Imprint</div>") == STORY
+
+
 def test_blocks_references_and_odd_markup():
     assert main_text("<article><h1>A&amp;B</h1><p> caf&eacute;\n\t au&nbsp;lait </p><ul><li>x<li>y</ul><p><b>un<i>closed<p>1 &lt; 2</article>") == "A&B café au lait x y unclosed 1 < 2"
     assert main_text("plain text") == "plain text"

@@ -4,7 +4,8 @@ The markup becomes lines, one for each block of text, with blank lines where a
 container ends. Text lengths, links aside, are summed over sliding windows of
 lines. Where the sums leave zero and surge, the main text begins; where they
 dive back, it ends. Elements that say what they are (menus, footers, adverts,
-comments, ...) are left out, and an article counts as one run of lines.
+comments, ...) are left out. An article counts as one run of lines, and is
+favoured over text beside it unless that is far longer.
 """
 
 from __future__ import annotations
@@ -111,22 +112,30 @@ class PageLines(HTMLParser):
 
 
 def main_lines(lines: list[tuple[str, int, bool]]) -> list[str]:
-    """The lines from the first surge of text to the last dive."""
-    if any(article for _, _, article in lines):
-        lines = [line for line in lines if line[2]]
-    runs: list[tuple[int, int, int]] = []  # first line, last line + 1, largest window sum
+    """The lines from the first surge of text to the last dive.
+
+    Articles stay whole, and text beside them needs half their letters to count,
+    unless a run beside them has over twice their letters: then all runs are equal.
+    """
+    runs: list[tuple[int, int, int, int, bool]] = []  # first line, last line + 1, largest window sum, letters, whether in an article
     start = None
     for i in range(len(lines) + 1):
         if i == len(lines) or not any(text for text, _, _ in lines[max(0, i - WINDOW + 1) : i + 1]):
             if start is not None:
                 sizes = [free for _, free, _ in lines[start:i]]
-                runs.append((start, i, max(sum(sizes[k : k + WINDOW]) for k in range(len(sizes)))))
+                runs.append((start, i, max(sum(sizes[k : k + WINDOW]) for k in range(len(sizes))), sum(sizes), lines[start][2]))
             start = None
-        elif start is None:
+        elif start is None and lines[i][0]:
             start = i
-    surge = min(SURGE, max((peak for _, _, peak in runs), default=0) / 2)
-    main = [run for run in runs if run[2] >= surge]
-    return [text for text, _, _ in lines[main[0][0] : main[-1][1]] if text] if main else []
+    surge = min(SURGE, max((run[2] for run in runs), default=0) / 2)
+    held = sum(letters for *_, letters, article in runs if article)
+    favoured = any(run[4] for run in runs) and 2 * held >= max((letters for *_, letters, article in runs if not article), default=0)
+    main = [run for run in runs if (favoured and run[4]) or (run[2] >= surge and not (favoured and 2 * run[3] < held))]
+    if not main:
+        return []
+    # Short runs between the main ones belong to the text, but not where articles say what does.
+    kept = main if favoured else [(main[0][0], main[-1][1])]
+    return [text for first, last, *_ in kept for text, _, _ in lines[first:last] if text]
 
 
 def main_text(html: str) -> str:
