@@ -29,6 +29,12 @@ def test_a_story_beside_an_article_teaser_stays():
     assert main_text(f"<body><div><p>{LONG}</p></div><article>{BLOCKS}</article><div>Imprint</div>") == STORY
 
 
+def test_names_that_tell_the_subject_remove_nothing():
+    assert main_text(f"<article class='post tag-search'><h2 id='social-impact'>Social impact</h2>{BLOCKS}</article>") == f"Social impact {STORY}"
+    assert main_text(f"<main><section id='social-impact'><h2>Social <i>impact</i></h2>{BLOCKS}</section></main>") == f"Social impact {STORY}"
+    assert main_text(f"<main>{BLOCKS}<section id='comments'><h2>Comments</h2><p>{LONG}</p></section></main>") == STORY
+
+
 def test_blocks_references_and_odd_markup():
     assert main_text("<article><h1>A&amp;B</h1><p> caf&eacute;\n\t au&nbsp;lait </p><ul><li>x<li>y</ul><p><b>un<i>closed<p>1 &lt; 2</article>") == "A&B café au lait x y unclosed 1 < 2"
     assert main_text("plain text") == "plain text"

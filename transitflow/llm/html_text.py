@@ -34,6 +34,9 @@ LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising adsense alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "dialog disqus footer gdpr header menu modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar social "
     "sponsor sponsored subscribe subscription toolbar widget".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# The heading that an element opens with, and how far to look for its end.
+OPENING, OPENING_CHARS = re.compile(r"\s*<(h[1-6])\b[^>]*>(.*?)</\1", re.I | re.S), 500
 # A start tag in the left column ends an open element in the right one.
 ENDS = {**dict.fromkeys("address article blockquote div dl fieldset figure h1 h2 h3 h4 h5 h6 hr main ol p pre section table ul footer header nav aside form".split(), {"p"}),
         "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
@@ -53,6 +56,27 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
         self.count: Counter = Counter()
 
+    def parse_starttag(self, i):
+        self.place = i
+        return super().parse_starttag(i)
+
+    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the element's names say that it is not the page's own text.
+
+        Names of articles and headings tell their subject, and so does an id made
+        from the heading that the element opens with, unless all its words are listed.
+        """
+        if tag in HEADINGS or tag in ("html", "body", "main", "article"):
+            return False
+        words = {name: re.findall("[a-z]+", (value or "").lower()) for name, value in attrs if name in ("class", "id", "role")}
+        if LEFT_OUT_NAMES & set(words.get("id", ())) and not set(words["id"]) <= LEFT_OUT_NAMES:
+            after = self.place + len(self.get_starttag_text())
+            heading = OPENING.match(self.rawdata[after : after + OPENING_CHARS])
+            if heading and re.findall("[a-z]+", re.sub("<[^>]*>", "", heading[2]).lower()) == words["id"]:
+                del words["id"]
+        names = {word for value in words.values() for word in value}
+        return bool(names & LEFT_OUT_NAMES) and not names & {"has", "with", "no"}
+
     def end_line(self, gap: bool = False):
         _, _, article, _ = self.open[-1]
         if text := " ".join("".join(self.line).split()):
@@ -77,9 +101,7 @@ class PageLines(HTMLParser):
                 if self.open[i][0] in SCOPES:
                     break
         _, out, article, link = self.open[-1]
-        names = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
-        marked = tag not in ("html", "body", "main") and names & LEFT_OUT_NAMES and not names & {"has", "with", "no"}
-        out = out or tag in LEFT_OUT or bool(marked) or any(name == "hidden" for name, _ in attrs)
+        out = out or tag in LEFT_OUT or self.marked(tag, attrs) or any(name == "hidden" for name, _ in attrs)
         self.open.append((tag, out, article or (tag in ("article", "main") and not out), link or tag == "a"))
         self.count[tag] += 1
 
