@@ -9,7 +9,7 @@ common end, the closed groups, and the tokens after its last. Fragments of
 neighbouring ranges join into the fragment of both, in whatever order they are
 joined. So a very long document is tokenized in ranges by many tasks, and its
 fragments are joined in a tree; in shorter ones the words are the ranges, and each
-worker remembers those that it has seen.
+distinct word of a few megabytes of text is tokenized once.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ import functools
 import json
 import os
 import re
-from bisect import bisect_right
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +38,13 @@ RANGE_BYTES = 64 << 10
 CONTEXT = 4 << 10
 # Fragments that one task joins at a time.
 FAN = 8
-# Words of up to so many bytes are remembered, about 400 bytes each.
-REMEMBERED, REMEMBERED_BYTES = 600_000, 64
+# Words that are tokenized in one text.
+TOGETHER = 2000
 # A space at which both tokenizers start anew: not after a space, and before a character that is no white space.
 _START = re.compile(rb"(?<=[^ ]) (?=[!-~\xC3-\xDF\xE4-\xED\xF0-\xF4])")
 _OTHER_SPACE = re.compile(rb"^ |  | (?![!-~\xC3-\xDF\xE4-\xED\xF0-\xF4])")
+# Words between which there are such spaces when they are joined; U+2581 stands for a space in pieces.
+_BETWEEN = re.compile(rb"(?!.*\xE2\x96\x81)[!-~\xC3-\xDF\xE4-\xED\xF0-\xF4].*(?<! )\Z", re.S)
 _RANGE = "doc long, doc_id long, at int, n int, text binary, skip int, keep int"
 _FRAGMENT = "doc long, doc_id long, at int, head binary, groups binary, tail binary"
 
@@ -69,44 +70,14 @@ class Fragment(NamedTuple):
         return Fragment(self.head, b";".join(filter(None, (self.groups, middle, other.groups))), other.tail)
 
 
-class Word(NamedTuple):
-    """A closed fragment: its groups as text, tokens of each tokenizer, and links as pairs of ids, each in 8 bytes."""
+class Words(NamedTuple):
+    """Aligned words: their groups as text, which of them have tokens, their sizes (tokens of each tokenizer, groups), and links."""
 
-    groups: bytes
-    n_a: int
-    n_b: int
-    links: bytes
-
-
-def closed(groups: list[tuple[list[int], list[int]]]) -> Word:
-    """The word with these groups."""
-    links = np.array([a << 32 | b for left, right in groups for a in left for b in right], np.int64)
-    return Word(as_text(groups), sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), links.tobytes())
-
-
-def as_text(groups: list[tuple[list[int], list[int]]]) -> bytes:
-    return ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups]).encode()
-
-
-def from_text(group: bytes) -> Word:
-    """The word of one group."""
-    return closed([tuple([int(i) for i in ids.split(b",")] for ids in group.split(b"|"))])
-
-
-class Remembered(dict):
-    """Results of ``make`` for short words; forgets all when there are too many."""
-
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, word: bytes):
-        made = self.make(word)
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = made
-        return made
+    groups: list[bytes]
+    valid: np.ndarray
+    sizes: np.ndarray
+    links: np.ndarray
+    n_links: np.ndarray
 
 
 class Aligner:
@@ -117,64 +88,150 @@ class Aligner:
         import tiktoken
 
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
-        spec = json.loads(byte_level)["model"]
-        ids = [spec["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["merges"]]
+        spec = json.loads(byte_level)
+        vocabulary, special = spec["model"]["vocab"], {token["content"] for token in spec["added_tokens"]}
+        ids = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
         if ids != sorted(ids):
             raise ValueError("the byte-level vocabulary's ids aren't in the order of its merges")
-        own = {token: i for token, i in spec["vocab"].items() if letters.keys() >= set(token)}
-        self.a_bytes = {i: bytes(letters[letter] for letter in token) for token, i in own.items()}
-        special = {t["id"] for t in json.loads(byte_level)["added_tokens"]}
-        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT.pattern, mergeable_ranks={b: i for i, b in self.a_bytes.items() if i not in special}, special_tokens={})
-
+        ranks = {bytes(letters[letter] for letter in token): i for token, i in vocabulary.items() if token not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the sentencepiece model has pieces that reach over a space")
-        self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self.words, self.groups = Remembered(self.word), Remembered(from_text)
-
-    def aligned(self, text: bytes, skip: int = 0, keep: int | None = None) -> tuple[list, tuple] | None:
-        """Groups of the tokens of space + ``text`` that end after byte ``skip`` and up to ``keep``, and the tokens left over.
-
-        None if the tokens' bytes aren't those of the text.
-        """
+        a_bytes = dict(zip(ranks.values(), ranks))
+        self.a_bytes = self.table([a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)])
+        self.b_bytes = self.table([bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)])
+        self.a_sizes, self.b_sizes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_bytes, self.b_bytes))
+        # An id as text, within its list and at the list's end.
+        most = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.comma, self.bar, self.semicolon = (self.table([b"%d%c" % (i, mark) for i in most]) for mark in b",|;")
+
+    @staticmethod
+    def table(values: list[bytes]) -> np.ndarray:
+        out = np.empty(len(values), object)
+        out[:] = values
+        return out
+
+    def tokens(self, text: bytes) -> tuple[np.ndarray, ...] | None:
+        """Both tokenizers' tokens of space + text, and their ends; None if their bytes aren't those of the text."""
         plain = text.decode(errors="replace")
-        a, b = self.a.encode_ordinary(" " + plain), self.b.encode(plain)
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == b" " + text:
+        a, b = self.a.encode_to_numpy(" " + plain).astype(np.int64), np.array(self.b.encode(plain), np.int64)
+        if not b"".join(self.a_bytes[a].tolist()) == b"".join(self.b_bytes[b].tolist()) == b" " + text:
             return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        keep = len(text) + 1 if keep is None else keep
-        i, j, groups = bisect_right(a_ends, skip), bisect_right(b_ends, skip), []
-        for end in sorted(set(a_ends).intersection(b_ends)):
-            if skip < end <= keep:
-                left, right = bisect_right(a_ends, end), bisect_right(b_ends, end)
-                groups.append((a[i:left], b[j:right]))
-                i, j = left, right
-        return groups, (a[i : bisect_right(a_ends, keep)], b[j : bisect_right(b_ends, keep)])
-
-    def word(self, word: bytes) -> Word | None:
-        """The word after a space; None if its tokens' bytes differ from it."""
-        found = self.aligned(word)
-        return found and closed(found[0])
+        return a, b, np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+
+    def as_text(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, n_groups: np.ndarray) -> list[bytes]:
+        """Texts of so many groups each, which have ``n_a`` and ``n_b`` tokens."""
+        out = np.empty(len(a) + len(b), object)
+        a_ends, b_ends = np.cumsum(n_a), np.cumsum(n_b)
+        out[np.arange(len(a)) + np.repeat(b_ends - n_b, n_a)] = self.comma[a]
+        out[np.arange(len(b)) + np.repeat(a_ends, n_b)] = self.comma[b]
+        out[a_ends - 1 + b_ends - n_b] = self.bar[a[a_ends - 1]]
+        out[a_ends + b_ends - 1] = self.semicolon[b[b_ends - 1]]
+        ends = np.concatenate([[0], a_ends + b_ends])[np.concatenate([[0], np.cumsum(n_groups)])].tolist()
+        pieces = out.tolist()
+        return [b"".join(pieces[start:end])[:-1] for start, end in zip(ends, ends[1:])]
+
+    def words(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, n_groups: np.ndarray) -> Words:
+        """Words of so many groups each, which have ``n_a`` and ``n_b`` tokens."""
+        n = n_a * n_b
+        group = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
+        left = a[(np.cumsum(n_a) - n_a)[group] + place // n_b[group]]
+        right = b[(np.cumsum(n_b) - n_b)[group] + place % n_b[group]]
+        ends = np.cumsum(n_groups)
+        sums = np.diff(np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(np.stack([n_a, n_b, n], 1), axis=0)])[np.concatenate([[0], ends])], axis=0)
+        sizes = np.stack([sums[:, 0], sums[:, 1], n_groups], 1)
+        return Words(self.as_text(a, b, n_a, n_b, n_groups), np.ones(len(ends), bool), sizes, left << 32 | right, sums[:, 2])
+
+    def aligned(self, words: list[bytes]) -> Words:
+        """The alignment of each word after a space; those whose tokens' bytes differ from them have none.
+
+        The words are tokenized in one text: between them, both tokenizers start anew.
+        """
+        found = self.tokens(b" ".join(words))
+        if found is None:
+            if len(words) == 1:
+                return Words([b""], np.zeros(1, bool), np.zeros((1, 3), np.int64), np.empty(0, np.int64), np.zeros(1, np.int64))
+            return together([self.aligned(words[: len(words) // 2]), self.aligned(words[len(words) // 2 :])])
+        a, b, a_ends, b_ends = found
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        n_a, n_b = (np.diff(np.searchsorted(ends, cuts, "right"), prepend=0) for ends in (a_ends, b_ends))
+        ends = np.searchsorted(cuts, np.cumsum([len(word) + 1 for word in words]), "right")
+        return self.words(a, b, n_a, n_b, np.diff(ends, prepend=0))
 
     def fragment(self, text: bytes, skip: int, keep: int) -> Fragment | None:
-        """The fragment of the bytes ``skip`` to ``keep`` of space + ``text``."""
-        found = self.aligned(text, skip, keep)
+        """The fragment of the bytes ``skip`` to ``keep`` of space + ``text``; None if the tokens' bytes aren't those of the text."""
+        found = self.tokens(text)
         if found is None:
             return None
-        groups, tail = found
-        return Fragment(as_text(groups[:1]) if groups else None, as_text(groups[1:]), as_text([tail]))
+        a, b, a_ends, b_ends = found
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        places = np.concatenate([[skip], cuts[(cuts > skip) & (cuts <= keep)], [keep]])
+        at, to = (np.searchsorted(ends, places, "right") for ends in (a_ends, b_ends))
+        groups = self.as_text(a[at[0] : at[-2]], b[to[0] : to[-2]], np.diff(at[:-1]), np.diff(to[:-1]), np.ones(len(places) - 2, np.int64))
+        tail = b"|".join(b",".join(b"%d" % i for i in ids) for ids in (a[at[-2] : at[-1]], b[to[-2] : to[-1]]))
+        return Fragment(groups[0] if groups else None, b";".join(groups[1:]), tail)
 
-    def document(self, text: bytes, is_aligned: bool) -> list[Word] | None:
-        """The words of a text, or of the groups of an aligned one; None without tokens."""
-        if not text:
-            return None
+    def from_groups(self, groups: list[bytes]) -> Words:
+        """Words of one group each, from text."""
+        a, b = zip(*(group.split(b"|") for group in groups))
+        n_a, n_b = (np.array([ids.count(b",") + 1 for ids in side]) for side in (a, b))
+        return self.words(*(np.array(b",".join(side).split(b","), np.int64) for side in (a, b)), n_a, n_b, np.ones(len(groups), np.int64))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once; sorting is several times faster here than numpy's hashing."""
+    values.sort()
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def together(parts: list[Words]) -> Words:
+    return Words([group for part in parts for group in part.groups], *(np.concatenate(column) for column in list(zip(*parts))[1:]))
+
+
+class PackWords:
+    """The words of a pack's documents: ``of`` has their numbers, end to end, and ``words`` each distinct one aligned."""
+
+    def __init__(self, aligner: Aligner, texts: list[bytes], is_aligned: bool):
         if is_aligned:
-            return list(map(self.groups.__getitem__, text.split(b";")))
-        split = _START.split(text) if _OTHER_SPACE.search(text) else text.split(b" ")
-        words = list(map(self.words.__getitem__, split))
-        return None if None in words else words
+            split = [text.split(b";") if text else [] for text in texts]
+        else:
+            split = [(_START.split(text) if _OTHER_SPACE.search(text) else text.split(b" ")) if text else [] for text in texts]
+        numbers = dict.fromkeys(chain.from_iterable(split))
+        # Words that may not stand between others come last, and are tokenized alone.
+        joint, alone = [], []
+        for word in numbers:
+            (joint if is_aligned or _BETWEEN.match(word) else alone).append(word)
+        numbers = {word: i for i, word in enumerate(joint + alone)}
+        align = aligner.from_groups if is_aligned else aligner.aligned
+        parts = [align(joint[at : at + TOGETHER]) for at in range(0, len(joint), TOGETHER)] + [aligner.aligned([word]) for word in alone]
+        self.words = together(parts) if parts else None
+        self.of = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        self.ends = np.cumsum([0, *map(len, split)])
+        if self.words:
+            # A document with a word without tokens has none.
+            bad = self.sums(~self.words.valid) > 0
+            self.without = bad | (np.diff(self.ends) == 0)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each document, the sum of its words' values."""
+        return np.diff(np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values[self.of].astype(np.int64), axis=0)])[self.ends], axis=0)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct links, and the number of documents that hold each."""
+        pairs, number = np.unique(self.words.links, return_inverse=True)
+        starts = np.cumsum(self.words.n_links) - self.words.n_links
+        # Each document's distinct words, then their distinct links.
+        doc = np.repeat(np.arange(len(self.without)), np.diff(self.ends))
+        held = distinct((doc * len(starts) + self.of)[~self.without[doc]])
+        doc, word = np.divmod(held, len(starts))
+        n = self.words.n_links[word]
+        link = np.repeat(starts[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        held = distinct(np.repeat(doc, n) * len(pairs) + number[link])
+        docs = np.bincount(held % len(pairs), minlength=len(pairs)) if len(pairs) else np.empty(0, np.int64)
+        return pairs[docs > 0], docs[docs > 0]
 
 
 @functools.lru_cache(maxsize=1)
@@ -241,12 +298,10 @@ def _pairs(aligner):
     def batches(source):
         for batch in source:
             for row in batch.to_pylist():
-                held = [np.empty(0, np.int64)]
-                for text in unpacked(row["texts"]):
-                    if words := aligner().document(text, row["aligned"]):
-                        held.append(np.unique(np.frombuffer(b"".join([word.links for word in words]), np.int64)))
-                pairs, docs = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), row["pack"])), pa.array(pairs), pa.array(docs)], ["pack", "pair", "docs"])
+                pack = PackWords(aligner(), unpacked(row["texts"]), row["aligned"])
+                if pack.words:
+                    pairs, docs = pack.pairs()
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), row["pack"])), pa.array(pairs), pa.array(docs)], ["pack", "pair", "docs"])
 
     return batches
 
@@ -256,21 +311,24 @@ _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 
 def _documents(aligner):
     def pack(packs: pa.Table, counts: pa.Table) -> pa.Table:
-        rows = []
-        counts = counts.sort_by("pair")
-        pairs, docs, best = (counts.column(name).to_numpy() for name in ("pair", "docs", "best"))
+        counts, parts = counts.sort_by("pair"), []
+        asked, docs, best = (counts.column(name).to_numpy() for name in ("pair", "docs", "best"))
         for row in packs.to_pylist():
-            for doc_id, text in zip(row["doc_ids"], unpacked(row["texts"])):
-                words = aligner().document(text, row["aligned"])
-                if not words:
-                    rows.append((doc_id, 0, 0, 0, 0, 0, 0, b""))
-                    continue
-                groups = b";".join([word.groups for word in words])
-                links = np.searchsorted(pairs, np.frombuffer(b"".join([word.links for word in words]), np.int64))
-                rows.append((doc_id, sum([word.n_a for word in words]), sum([word.n_b for word in words]), groups.count(b"|"), len(links),
-                             int(best[links].sum()), int(docs[links].sum()), groups))
-        columns = list(zip(*rows))
-        return pa.table([*(pa.array(c, pa.int64()) for c in columns[:7]), pa.array(columns[7], pa.binary()).cast(pa.string())], [f.split()[0] for f in _ALIGNED.split(", ")])
+            texts = unpacked(row["texts"])
+            pack, sums, groups = PackWords(aligner(), texts, row["aligned"]), np.zeros((len(texts), 6), np.int64), [b""] * len(texts)
+            if pack.words and len(asked):
+                # Links that no document holds, since another word of theirs has no tokens, aren't counted.
+                at = np.minimum(np.searchsorted(asked, pack.words.links), len(asked) - 1)
+                of_links = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(np.stack([best[at], docs[at]], 1), axis=0)])
+                of_words = np.diff(of_links[np.concatenate([[0], np.cumsum(pack.words.n_links)])], axis=0)
+                sums = pack.sums(np.concatenate([pack.words.sizes, pack.words.n_links[:, None], of_words], axis=1))
+                sums[pack.without] = 0
+                numbers, ends = pack.of.tolist(), pack.ends.tolist()
+                groups = [b"" if without else b";".join([pack.words.groups[i] for i in numbers[start:end]])
+                          for start, end, without in zip(ends, ends[1:], pack.without.tolist())]
+            parts.append(pa.table([pa.array(row["doc_ids"], pa.int64()), *map(pa.array, sums.T.copy()), pa.array(groups, pa.binary()).cast(pa.string())],
+                                  [f.split()[0] for f in _ALIGNED.split(", ")]))
+        return pa.concat_tables(parts)
 
     return pack
 
