@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitflow.plans import alerts, feeds, ingest, models, network, quality, trips, vehicles, weather
+from transitflow.plans import alerts, feeds, ingest, models, network, quality, service, trips, vehicles, weather
 
-MODULES = [feeds, ingest, quality, vehicles, trips, network, alerts, weather, models]
+MODULES = [feeds, ingest, quality, vehicles, trips, network, alerts, weather, models, service]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -39,6 +39,12 @@ def epoch_instant(seconds: Column | str) -> Column:
     return F.timestamp_seconds(valid_epoch(seconds))
 
 
+def lag_seconds(instant: Column | str, seconds: Column | str) -> Column:
+    """Seconds from epoch ``seconds`` to an instant, as a double; any 64-bit number of seconds will do."""
+    since = _col(seconds).cast("decimal(20,0)") * 1_000_000
+    return (F.unix_micros(_col(instant)).cast("decimal(20,0)") - since).cast("double") / F.lit(1e6)
+
+
 def floor_epoch(seconds: Column | str, width: int) -> Column:
     """Epoch seconds rounded down to a multiple of ``width`` (floor, also for negatives)."""
     s = _col(seconds)

@@ -66,7 +66,7 @@ def shortest_travel(spark: SparkSession, edges: DataFrame, source: str | None =
     frontier = state
     while True:
         cand = frontier.join(w, "stop_id").groupBy(F.col("_to").alias("stop_id")).agg(
-            F.min(F.col("seconds") + F.col("_w")).alias("_s"), F.min(F.col("hops") + 1).alias("_h")
+            F.min(F.try_add("seconds", "_w")).alias("_s"), F.min(F.col("hops") + 1).alias("_h")
         )
         merged = state.join(cand, "stop_id", "full_outer").select(
             "stop_id",

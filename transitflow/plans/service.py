@@ -92,11 +92,11 @@ def train_bus_connections(predictions: DataFrame, topics: DataFrame, min_transfe
     time, arrival = F.col("departure_time"), F.col("arrival_time")
     other = F.when(F.col("mode") == "bus", "train").otherwise("bus")
     departures = rows.where(time.isNotNull()).select(
-        "stop_id", other.alias("mode"), time, F.explode(F.sequence(bucket(time - max_wait), bucket(time - min_transfer))).alias("_b"),
+        "stop_id", other.alias("mode"), time, F.explode(F.sequence(bucket(F.try_subtract(time, F.lit(max_wait))), bucket(F.try_subtract(time, F.lit(min_transfer))))).alias("_b"),
     ).groupBy("stop_id", "mode", "_b").agg(F.collect_set("departure_time").alias("_departures"))
     arrivals = rows.where(arrival.isNotNull()).join(shared, "stop_id", "left_semi").withColumn("_b", bucket(arrival))
     met = arrivals.join(departures, ["stop_id", "mode", "_b"], "left")
-    first = F.array_min(F.filter("_departures", lambda d: d.between(arrival + min_transfer, arrival + max_wait)))
+    first = F.array_min(F.filter("_departures", lambda d: d.between(F.try_add(arrival, F.lit(min_transfer)), F.try_add(arrival, F.lit(max_wait)))))
     return met.withColumn("wait", first - arrival).groupBy("stop_id", "route_id", "mode").agg(
         F.count("*").alias("arrivals"), F.count_if(F.col("wait").isNull()).alias("unconnected"), F.avg("wait").alias("mean_wait"))
 

@@ -92,7 +92,7 @@ def trip_prediction_revisions(records: DataFrame) -> DataFrame:
         F.min_by("arrival_time", first_order).alias("first_arrival"),
         F.max_by("arrival_time", last_order).alias("last_arrival"),
     )
-    return agg.withColumn("drift_seconds", F.col("last_arrival") - F.col("first_arrival"))
+    return agg.withColumn("drift_seconds", F.try_subtract("last_arrival", "first_arrival"))
 
 
 def cancelled_trips(records: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def stop_links(predictions: DataFrame) -> DataFrame:
         "route_id",
         F.col("stop_id").alias("from_stop"),
         F.col("_next.stop_id").alias("to_stop"),
-        (F.col("_next._time") - F.coalesce("departure_time", "arrival_time")).alias("travel"),
+        F.try_subtract("_next._time", F.coalesce("departure_time", "arrival_time")).alias("travel"),
     )
     return links.where(F.col("from_stop") != F.col("to_stop"))
 
@@ -185,11 +185,13 @@ def transfer_gaps(predictions: DataFrame, min_transfer: int = 60, max_wait: int
     time = F.col("departure_time")
     departures = rows.where(time.isNotNull()).select(
         "stop_id", F.col("route_id").alias("to_route_id"), F.struct("departure_time", "trip_id").alias("_d"),
-        F.explode(F.sequence(bucket(time - max_wait), bucket(time + missed_before))).alias("_b"),
+        F.explode(F.sequence(bucket(F.try_subtract(time, F.lit(max_wait))), bucket(F.try_add(time, F.lit(missed_before))))).alias("_b"),
     ).groupBy("stop_id", "to_route_id", "_b").agg(F.collect_list("_d").alias("_departures"))
     arrival = F.col("arrival_time")
-    catchable = lambda d: d["departure_time"].between(arrival + min_transfer, arrival + max_wait)
-    missed = lambda d: (d["departure_time"] >= arrival - missed_before) & (d["departure_time"] < arrival + min_transfer)
+    # NULL beyond 64 bits, and no departure is compared with that.
+    after = lambda seconds: F.try_add(arrival, F.lit(seconds))
+    catchable = lambda d: d["departure_time"].between(after(min_transfer), after(max_wait))
+    missed = lambda d: (d["departure_time"] >= after(-missed_before)) & (d["departure_time"] < after(min_transfer))
     met = arrivals.join(departures, ["stop_id", "_b"]).where(F.col("to_route_id") != F.col("route_id"))
     met = met.withColumn("_next", F.array_min(F.filter("_departures", catchable))).where(F.col("_next").isNotNull())
     return met.select(

@@ -17,7 +17,7 @@ from transitflow import schemas
 from transitflow.functions.geo import haversine_m
 from transitflow.functions.text import topic_level, topic_tail
 from transitflow.functions import json as J
-from transitflow.functions.time import epoch_hour, epoch_instant, floor_epoch, instant_day
+from transitflow.functions.time import epoch_hour, epoch_instant, floor_epoch, instant_day, lag_seconds, valid_epoch
 from transitflow.operators.sequence import DEFAULT_BUCKET_SECONDS, forward_fill, with_neighbours
 from transitflow.operators.stats import group_order_statistic, lower_median_rank, misra_gries
 from transitflow.plans.feeds import vehicle_positions
@@ -303,11 +303,12 @@ def route_delay_quantiles_approx(positions: DataFrame, accuracy: int = 10_000) -
 
 
 def vehicle_message_volume(clean: DataFrame, window_seconds: int = 300, lateness_seconds: int = 1800) -> DataFrame:
-    """Positions and vehicles per operator in tumbling event-time windows; records later than the allowance dropped."""
-    rows = clean.where(
-        F.col("timestamp_int").isNotNull() & (F.unix_micros("broker_ts") - F.col("timestamp_int") * 1_000_000 <= lateness_seconds * 1_000_000)
-    )
-    start = floor_epoch("timestamp_int", window_seconds)
+    """Positions and vehicles per operator in tumbling event-time windows; records later than the allowance dropped.
+
+    Positions at a time outside the years 1 to 9999 (milliseconds, say) share a window with NULL bounds.
+    """
+    rows = clean.where(lag_seconds("broker_ts", "timestamp_int") <= lateness_seconds)
+    start = floor_epoch(valid_epoch("timestamp_int"), window_seconds)
     return rows.groupBy(start.alias("_ws"), "operator").agg(
         F.count(F.lit(1)).alias("positions"), F.count_distinct("vehicle_id").alias("vehicles")
     ).select(
@@ -322,7 +323,7 @@ def vehicle_message_volume(clean: DataFrame, window_seconds: int = 300, lateness
 def message_lateness(records: DataFrame) -> DataFrame:
     """Records per broker day and lateness bucket, with the greatest lag in each."""
     rows = landed_positions(records.dropDuplicates(["partition", "offset"]), ["timestamp_int"]).where(F.col("timestamp_int").isNotNull())
-    lag = (F.unix_micros("broker_ts") - F.col("timestamp_int") * 1_000_000) / F.lit(1e6)
+    lag = lag_seconds("broker_ts", "timestamp_int")
     bucket = (
         F.when(F.col("_lag") < -5, "ahead")
         .when(F.col("_lag") < 5, "on_time")

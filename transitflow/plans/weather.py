@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from transitflow import schemas
 from transitflow.functions import json as J
 from transitflow.functions.geo import haversine_m
-from transitflow.functions.time import instant_day, instant_hour
+from transitflow.functions.time import epoch_instant, instant_day, instant_hour
 from transitflow.operators.sequence import with_neighbours
 from transitflow.plans.feeds import weather_columns
 from transitflow.plans.vehicles import clean_positions, on_time
@@ -43,7 +43,8 @@ def observations(records: DataFrame) -> DataFrame:
 
     Keeps documents that are JSON objects with integer ``id`` and ``dt``. Adds
     ``first_seen`` (broker time of the kept record), ``copies`` (distinct records
-    with the key), the kept record's coordinates and its full condition list.
+    with the key), the kept record's coordinates and its full condition list. A ``dt``
+    outside the years 1 to 9999 (milliseconds, say) gives a NULL observation time.
     """
     distinct = records.dropDuplicates(["partition", "offset"])
     landed = distinct.select(F.col("timestamp").alias("broker_ts"), "partition", "offset", "value")
@@ -67,7 +68,7 @@ def observations(records: DataFrame) -> DataFrame:
     )
     return kept.select(
         "station_id",
-        F.timestamp_seconds("_dt").alias("observed_at"),
+        epoch_instant("_dt").alias("observed_at"),
         *[F.col(f"_k.{c}").alias(c) for c in _OBS_COLUMNS],
         F.col("_k.broker_ts").alias("first_seen"),
         "copies",
@@ -138,7 +139,7 @@ def weather_daily_summary(obs: DataFrame) -> DataFrame:
 
 def weather_condition_changes(obs: DataFrame) -> DataFrame:
     """Each change of a station's primary condition, in observation order (NULL is a value of its own)."""
-    rows = obs.select("station_id", "observed_at", "weather_main", F.unix_seconds("observed_at").alias("_sec"))
+    rows = obs.dropna(subset=["observed_at"]).select("station_id", "observed_at", "weather_main", F.unix_seconds("observed_at").alias("_sec"))
     rows = with_neighbours(rows, STATION, ["observed_at"], "_sec", ["weather_main"], prev="_p", bucket_seconds=86400)
     changed = rows.where(F.col("_p").isNotNull() & ~F.col("weather_main").eqNullSafe(F.col("_p.weather_main")))
     return changed.select("station_id", "observed_at", F.col("_p.weather_main").alias("from_main"), F.col("weather_main").alias("to_main"))

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transitflow import schemas
-from transitflow.functions.time import epoch_instant, floor_epoch
+from transitflow.functions.time import LAST_SECOND, epoch_instant, floor_epoch, lag_seconds, valid_epoch
 from transitflow.plans import feeds
 from transitflow.plans.trips import stop_elements
 from transitflow.plans.vehicles import STATE_COLUMNS, landed_positions
@@ -186,7 +186,7 @@ def station_latest_weather_stream(records: DataFrame, state_dir: str, checkpoint
         [J.is_object(doc).alias("_obj"), J.typed(doc, "$.id", "int").alias("station_id"), J.typed(doc, "$.dt", "bigint").alias("_dt"),
          *weather_columns(doc)],
     ).where(F.col("_obj") & F.col("station_id").isNotNull() & F.col("_dt").isNotNull())
-    rows = rows.select("station_id", F.timestamp_seconds("_dt").alias("observed_at"), "city_name", "temperature", "weather_main",
+    rows = rows.select("station_id", epoch_instant("_dt").alias("observed_at"), "city_name", "temperature", "weather_main",
                        "wind_speed", F.struct("broker_ts", "partition", "offset").alias("_seen"))
     payload = ["observed_at", "city_name", "temperature", "weather_main", "wind_speed", "_seen"]
 
@@ -243,11 +243,13 @@ def vehicle_message_volume_stream(
     to ``disorder`` out of broker order; older ones count as landed again.
     """
     rows = landed_positions(records, ["timestamp_int"]).dropna(subset=["operator", "vehicle_id", "timestamp", "timestamp_int"])
-    rows = rows.where(F.unix_micros("broker_ts") - F.col("timestamp_int") * 1_000_000 <= lateness_seconds * 1_000_000)
+    rows = rows.where(lag_seconds("broker_ts", "timestamp_int") <= lateness_seconds)
     rows = rows.withWatermark("broker_ts", disorder).dropDuplicatesWithinWatermark(["operator", "vehicle_id", "timestamp"])
-    start = floor_epoch("timestamp_int", window_seconds)
+    start = floor_epoch(valid_epoch("timestamp_int"), window_seconds)
     end = start + window_seconds
-    windows = rows.select("operator", start.alias("start"), end.alias("end"), ((end + lateness_seconds) * 1000).alias("closes"), "vehicle_id", "broker_ts")
+    # Positions at impossible times share a window without bounds, which never closes.
+    closes = F.coalesce(end + lateness_seconds, F.lit(LAST_SECOND)) * 1000
+    windows = rows.select("operator", start.alias("start"), end.alias("end"), closes.alias("closes"), "vehicle_id", "broker_ts")
     counts = windows.groupBy("operator", "start", "end", "closes").applyInPandasWithState(
         _count_window, VOLUME_SCHEMA, "positions bigint, vehicles array<int>", "append", GroupStateTimeout.EventTimeTimeout)
     return counts.select(epoch_instant("start").alias("window_start"), epoch_instant("end").alias("window_end"), "operator", "positions", "vehicles")
