@@ -7,17 +7,19 @@ and producers retry (same value, new offset). A record is named by
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow import schemas
 from transitflow.functions import json as J
 from transitflow.functions.time import instant_day
-from transitflow.session import scratch_dir
+from transitflow.session import scratch_dir, stored
 from transitflow.sources.landed import distinct_records, read_topics
 
 RECORD = ["topic", "partition", "offset"]
 ARCHIVE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary, topic string, day date"
+CHECKED_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value binary, reason string, checked string, batch int"
 
 
 def landed_record_dedup(landed: DataFrame) -> DataFrame:
@@ -25,22 +27,44 @@ def landed_record_dedup(landed: DataFrame) -> DataFrame:
     return distinct_records(landed).select(*RECORD, "timestamp", "value")
 
 
-def merge_into_raw(spark: SparkSession, records: DataFrame, raw_path: str) -> DataFrame:
-    """Idempotent merge of landed records into a raw Parquet table keyed by (topic, partition, offset).
+def with_day(records: DataFrame) -> DataFrame:
+    """Adds ``day``, the UTC date of a record's broker time; the copies of a record share it."""
+    return records.withColumn("day", instant_day("timestamp"))
 
-    Records already in the table are skipped (left anti join on the key), so
-    re-running over the same or overlapping input adds nothing. Returns the
-    rows that were appended.
-    """
-    fresh = landed_record_dedup(records)
+
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame | None:
+    """A raw table written by :func:`merge_into_raw`, or None before the first merge."""
     try:
-        existing = spark.read.parquet(raw_path).select(*RECORD)
-        fresh = fresh.join(existing, RECORD, "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(raw_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    fresh.write.mode("append").parquet(raw_path)
-    return fresh
+        return None
+
+
+def unmerged(records: DataFrame, raw: DataFrame) -> DataFrame:
+    """The records that the raw table lacks; only the topics and days that ``records`` touch are read from it."""
+    touched = [(r.topic, r.day) for r in records.select("topic", "day").distinct().collect()]
+    days = {topic: [d for t, d in touched if t == topic] for topic, _ in touched}
+    here = F.lit(False)
+    for topic, own in days.items():
+        here = here | ((F.col("topic") == topic) & F.col("day").isin(own))
+    return records.join(raw.where(here).select(*RECORD), RECORD, "left_anti")
+
+
+def merge_into_raw(spark: SparkSession, records: DataFrame, raw_path: str) -> DataFrame:
+    """Adds landed records to a raw table, one folder for each topic and day, each record once; returns the whole table.
+
+    Records already there are skipped, so merging the same or overlapping input
+    again adds nothing. Files are only ever added, never rewritten.
+    """
+    fresh = stored(with_day(landed_record_dedup(records)), "landed-records")
+    raw = read_raw(spark, raw_path)
+    new = unmerged(fresh, raw) if raw is not None else fresh
+    # Stored first, since a table isn't read and written at once.
+    new = stored(new, "unmerged-records") if raw is not None else new
+    new.hint("rebalance", "topic", "day").write.mode("append").partitionBy("topic", "day").parquet(raw_path)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(raw_path)
 
 
 def _is_int(v: Column) -> Column:
@@ -102,10 +126,22 @@ def record_quarantine(landed: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*RECORD, "reason", "value")
 
 
-def valid_records(landed: DataFrame) -> DataFrame:
-    """Distinct landed records that pass every check, for the typed jobs."""
-    checked = with_quarantine_reason(distinct_records(landed), "_reason")
-    return checked.where(F.col("_reason").isNull()).drop("_reason")
+def write_checked(records: DataFrame, path: str, batch: int = 0) -> None:
+    """Writes records into two tables in one pass: ``checked=valid`` and ``checked=quarantine``, with the reason.
+
+    A batch has its own folder in each, which writing it again replaces, so a
+    batch that is tried again leaves no copies.
+    """
+    checked = with_quarantine_reason(distinct_records(records).select(*RECORD, "timestamp", "value"))
+    name = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    checked.withColumn("checked", name).withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("checked", "batch").parquet(path)
+
+
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The ``valid`` or the ``quarantine`` table, each record once."""
+    rows = spark.read.schema(CHECKED_SCHEMA).parquet(path).where(F.col("checked") == name)
+    return rows.drop("checked", "batch")
 
 
 def feed_quality_report(landed: DataFrame) -> DataFrame:
@@ -142,7 +178,7 @@ def write_daily_archive(records: DataFrame, path: str) -> None:
     leaves other days alone, so re-runs never duplicate records.
     """
     # One task writes a small day, several a large one, so a folder gets few files.
-    dedup = landed_record_dedup(records).withColumn("day", instant_day("timestamp")).hint("rebalance", "topic", "day")
+    dedup = with_day(landed_record_dedup(records)).hint("rebalance", "topic", "day")
     (
         dedup.select("partition", "offset", "timestamp", "value", "topic", "day")
         .write.mode("overwrite")
@@ -172,13 +208,15 @@ def topic_archive_daily(spark: SparkSession, landed: DataFrame, path: str) -> Da
 
 
 def landed_record_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the four landed topics exactly once."""
-    return landed_record_dedup(read_topics(spark, data_dir))
+    """The four landed topics merged into a new raw table: every record exactly once."""
+    return merge_into_raw(spark, read_topics(spark, data_dir), scratch_dir(spark, "raw")).select(*RECORD, "timestamp", "value")
 
 
 def record_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable landed records with their reasons."""
-    return record_quarantine(read_topics(spark, data_dir))
+    """The four landed topics parted into a table of valid records and one of unusable ones with their reasons, which is returned."""
+    path = scratch_dir(spark, "checked")
+    write_checked(read_topics(spark, data_dir), path)
+    return read_checked(spark, path, "quarantine").select(*RECORD, "reason", "value")
 
 
 def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
