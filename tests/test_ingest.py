@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 
 import pytest
+from google.protobuf.message import DecodeError
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
 import brute
 from helpers import assert_same
 
 from transitflow.plans import feeds, ingest
-from transitflow.sources.gtfs import DecodeError, decode_feed_message
+from transitflow.sources.gtfs import decode_snapshots
 
 F = descriptor_pb2.FieldDescriptorProto
 
@@ -113,40 +114,45 @@ def test_alert_records_take_first_translation(spark, feed_message):
     assert [tuple(r) for r in rows] == [("2025-11-06 03:33:20", "1970-01-01 00:00:00", "", "R1", "", "Otsikko", "")]
 
 
-def test_decoder_agrees_with_protobuf_runtime(odd_dir, feed_message):
-    for row in brute.load(odd_dir, "gtfs_snapshots"):
-        body = row["body"]
-        if not body:
-            continue
-        try:
-            ref = feed_message.FromString(body)
-            ok_ref = True
-        except Exception:
-            ok_ref = False
+def test_decoder_gives_the_fields_of_each_snapshot(spark, odd_dir, feed_message):
+    bodies = {row["fetch_id"]: row["body"] for row in brute.load(odd_dir, "gtfs_snapshots") if row["body"]}
+    found = decode_snapshots(spark.createDataFrame(list(bodies.items()), "fetch_id long, body binary")).collect()
+    assert len(found) == len(bodies) and any(r.ok for r in found) and not all(r.ok for r in found)
+    for mine in found:
         try:
-            ts, ents = decode_feed_message(body)
-            ok = True
+            ref = feed_message.FromString(bodies[mine.fetch_id])
         except DecodeError:
-            ok = False
-        assert ok == ok_ref, row["fetch_id"]
-        if not ok:
+            assert not mine.ok and mine.entities is None
             continue
-        assert ts == (ref.header.timestamp if ref.header.HasField("timestamp") else None)
-        assert len(ents) == len(ref.entity)
-        for mine, theirs in zip(ents, ref.entity):
-            assert mine["has_trip_update"] == theirs.HasField("trip_update")
-            assert mine["has_alert"] == theirs.HasField("alert")
+        if not mine.ok:
+            continue  # a vehicle's payload, which the classes of this test leave unread
+        assert mine.feed_timestamp == (ref.header.timestamp if ref.header.HasField("timestamp") else None)
+        assert len(mine.entities) == len(ref.entity)
+        for entity, theirs in zip(mine.entities, ref.entity):
+            assert entity.has_trip_update == theirs.HasField("trip_update")
+            assert entity.has_alert == theirs.HasField("alert")
             if theirs.HasField("trip_update"):
                 stops = [(s.stop_id if s.HasField("stop_id") else None,
                           s.arrival.time if s.HasField("arrival") and s.arrival.HasField("time") else None,
                           s.departure.time if s.HasField("departure") and s.departure.HasField("time") else None)
                          for s in theirs.trip_update.stop_time_update]
-                assert [(s["stop_id"], s["arrival_time"], s["departure_time"]) for s in mine["stop_time_updates"]] == stops
+                assert [tuple(s) for s in entity.stop_time_updates] == stops
             if theirs.HasField("alert"):
                 a = theirs.alert
                 first = a.header_text.translation[0].text if a.HasField("header_text") and a.header_text.translation else None
-                assert (mine["header_text"] or None) == (first or None)
-                assert len(mine["active_period"]) == len(a.active_period)
+                assert (entity.header_text or None) == (first or None)
+                assert len(entity.active_period) == len(a.active_period)
+
+
+@pytest.mark.parametrize("entity", [b"\x1a\x04\x0a\x08ab", b"\x22\x04\x0a\x08ab", b"\x22\x02\x12\x05", b"\x2a\x03\x52\x07a", b"\x22\x03\x3a\x01"])
+def test_corrupt_payload_of_any_kind_makes_a_snapshot_unusable(spark, feed_message, entity):
+    """Made-up entities: a trip update, vehicles or an alert whose inner lengths run past their end."""
+    good = _made_up_snapshot(feed_message, "alert")
+    bad = good + b"\x12" + bytes([len(entity)]) + entity
+    snaps = _snapshots(spark, [("http://x/service-alerts", 200, good), ("http://x/service-alerts", 200, bad)])
+    assert ingest.service_alert_records(snaps).count() == 1
+    assert {r.fetch_id for r in ingest.gtfs_feed_entities(snaps).collect()} == {snaps.first().fetch_id}
+
 
 
 def test_vehicle_envelopes_filter(spark):

@@ -1,259 +1,127 @@
 """Decode GTFS-Realtime ``FeedMessage`` snapshots on the executors.
 
-The ``spark-protobuf`` jar (``from_protobuf``) is not always deployed, so fetched
-bodies are decoded by a small protobuf wire-format reader run through
-``mapInArrow``: each task decodes its own Arrow batches of fetches and returns
-one row per fetch with the entities as nested Spark structs. Everything after
-decoding (exploding entities, defaults, JSON records) is plain column
-expressions.
+The ``spark-protobuf`` jar (``from_protobuf``) is not always deployed, so the
+installed protobuf runtime parses the fetched bodies, one Arrow batch at a time.
+It returns the message tree as nested columns, NULL where a field is absent. What
+the jobs need of it, in which form, is left to column expressions.
 
-Only the fields the feed jobs read are kept. A body "decodes fully" when the
-whole message tree of those fields parses: a truncated or corrupt body yields
-``ok = false`` and no entities. Absent fields decode as NULL so callers choose
-their own defaults.
-
-Field numbers (GTFS-Realtime specification, proto2):
-FeedMessage: 1 header, 2 entity*. FeedHeader: 1 gtfs_realtime_version, 2 incrementality,
-3 timestamp. FeedEntity: 1 id, 3 trip_update, 4 vehicle, 5 alert. TripUpdate: 1 trip,
-2 stop_time_update*. TripDescriptor: 1 trip_id, 2 start_time, 3 start_date, 5 route_id.
-StopTimeUpdate: 2 arrival, 3 departure, 4 stop_id. StopTimeEvent: 2 time.
-Alert: 1 active_period*, 5 informed_entity*, 10 header_text, 11 description_text.
-TimeRange: 1 start, 2 end. EntitySelector: 1 agency_id, 2 route_id, 5 stop_id.
-TranslatedString: 1 translation*. Translation: 1 text, 2 language.
+A body "decodes fully" when all of it parses, whatever kinds of entities it holds: a
+truncated or corrupt one yields ``ok = false`` and no entities.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
+from google.protobuf import descriptor_pb2, descriptor_pool, message, message_factory
 from pyspark.sql import DataFrame
-from transitflow.shipping import by_value
-
-DECODED_SCHEMA = (
-    "fetch_id bigint, ok boolean, feed_timestamp bigint, entities array<struct<"
-    "id string, has_trip_update boolean, has_vehicle boolean, has_alert boolean, "
-    "trip struct<trip_id string, route_id string, start_time string, start_date string>, "
-    "stop_time_updates array<struct<stop_id string, arrival_time bigint, departure_time bigint>>, "
-    "active_period array<struct<start bigint, end bigint>>, "
-    "informed_entity array<struct<agency_id string, route_id string, stop_id string>>, "
-    "header_text string, description_text string>>"
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType, _parse_datatype_string
+
+from transitflow.shipping import ship_package
+
+# Fields by message, as in the GTFS-Realtime specification: number, name and type; * marks lists. Enumerations are read as numbers.
+MESSAGES = {
+    "FeedMessage": "1 header FeedHeader, 2 entity FeedEntity*",
+    "FeedHeader": "1 gtfs_realtime_version string, 2 incrementality int32, 3 timestamp uint64",
+    "FeedEntity": "1 id string, 2 is_deleted bool, 3 trip_update TripUpdate, 4 vehicle VehiclePosition, 5 alert Alert",
+    "TripUpdate": "1 trip TripDescriptor, 2 stop_time_update StopTimeUpdate*, 3 vehicle VehicleDescriptor, 4 timestamp uint64, 5 delay int32",
+    "TripDescriptor": "1 trip_id string, 2 start_time string, 3 start_date string, 4 schedule_relationship int32, 5 route_id string, 6 direction_id uint32",
+    "StopTimeUpdate": "1 stop_sequence uint32, 2 arrival StopTimeEvent, 3 departure StopTimeEvent, 4 stop_id string, 5 schedule_relationship int32",
+    "StopTimeEvent": "1 delay int32, 2 time int64, 3 uncertainty int32",
+    "VehicleDescriptor": "1 id string, 2 label string, 3 license_plate string",
+    "VehiclePosition": "1 trip TripDescriptor, 2 position Position, 3 current_stop_sequence uint32, 4 current_status int32, 5 timestamp uint64, "
+                       "6 congestion_level int32, 7 stop_id string, 8 vehicle VehicleDescriptor, 9 occupancy_status int32",
+    "Position": "1 latitude float, 2 longitude float, 3 bearing float, 4 odometer double, 5 speed float",
+    "Alert": "1 active_period TimeRange*, 5 informed_entity EntitySelector*, 6 cause int32, 7 effect int32, 8 url TranslatedString, "
+             "10 header_text TranslatedString, 11 description_text TranslatedString",
+    "TimeRange": "1 start uint64, 2 end uint64",
+    "EntitySelector": "1 agency_id string, 2 route_id string, 3 route_type int32, 4 trip TripDescriptor, 5 stop_id string",
+    "TranslatedString": "1 translation Translation*",
+    "Translation": "1 text string, 2 language string",
+}
+# What is handed to Spark; the fields are named as in the messages.
+TREE = (
+    "ok boolean, header struct<timestamp bigint>, entity array<struct<id string, "
+    "trip_update struct<trip struct<trip_id string, route_id string, start_time string, start_date string>, "
+    "stop_time_update array<struct<stop_id string, arrival struct<time bigint>, departure struct<time bigint>>>>, "
+    "vehicle struct<stop_id string>, "
+    "alert struct<active_period array<struct<start bigint, end bigint>>, informed_entity array<struct<agency_id string, route_id string, stop_id string>>, "
+    "header_text struct<translation array<struct<text string>>>, description_text struct<translation array<struct<text string>>>>>>"
 )
 
 
-class DecodeError(ValueError):
-    """The bytes are not a complete protobuf message."""
-
-
-def _varint(buf: bytes, i: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    n = len(buf)
-    while True:
-        if i >= n or shift > 63:
-            raise DecodeError("truncated varint")
-        b = buf[i]
-        i += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            return result, i
-        shift += 7
-
-
-def fields(buf: bytes) -> Iterator[tuple[int, int, object]]:
-    """Yield ``(field number, wire type, value)`` of one message; raise DecodeError when malformed."""
-    i, n = 0, len(buf)
-    while i < n:
-        key, i = _varint(buf, i)
-        number, wire = key >> 3, key & 7
-        if number == 0:
-            raise DecodeError("field number 0")
-        if wire == 0:
-            value, i = _varint(buf, i)
-        elif wire == 1:
-            if i + 8 > n:
-                raise DecodeError("truncated fixed64")
-            value, i = buf[i : i + 8], i + 8
-        elif wire == 2:
-            size, i = _varint(buf, i)
-            if i + size > n:
-                raise DecodeError("truncated bytes")
-            value, i = buf[i : i + size], i + size
-        elif wire == 5:
-            if i + 4 > n:
-                raise DecodeError("truncated fixed32")
-            value, i = buf[i : i + 4], i + 4
-        else:
-            raise DecodeError(f"unsupported wire type {wire}")
-        yield number, wire, value
-
-
-def _text(value: object) -> str:
-    try:
-        return bytes(value).decode("utf-8")
-    except UnicodeDecodeError as exc:
-        raise DecodeError("string is not UTF-8") from exc
-
-
-def _signed(v: int) -> int:
-    return v - (1 << 64) if v >= 1 << 63 else v
-
-
-def _unsigned(v: int) -> int | None:
-    return v if v < 1 << 63 else None
-
-
-def _message(value: object, wire: int) -> bytes:
-    if wire != 2:
-        raise DecodeError("message field with wrong wire type")
-    return bytes(value)
-
-
-def _strings(buf: bytes, names: dict[int, str]) -> dict:
-    out = dict.fromkeys(names.values())
-    for number, wire, value in fields(buf):
-        if number in names and wire == 2:
-            out[names[number]] = _text(value)
-    return out
-
-
-def _time_event(buf: bytes) -> int | None:
-    t = None
-    for number, wire, value in fields(buf):
-        if number == 2 and wire == 0:
-            t = _signed(value)
-    return t
-
-
-def _stop_time_update(buf: bytes) -> dict:
-    out = {"stop_id": None, "arrival_time": None, "departure_time": None}
-    for number, wire, value in fields(buf):
-        if number == 2:
-            out["arrival_time"] = _time_event(_message(value, wire))
-        elif number == 3:
-            out["departure_time"] = _time_event(_message(value, wire))
-        elif number == 4 and wire == 2:
-            out["stop_id"] = _text(value)
-    return out
-
-
-def _translated(buf: bytes) -> str | None:
-    first = None
-    seen = False
-    for number, wire, value in fields(buf):
-        if number == 1:
-            tr = _strings(_message(value, wire), {1: "text", 2: "language"})
-            if not seen:
-                first, seen = tr["text"], True
-    return first
-
-
-def _time_range(buf: bytes) -> dict:
-    out = {"start": None, "end": None}
-    for number, wire, value in fields(buf):
-        if number == 1 and wire == 0:
-            out["start"] = _unsigned(value)
-        elif number == 2 and wire == 0:
-            out["end"] = _unsigned(value)
-    return out
-
-
-def _entity(buf: bytes) -> dict:
-    out = {
-        "id": None, "has_trip_update": False, "has_vehicle": False, "has_alert": False,
-        "trip": None, "stop_time_updates": None, "active_period": None, "informed_entity": None,
-        "header_text": None, "description_text": None,
-    }
-    for number, wire, value in fields(buf):
-        if number == 1 and wire == 2:
-            out["id"] = _text(value)
-        elif number == 3:
-            out["has_trip_update"] = True
-            stops = out["stop_time_updates"] or []
-            for n2, w2, v2 in fields(_message(value, wire)):
-                if n2 == 1:
-                    out["trip"] = _strings(_message(v2, w2), {1: "trip_id", 2: "start_time", 3: "start_date", 5: "route_id"})
-                elif n2 == 2:
-                    stops.append(_stop_time_update(_message(v2, w2)))
-            out["stop_time_updates"] = stops
-        elif number == 4:
-            _message(value, wire)
-            out["has_vehicle"] = True
-        elif number == 5:
-            out["has_alert"] = True
-            periods = out["active_period"] or []
-            entities = out["informed_entity"] or []
-            for n2, w2, v2 in fields(_message(value, wire)):
-                if n2 == 1:
-                    periods.append(_time_range(_message(v2, w2)))
-                elif n2 == 5:
-                    entities.append(_strings(_message(v2, w2), {1: "agency_id", 2: "route_id", 5: "stop_id"}))
-                elif n2 == 10:
-                    out["header_text"] = _translated(_message(v2, w2))
-                elif n2 == 11:
-                    out["description_text"] = _translated(_message(v2, w2))
-            out["active_period"], out["informed_entity"] = periods, entities
-    return out
-
-
-def decode_feed_message(body: bytes) -> tuple[int | None, list[dict]]:
-    """Header timestamp and entities of a FeedMessage; raises DecodeError when it does not decode fully."""
-    timestamp = None
-    entities = []
-    for number, wire, value in fields(body):
-        if number == 1:
-            for n2, w2, v2 in fields(_message(value, wire)):
-                if n2 == 3 and w2 == 0:
-                    timestamp = _unsigned(v2)
-                elif n2 == 1 and w2 == 2:
-                    _text(v2)
-        elif number == 2:
-            entities.append(_entity(_message(value, wire)))
-    return timestamp, entities
-
-
-DECODED_FIELDS = "ok boolean, feed_timestamp bigint, entities " + DECODED_SCHEMA.split(" entities ", 1)[1]
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch], decoded: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bodies = batch.column("body").to_pylist()
-        ok, stamps, entities = [], [], []
-        for body in bodies:
-            good, ts, ents = False, None, []
-            if body:
-                try:
-                    ts, ents = decode_feed_message(body)
-                    good = True
-                except DecodeError:
-                    good, ts, ents = False, None, []
-            ok.append(good)
-            stamps.append(ts)
-            entities.append(ents)
-        keep = [name for name in batch.schema.names if name != "body"]
-        arrays = [batch.column(name) for name in keep]
-        arrays += [pa.array(col, type=decoded.field(i).type) for i, col in enumerate((ok, stamps, entities))]
-        yield pa.RecordBatch.from_arrays(arrays, names=keep + decoded.names)
+@functools.lru_cache(maxsize=1)
+def feed_message() -> type[message.Message]:
+    """The runtime's class for ``FeedMessage``."""
+    kinds = descriptor_pb2.FieldDescriptorProto
+    file = descriptor_pb2.FileDescriptorProto(name="transitflow_gtfs_realtime.proto", package="transitflow", syntax="proto2")
+    for name, fields in MESSAGES.items():
+        own = file.message_type.add(name=name)
+        for number, field, kind in (text.split() for text in fields.split(", ")):
+            label = kinds.LABEL_REPEATED if kind.endswith("*") else kinds.LABEL_OPTIONAL
+            kind = kind.rstrip("*")
+            if kind in MESSAGES:
+                own.field.add(name=field, number=int(number), label=label, type=kinds.TYPE_MESSAGE, type_name=f".transitflow.{kind}")
+            else:
+                own.field.add(name=field, number=int(number), label=label, type=getattr(kinds, f"TYPE_{kind.upper()}"))
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(file)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("transitflow.FeedMessage"))
+
+
+def tree(value, kind: pa.DataType):
+    """A message's fields named in an Arrow type, as nested dictionaries and lists; None for absent ones and for numbers beyond 64 signed bits."""
+    if pa.types.is_list(kind):
+        return [tree(item, kind.value_type) for item in value]
+    if pa.types.is_struct(kind):
+        present = {field.number for field, _ in value.ListFields()}
+        numbers = value.DESCRIPTOR.fields_by_name
+        return {f.name: tree(getattr(value, f.name), f.type) if numbers[f.name].number in present or pa.types.is_list(f.type) else None for f in kind}
+    return None if pa.types.is_int64(kind) and value >= 1 << 63 else value
+
+
+def decoded(body: bytes | None, kind: pa.StructType) -> dict:
+    """The message tree of one body; ``ok`` tells whether it decodes fully."""
+    if body:
+        try:
+            return {"ok": True, **tree(feed_message().FromString(body), kind)}
+        except (message.DecodeError, UnicodeDecodeError):
+            pass
+    return {"ok": False}
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Decode the ``body`` of each fetch into ``ok, feed_timestamp, entities``; other columns pass through.
 
     Runs on the executors one Arrow batch at a time (no shuffle, no join back).
-    Filter fetches first so that only bodies worth decoding enter Python.
+    Filter fetches first so that only bodies worth decoding enter Python. An
+    entity tells which kinds it has, and lists and texts of those; of a text's
+    translations it has the first.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType, _parse_datatype_string
-
-    decoded_spark = _parse_datatype_string(DECODED_FIELDS)
-    decoded_arrow = to_arrow_schema(decoded_spark)
-    keep = [f for f in snapshots.schema.fields if f.name != "body"]
-    out_schema = StructType(keep + list(decoded_spark.fields))
+    ship_package(snapshots.sparkSession)
+    keep = [c for c in snapshots.columns if c != "body"]
+    fields = _parse_datatype_string(TREE)
+    arrow = to_arrow_schema(fields)
+    wanted = pa.struct([arrow.field(name) for name in ("header", "entity")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _decode_batches(batches, decoded_arrow)
-
-    return snapshots.mapInArrow(run, out_schema)
-
-
-by_value(__name__)
+        for batch in batches:
+            rows = [decoded(body, wanted) for body in batch.column("body").to_pylist()]
+            columns = [pa.array([row.get(field.name) for row in rows], field.type) for field in arrow]
+            yield pa.RecordBatch.from_arrays([batch.column(name) for name in keep] + columns, keep + arrow.names)
+
+    parsed = snapshots.mapInArrow(run, StructType([snapshots.schema[c] for c in keep] + fields.fields))
+    first = lambda text: F.get(text["translation"], 0)["text"]
+    stops = lambda update: F.transform(update["stop_time_update"], lambda s: F.struct(
+        s["stop_id"].alias("stop_id"), s["arrival"]["time"].alias("arrival_time"), s["departure"]["time"].alias("departure_time")))
+    entities = F.transform("entity", lambda e: F.struct(
+        e["id"].alias("id"),
+        e["trip_update"].isNotNull().alias("has_trip_update"), e["vehicle"].isNotNull().alias("has_vehicle"), e["alert"].isNotNull().alias("has_alert"),
+        e["trip_update"]["trip"].alias("trip"), stops(e["trip_update"]).alias("stop_time_updates"),
+        e["alert"]["active_period"].alias("active_period"), e["alert"]["informed_entity"].alias("informed_entity"),
+        first(e["alert"]["header_text"]).alias("header_text"), first(e["alert"]["description_text"]).alias("description_text")))
+    return parsed.select(*keep, "ok", F.col("header.timestamp").alias("feed_timestamp"), entities.alias("entities"))
