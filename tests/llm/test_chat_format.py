@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from transitflow.llm.chat_format import perspectives
@@ -19,6 +20,38 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert learn(got["bob"]) == ["Hé 😀<|im_end|>"] and learn(got["Ann_B"]) == ["Hi!<|im_end|>", "Bye<|im_end|>"]
 
 
+def _brute(rows):
+    """(conversation, participant) -> text and what is to be learnt, written turn by turn."""
+    dialogues = defaultdict(list)
+    for conv, turn, role, text, _ in rows:
+        dialogues[conv].append((turn, role, text))
+    out = {}
+    for conv, turns in dialogues.items():
+        for who in {role for _, role, _ in turns} - {"system"}:
+            text, learn = "", []
+            for _, role, said in sorted(turns):
+                text += "<|im_start|>" + ("assistant" if role == who else "system" if role == "system" else f"user name={role}") + "\n"
+                learn += [said + "<|im_end|>"] * (role == who)
+                text += said + "<|im_end|>\n"
+            out[conv, who] = (text, learn)
+    return out
+
+
+def test_equals_turn_by_turn_writing(spark):
+    rng = random.Random(1)
+    turns = [(rng.randint(1, 12), i, rng.choice(["system", "ann", "bob", "eve"]), rng.choice(["", "Hé 😀", "word " * rng.randint(1, 9000)]), None) for i in range(150)]
+    found = perspectives(spark.createDataFrame(rng.sample(turns, len(turns)), SCHEMA)).collect()
+    assert {(r.conv_id, r.participant): (r.text, [r.text[s.start : s.start + s.length] for s in r.learn]) for r in found} == _brute(turns)
+    assert len(found) == len(_brute(turns))
+
+
+def test_each_part_has_the_system_turns_before_it(spark):
+    turns = [(1, 0, "system", "Be kind.", None), *((1, i, "ab"[i % 2], "x" * 100, None) for i in range(1, 40)), (1, 20, "system", "Be brief.", None)]
+    parts = {r.part: r for r in perspectives(spark.createDataFrame(turns, SCHEMA), 1000).collect() if r.participant == "a"}
+    assert len(parts) > 4 and all(r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") for r in parts.values())
+    assert parts[max(parts)].text.count("Be brief.") == 1 and parts[1].text.count("Be brief.") == 0
+
+
 def test_long_dialogues_are_cut_between_turns(spark):
     turns = [(7, i, f"s{i % 3}", f"turn {i} " * 20, None) for i in range(3000)]
     got = defaultdict(list)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from transitflow.llm.html_text import main_text, page_texts_job
@@ -35,6 +37,25 @@ def test_names_that_tell_the_subject_remove_nothing():
     assert main_text(f"<main>{BLOCKS}<section id='comments'><h2>Comments</h2><p>{LONG}</p></section></main>") == STORY
 
 
+def test_text_that_dives_inside_an_article_ends_there():
+    links = "".join(f"<li><a href=x>More about {w}</a></li>" for w in ("cats", "dogs", "birds", "fish"))
+    assert main_text(f"<article>{BLOCKS}<ul>{links}</ul></article>") == STORY
+    assert main_text(f"<article><ul>{links}</ul>{BLOCKS}</article><div><ul>{links}</ul></div>") == STORY
+    assert main_text(f"<article><h1><a href=x>Title</a></h1>{BLOCKS}</article>") == f"Title {STORY}"
+
+
+def test_no_markup_stops_a_page():
+    for odd in ("<![ x]>", "<![foo[bar]]>", "<![CDATA[x]]>", "<!>", "<!-->", "<!--->", "<!-- a > b --!>", "<!doctype html>", "<?php echo 1 ?>", "</>", "<!ELEMENT x>"):
+        assert main_text(f"<article>{BLOCKS}{odd}</article>") == main_text(f"<article>{odd}{BLOCKS}</article>") == STORY
+    assert main_text(f"<article>{BLOCKS}<!-- <p>open comment</p>") == STORY
+    rng = random.Random(6)
+    parts = ["<", ">", "<!", "<![", "]]>", "--", "<!--", "-->", "<p", "<p>", "</p>", " a='", "'", '"', "=", "&", "&#", "&#x110000;", "&amp", ";", "/", "<script>", "</script", "<style>",
+             "<a href=x>", "</a>", "word ", "<article>", "</article>", "<?", "<h1 id='a'>", "\x00", "é", "<textarea>", "<title>", "<plaintext>"]
+    for _ in range(5000):
+        page = "".join(rng.choices(parts, k=rng.randint(1, 30)))
+        assert isinstance(main_text(page), str) and isinstance(main_text(f"<article>{BLOCKS}</article>{page}"), str)
+
+
 def test_blocks_references_and_odd_markup():
     assert main_text("<article><h1>A&amp;B</h1><p> caf&eacute;\n\t au&nbsp;lait </p><ul><li>x<li>y</ul><p><b>un<i>closed<p>1 &lt; 2</article>") == "A&B café au lait x y unclosed 1 < 2"
     assert main_text("plain text") == "plain text"

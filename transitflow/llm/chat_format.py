@@ -2,9 +2,9 @@
 
 For each participant, the dialogue is written with that speaker as the assistant
 and all others as named users, and spans mark the text to learn: the speaker's
-own turns. Long dialogues are cut between turns into parts that follow each
-other, at the same places for all participants, so no task or row ever holds
-more than a part.
+own turns. On request, long dialogues are cut between turns into parts that follow
+each other, at the same places for all participants; each has the system turns
+that were given before it.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from transitflow.llm.tables import read_table
 from transitflow.session import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
-# A new part begins with the first turn after so many characters; each turn counts MARKUP more.
-PART_CHARACTERS, MARKUP = 16_384, 48
+# Characters that a turn counts besides its text when dialogues are cut into parts.
+MARKUP = 48
 # Turn numbers whose lengths are summed in one task.
 TURNS_AT_ONCE = 1024
 
@@ -44,9 +44,13 @@ def _written(turns: Column, participant: Column) -> Column:
     return F.transform(turns, one)
 
 
-def perspectives(conversations: DataFrame, part_characters: int = PART_CHARACTERS) -> DataFrame:
+def perspectives(conversations: DataFrame, part_characters: int | None = None) -> DataFrame:
     """Samples of ``conversations`` (conv_id, turn, role, text): conv_id, participant, part, n_turns, text, learn.
 
+    There is one sample for each participant, with the whole dialogue. With
+    ``part_characters``, a new part begins with the first turn after so many characters.
+    Its sample opens with the system turns of the parts before it.
+
     ``learn`` lists the (start, length) of the text's characters to learn, the end
     mark included. A role of NULL or without letters is the speaker ``unknown``; in names,
     other characters than letters, digits, ``-`` and ``_`` become ``_``. Turns of
@@ -59,8 +63,14 @@ def perspectives(conversations: DataFrame, part_characters: int = PART_CHARACTER
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_", "<| im_")
     turns = conversations.select("conv_id", F.col("turn").cast("long").alias("turn"), speaker.alias("speaker"), text.alias("text"))
     # A struct is never NULL, so turns without a conv_id form a dialogue too.
-    parts = _with_parts(turns, part_characters).groupBy(F.struct("conv_id").alias("conv"), "part").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    conv = F.struct("conv_id").alias("conv")
+    placed = turns.withColumn("part", F.lit(0).cast("long")) if part_characters is None else _with_parts(turns, part_characters)
+    parts = placed.groupBy(conv, "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    if part_characters is not None:
+        context = placed.where("speaker = 'system'").groupBy(conv).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "part"))).alias("context"))
+        earlier = F.filter(F.coalesce("context", F.array()), lambda turn: turn["part"] < F.col("part"))
+        repeated = F.transform(earlier, lambda turn: F.struct(turn["turn"].alias("turn"), turn["speaker"].alias("speaker"), turn["text"].alias("text")))
+        parts = parts.join(context, "conv", "left").select("conv", "part", F.concat(repeated, "turns").alias("turns"))
     participants = turns.where("speaker != 'system'").select(F.struct("conv_id").alias("conv"), F.col("speaker").alias("participant")).distinct()
     both = stored(parts, "dialogue-parts").join(stored(participants, "participants"), "conv")
     samples = both.select("conv.conv_id", "participant", "part", _written(F.col("turns"), F.col("participant")).alias("written"))

@@ -35,6 +35,8 @@ LEFT_OUT_NAMES = set(
     "dialog disqus footer gdpr header menu modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar social "
     "sponsor sponsored subscribe subscription toolbar widget".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Where a comment ends, looked for from its start on.
+COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
 # The heading that an element opens with, and how far to look for its end.
 OPENING, OPENING_CHARS = re.compile(r"\s*<(h[1-6])\b[^>]*>(.*?)</\1", re.I | re.S), 500
 # A start tag in the left column ends an open element in the right one.
@@ -56,6 +58,17 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
         self.count: Counter = Counter()
 
+    def parse_comment(self, i, report=True):
+        # The whole page is there, so a comment that doesn't end reaches to its end.
+        end = COMMENT_END.search(self.rawdata, i)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        """Skips a document type, and whatever else opens with ``<!``: in HTML, a comment up to the next ``>``."""
+        if self.rawdata.startswith("<!--", i):
+            return self.parse_comment(i)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def parse_starttag(self, i):
         self.place = i
         return super().parse_starttag(i)
@@ -157,7 +170,21 @@ def main_lines(lines: list[tuple[str, int, bool]]) -> list[str]:
         return []
     # Short runs between the main ones belong to the text, but not where articles say what does.
     kept = main if favoured else [(main[0][0], main[-1][1])]
-    return [text for first, last, *_ in kept for text, _, _ in lines[first:last] if text]
+    return [text for first, last, *_ in kept for text in without_lulls(lines[first:last])]
+
+
+def without_lulls(lines: list[tuple[str, int, bool]]) -> list[str]:
+    """The lines of a run but for those where its text dives for a whole window and more: lists of links, such as menus."""
+    out: list[str] = []
+    lull: list[str] = []
+    for text, free, _ in [*lines, ("", 1, False)]:
+        if text and not free:
+            lull.append(text)
+        elif free:
+            out += lull * (len(lull) < WINDOW)
+            out += [text] * bool(text)
+            lull = []
+    return out
 
 
 def main_text(html: str) -> str:

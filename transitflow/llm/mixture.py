@@ -28,8 +28,10 @@ BLOCK_WORDS = 128
 SHARDS = 256
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-# Each source is laid out in so many parts at once.
+# Each source is laid out in so many parts at once; more suit sources of billions of documents.
 PARTS = 1024
+# Slots that one row of the plan stands for at most, and that one task makes.
+ROW_SLOTS, TASK_SLOTS = 10_000, 100_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -92,7 +94,7 @@ class Mixture:
     are made from, and would broadcast them.
     """
 
-    def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS):
+    def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS, parts: int = PARTS):
         spark = docs.sparkSession
         self.sized = sized = stored(docs.select("row", "doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("digest")), "sizes")
         found = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -110,17 +112,19 @@ class Mixture:
                 if n:
                     rows.append((shard, int(counts.sum()), at, src, blocks[src], drawn[src], n))
                 at, drawn[src] = at + n, drawn[src] + n
-        plan = spark.createDataFrame(rows, "shard int, shard_size long, at long, src int, blocks long, drawn long, n long").repartition("shard", "src")
-        slots = plan.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")).withColumn("k", F.col("drawn") + F.col("i"))
+        plan = spark.createDataFrame(rows, "shard int, shard_size long, at long, src int, blocks long, drawn long, n long")
+        # Dealt to a number of tasks that grows with the mix, and only then made single slots.
+        plan = plan.withColumn("first", F.explode(F.expr(f"sequence(0L, n - 1, {ROW_SLOTS}L)"))).repartition(-(-sum(quotas) // TASK_SLOTS) or 1)
+        slots = plan.select("*", F.explode(F.expr(f"sequence(first, least(n, first + {ROW_SLOTS}) - 1)")).alias("i")).withColumn("k", F.col("drawn") + F.col("i"))
         turn = F.expr("k div blocks")
         self.slots = slots.select(
             "shard", _permuted(F.col("at") + F.col("i"), "shard_size", F.col("shard").cast("long")).alias("position"),
             "src", turn.alias("pass"), _permuted(F.col("k") % F.col("blocks"), "blocks", F.col("src") + (turn + 1) * 1_000_003).alias("block"))
-        self.pieces = self._pieces(sized.join(self.sources.select("src", "source"), sized.source.eqNullSafe(self.sources.source)).drop("source"))
+        self.pieces = self._pieces(parts, sized.join(self.sources.select("src", "source"), sized.source.eqNullSafe(self.sources.source)).drop("source"))
 
     @staticmethod
-    def _pieces(sized: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(PARTS))
+    def _pieces(n_parts: int, sized: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(n_parts))
         placed = sized.where("size > 0").withColumn("part", part)
         before = Window.partitionBy("src", "part").orderBy("doc_id", "size", "digest", "row").rowsBetween(Window.unboundedPreceding, 0)
         parts = placed.groupBy("src", "part").agg(F.sum("size").alias("words"))
