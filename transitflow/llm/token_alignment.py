@@ -40,6 +40,8 @@ CONTEXT = 4 << 10
 FAN = 8
 # Words that are tokenized in one text.
 TOGETHER = 2000
+# Words whose links are compared at a time.
+WORDS_AT_ONCE = 50_000
 # A space at which both tokenizers start anew: not after a space, and before a character that is no white space.
 _START = re.compile(rb"(?<=[^ ]) (?=[!-~\xC3-\xDF\xE4-\xED\xF0-\xF4])")
 _OTHER_SPACE = re.compile(rb"^ |  | (?![!-~\xC3-\xDF\xE4-\xED\xF0-\xF4])")
@@ -222,15 +224,22 @@ class PackWords:
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct links, and the number of documents that hold each."""
         pairs, number = np.unique(self.words.links, return_inverse=True)
+        number, docs = number.astype(np.int32), np.zeros(len(pairs), np.int64)
         starts = np.cumsum(self.words.n_links) - self.words.n_links
-        # Each document's distinct words, then their distinct links.
-        doc = np.repeat(np.arange(len(self.without)), np.diff(self.ends))
-        held = distinct((doc * len(starts) + self.of)[~self.without[doc]])
-        doc, word = np.divmod(held, len(starts))
-        n = self.words.n_links[word]
-        link = np.repeat(starts[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        held = distinct(np.repeat(doc, n) * len(pairs) + number[link])
-        docs = np.bincount(held % len(pairs), minlength=len(pairs)) if len(pairs) else np.empty(0, np.int64)
+        # A bounded number of words at a time, but whole documents.
+        first = 0
+        while first < len(self.without):
+            last = max(first + 1, int(np.searchsorted(self.ends, self.ends[first] + WORDS_AT_ONCE, "right")) - 1)
+            doc = np.repeat(np.arange(last - first), np.diff(self.ends[first : last + 1]))
+            words = self.of[self.ends[first] : self.ends[last]]
+            # Each document's distinct words, then their distinct links.
+            held = distinct((doc * len(starts) + words)[~self.without[first:last][doc]])
+            doc, word = np.divmod(held, len(starts))
+            n = self.words.n_links[word]
+            link = np.repeat(starts[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            held = distinct(np.repeat(doc * len(pairs), n) + number[link])
+            docs += np.bincount(held % max(len(pairs), 1), minlength=len(pairs))[: len(pairs)]
+            first = last
         return pairs[docs > 0], docs[docs > 0]
 
 
@@ -363,6 +372,8 @@ def token_alignment(docs: DataFrame, byte_level_file: str, piece_file: str, rang
         most = -(-most // FAN)
     # The first common end closes a document's first group.
     long = long.select("doc_id", F.concat_ws(";", F.col("head").cast("string"), F.expr("nullif(string(groups), '')")).alias("text"))
+    # Stored, so that each task below needs one Python worker, not one for each step.
+    long = stored(long, "aligned")
     packs = stored(packed(texts.where(F.length("text") <= range_bytes)).withColumn("aligned", F.lit(False)).union(
         packed(long).select(-F.col("pack") - 1, "doc_ids", "size", "texts", F.lit(True))), "packs")
 
