@@ -3,7 +3,7 @@
     python -m transitflow list
     python -m transitflow <job> <tables folder> <output folder> [--format parquet|csv|json]
 
-The job names are the ``*_job`` functions of the ``transitflow.plans`` modules
+The job names are the ``*_job`` functions of the ``transitflow.plans`` modules and of ``transitflow.streaming.live``
 without the suffix, e.g. ``vehicle_positions`` or ``stop_pagerank``. The session
 comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings
 (master, memory, ``spark.checkpoint.dir``) apply.
@@ -17,13 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitflow.plans import alerts, feeds, ingest, models, network, quality, service, trips, vehicles, weather
+from transitflow.plans import alerts, feeds, ingest, journeys, models, network, quality, service, trends, trips, vehicles, weak_points, weather
+from transitflow.streaming import live
 
-MODULES = [feeds, ingest, quality, vehicles, trips, network, alerts, weather, models, service]
+MODULES = [feeds, ingest, quality, vehicles, trips, network, alerts, weather, models, service, trends, journeys, weak_points, live]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job of the plans modules by name."""
+    """Every job of the modules by name."""
     out = {}
     for module in MODULES:
         for name in dir(module):
