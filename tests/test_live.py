@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,17 +58,23 @@ def test_replay_appends_each_record_once_in_small_batches(spark, odd_dir, tmp_pa
     assert all(x.b < y.a for x, y in zip(order, order[1:]) if x.partition == y.partition)
 
 
-def test_batches_share_the_limit_and_go_on_from_the_last_position():
-    options = {"path": "[]", "start": '{"0": 0, "1": 10, "2": 4}', "end": '{"0": 100, "1": 15, "2": 4}', "limit": "30"}
+def test_limited_batches_count_records_over_any_gap(tmp_path):
+    held = {0: [*range(50), 7, 7, *range(10**12, 10**12 + 50)], 1: [10, 11, 900], 2: []}
+    rows = [(p, offset) for p, offsets in held.items() for offset in offsets]
+    random.Random(2).shuffle(rows)
+    pq.write_table(pa.table({"partition": pa.array([r[0] for r in rows], pa.int32()), "offset": pa.array([r[1] for r in rows], pa.int64())}), tmp_path / "f", row_group_size=20)
+    options = {"path": json.dumps([str(tmp_path / "f")]), "start": '{"0": 0, "1": 10, "2": 4}', "end": json.dumps({"0": 10**12 + 50, "1": 901, "2": 4}), "limit": "30"}
     reader = TopicReader(options)
-    at, widths = reader.initialOffset(), []
+    at, batches = reader.initialOffset(), []
     while (end := reader.latestOffset()) != at:
-        widths.append(sum(end.values()) - sum(at.values()))
+        batches.append({r for r in rows if at[str(r[0])] <= r[1] < end[str(r[0])]})
+        assert len(reader.partitions(at, end)) <= 2
         at = end
-    assert at == {"0": 100, "1": 15, "2": 4} and max(widths) == 30 and sum(widths) == 105
+    assert max(map(len, batches)) <= 30 and len(batches) < 12
+    assert sum(map(len, batches)) == len(set(rows)) == len(set().union(*batches))
     restarted = TopicReader(options)
-    restarted.partitions({"0": 90, "1": 15, "2": 4}, {"0": 90, "1": 15, "2": 4})
-    assert restarted.latestOffset() == {"0": 100, "1": 15, "2": 4}
+    restarted.partitions(at, at)
+    assert restarted.latestOffset() == at
 
 
 def test_live_forecasts_use_the_saved_model_for_every_position(spark, data_root, tmp_path, monkeypatch):

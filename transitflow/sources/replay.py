@@ -3,8 +3,8 @@
 A file stream can only stop between files and limit a batch by files. This source
 keeps the position of each topic partition instead, as a live topic does: a batch
 is a range of offsets for each partition, and a restarted query goes on where its
-checkpoint says. Ranges are as wide as a batch may have records, so gaps between
-offsets make batches smaller, never larger.
+checkpoint says. Where a limited batch ends is read from the offsets that follow, so
+gaps between them, however wide, make no difference.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
@@ -24,8 +25,8 @@ from transitflow import schemas
 from transitflow.shipping import by_value
 from transitflow.sources.landed import LANDED_SCHEMA, read_topic, table_path
 
-# Offsets that one task reads at most.
-TASK_OFFSETS = 100_000
+# Rows from which on a partition's range is dealt to several tasks.
+TASK_ROWS = 1_000_000
 _TYPES = {"offset": pa.int64(), "partition": pa.int32(), "topic": pa.string(), "key": pa.binary(), "value": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -77,22 +78,41 @@ class TopicReader(DataSourceStreamReader):
             share = {p: n * self.limit // total for p, n in left.items()}
             for p in sorted(left, key=lambda p: share[p] - left[p])[: self.limit - sum(share.values())]:
                 share[p] += 1
-        self.at = self.at | {p: self.at.get(p, self.first[p]) + n for p, n in share.items()}
+            self.at = self.at | {p: self._after(p, n) for p, n in share.items() if n}
+        else:
+            self.at = self.at | self.last
         return dict(self.at)
 
+    def _after(self, p: str, n: int) -> int:
+        """The position after the next ``n`` records of a partition."""
+        start, offsets = self.at.get(p, self.first[p]), np.empty(0, np.int64)
+        for file, i, parts, held, _ in sorted(self._row_groups(), key=lambda group: group[3]):
+            if len(offsets) >= n and held[0] > offsets[n - 1]:
+                break
+            if parts[0] <= int(p) <= parts[1] and held[1] >= start:
+                with _open(file) as source:
+                    rows = pq.ParquetFile(source).read_row_group(i, columns=["partition", "offset"])
+                own = rows.column("offset").to_numpy()[rows.column("partition").to_numpy() == int(p)]
+                offsets = np.unique(np.concatenate([offsets, own[(own >= start) & (own < self.last[p])]]))[:n]
+        return int(offsets[n - 1]) + 1 if len(offsets) >= n else self.last[p]
+
     def partitions(self, start: dict, end: dict) -> list[OffsetRange]:
         # A restarted query names its last position here before it asks for the next.
         self.at = dict(end)
         out, batch = [], sum(start.values())
         for p, stop in end.items():
-            for at in range(start.get(p, self.first.get(p, 0)), stop, TASK_OFFSETS):
-                until = min(stop, at + TASK_OFFSETS)
-                groups = [(file, i) for file, i, parts, offsets in self._row_groups() if parts[0] <= int(p) <= parts[1] and offsets[0] < until and offsets[1] >= at]
-                out.append(OffsetRange(int(p), at, until, groups, batch))
+            first = start.get(p, self.first.get(p, 0))
+            if first >= stop:
+                continue
+            held = lambda a, b: [g for g in self._row_groups() if g[2][0] <= int(p) <= g[2][1] and g[3][0] < b and g[3][1] >= a]
+            width = -(-(stop - first) // (1 + sum(g[4] for g in held(first, stop)) // TASK_ROWS))
+            for at in range(first, stop, width):
+                until = min(stop, at + width)
+                out.append(OffsetRange(int(p), at, until, [g[:2] for g in held(at, until)], batch))
         return out
 
     def _row_groups(self) -> list[tuple]:
-        """Each row group's file, number, and least and greatest partition and offset, from the files' footers."""
+        """Each row group's file, number, and least and greatest partition and offset, and rows, from the files' footers."""
         if self.groups is None:
             self.groups = []
             for file in self.files:
@@ -101,7 +121,7 @@ class TopicReader(DataSourceStreamReader):
                 names = [metadata.schema.column(i).path for i in range(metadata.num_columns)]
                 for i in range(metadata.num_row_groups):
                     found = [metadata.row_group(i).column(names.index(name)).statistics for name in ("partition", "offset")]
-                    self.groups.append((file, i, *((s.min, s.max) if s is not None and s.has_min_max else (-(2**63), 2**63) for s in found)))
+                    self.groups.append((file, i, *((s.min, s.max) if s is not None and s.has_min_max else (-(2**63), 2**63) for s in found), metadata.row_group(i).num_rows))
         return self.groups
 
     def read(self, part: OffsetRange):
