@@ -8,7 +8,6 @@ from collections import defaultdict
 
 import pytest
 
-from transitflow.llm import packs
 from transitflow.llm import token_alignment as ta
 from transitflow.llm.token_counts import byte_letters
 
@@ -76,7 +75,7 @@ def _corpus(seed):
 
 @pytest.mark.parametrize("range_bytes, pack_bytes", [(64 << 10, 4 << 20), (100, 2000), (17, 300)])
 def test_equals_whole_text_encodings(spark, monkeypatch, files, range_bytes, pack_bytes):
-    monkeypatch.setattr(packs, "PACK_BYTES", pack_bytes)
+    monkeypatch.setattr(ta, "PACK_BYTES", pack_bytes)
     docs = _corpus(range_bytes)
     found = ta.token_alignment(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), *files, range_bytes=range_bytes)
     assert sorted(map(tuple, found.collect()), key=str) == _brute(docs, files)

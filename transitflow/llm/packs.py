@@ -47,13 +47,15 @@ def _pack(most: int):
     return batches
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, size: int | None = None) -> DataFrame:
     """Rows (pack, doc_ids, size, texts) of ``docs`` (doc_id, text), each in the order of its doc_ids, NULL last.
 
+    A pack ends with the document that brings it to ``size`` bytes, by default PACK_BYTES.
+
     A NULL text is packed as an empty one. The numbers in ``pack`` hold once the
     result is stored; computing it again may deal the documents otherwise.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).mapInArrow(_pack(PACK_BYTES), PACK)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).mapInArrow(_pack(size or PACK_BYTES), PACK)
 
 
 def unpacked(texts: bytes) -> list[bytes]:

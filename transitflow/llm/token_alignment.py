@@ -38,6 +38,10 @@ RANGE_BYTES = 64 << 10
 CONTEXT = 4 << 10
 # Fragments that one task joins at a time.
 FAN = 8
+# Text of a pack. Its groups, as text, take about eight times as much.
+PACK_BYTES = 2 << 20
+# Documents that are handed back to Spark at a time.
+DOCUMENTS_AT_ONCE = 100
 # Words that are tokenized in one text.
 TOGETHER = 2000
 # Words whose links are compared at a time.
@@ -221,6 +225,12 @@ class PackWords:
         """For each document, the sum of its words' values."""
         return np.diff(np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values[self.of].astype(np.int64), axis=0)])[self.ends], axis=0)
 
+    def groups(self, doc: int) -> bytes:
+        """The groups of a document as text; empty without tokens."""
+        if not self.words or self.without[doc]:
+            return b""
+        return b";".join([self.words.groups[i] for i in self.of[self.ends[doc] : self.ends[doc + 1]].tolist()])
+
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct links, and the number of documents that hold each."""
         pairs, number = np.unique(self.words.links, return_inverse=True)
@@ -324,7 +334,7 @@ def _documents(aligner):
         asked, docs, best = (counts.column(name).to_numpy() for name in ("pair", "docs", "best"))
         for row in packs.to_pylist():
             texts = unpacked(row["texts"])
-            pack, sums, groups = PackWords(aligner(), texts, row["aligned"]), np.zeros((len(texts), 6), np.int64), [b""] * len(texts)
+            pack, sums = PackWords(aligner(), texts, row["aligned"]), np.zeros((len(texts), 6), np.int64)
             if pack.words and len(asked):
                 # Links that no document holds, since another word of theirs has no tokens, aren't counted.
                 at = np.minimum(np.searchsorted(asked, pack.words.links), len(asked) - 1)
@@ -332,11 +342,10 @@ def _documents(aligner):
                 of_words = np.diff(of_links[np.concatenate([[0], np.cumsum(pack.words.n_links)])], axis=0)
                 sums = pack.sums(np.concatenate([pack.words.sizes, pack.words.n_links[:, None], of_words], axis=1))
                 sums[pack.without] = 0
-                numbers, ends = pack.of.tolist(), pack.ends.tolist()
-                groups = [b"" if without else b";".join([pack.words.groups[i] for i in numbers[start:end]])
-                          for start, end, without in zip(ends, ends[1:], pack.without.tolist())]
-            parts.append(pa.table([pa.array(row["doc_ids"], pa.int64()), *map(pa.array, sums.T.copy()), pa.array(groups, pa.binary()).cast(pa.string())],
-                                  [f.split()[0] for f in _ALIGNED.split(", ")]))
+            for at in range(0, len(texts), DOCUMENTS_AT_ONCE):
+                own = slice(at, at + DOCUMENTS_AT_ONCE)
+                groups = pa.array([pack.groups(i) for i in range(len(texts))[own]], pa.binary()).cast(pa.string())
+                parts.append(pa.table([pa.array(row["doc_ids"][own], pa.int64()), *map(pa.array, sums[own].T.copy()), groups], [f.split()[0] for f in _ALIGNED.split(", ")]))
         return pa.concat_tables(parts)
 
     return pack
@@ -374,8 +383,8 @@ def token_alignment(docs: DataFrame, byte_level_file: str, piece_file: str, rang
     long = long.select("doc_id", F.concat_ws(";", F.col("head").cast("string"), F.expr("nullif(string(groups), '')")).alias("text"))
     # Stored, so that each task below needs one Python worker, not one for each step.
     long = stored(long, "aligned")
-    packs = stored(packed(texts.where(F.length("text") <= range_bytes)).withColumn("aligned", F.lit(False)).union(
-        packed(long).select(-F.col("pack") - 1, "doc_ids", "size", "texts", F.lit(True))), "packs")
+    packs = stored(packed(texts.where(F.length("text") <= range_bytes), PACK_BYTES).withColumn("aligned", F.lit(False)).union(
+        packed(long, PACK_BYTES).select(-F.col("pack") - 1, "doc_ids", "size", "texts", F.lit(True))), "packs")
 
     pairs = stored(packs.mapInArrow(_pairs(aligner), "pack long, pair long, docs long"), "pairs")
     counts = pairs.groupBy("pair").agg(F.sum("docs").alias("docs"))
