@@ -18,11 +18,13 @@ import functools
 import json
 import os
 import re
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,14 +78,17 @@ class Fragment(NamedTuple):
         return Fragment(self.head, b";".join(filter(None, (self.groups, middle, other.groups))), other.tail)
 
 
-class Words(NamedTuple):
-    """Aligned words: their groups as text, which of them have tokens, their sizes (tokens of each tokenizer, groups), and links."""
+class Tokens(NamedTuple):
+    """Aligned words: ids of the two tokenizers end to end, how many of each a group has, and how many groups a word has.
 
-    groups: list[bytes]
-    valid: np.ndarray
-    sizes: np.ndarray
-    links: np.ndarray
-    n_links: np.ndarray
+    A word whose tokens' bytes differ from its own has no groups.
+    """
+
+    a: np.ndarray
+    b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
 
 
 class Aligner:
@@ -139,19 +144,7 @@ class Aligner:
         pieces = out.tolist()
         return [b"".join(pieces[start:end])[:-1] for start, end in zip(ends, ends[1:])]
 
-    def words(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, n_groups: np.ndarray) -> Words:
-        """Words of so many groups each, which have ``n_a`` and ``n_b`` tokens."""
-        n = n_a * n_b
-        group = np.repeat(np.arange(len(n)), n)
-        place = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
-        left = a[(np.cumsum(n_a) - n_a)[group] + place // n_b[group]]
-        right = b[(np.cumsum(n_b) - n_b)[group] + place % n_b[group]]
-        ends = np.cumsum(n_groups)
-        sums = np.diff(np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(np.stack([n_a, n_b, n], 1), axis=0)])[np.concatenate([[0], ends])], axis=0)
-        sizes = np.stack([sums[:, 0], sums[:, 1], n_groups], 1)
-        return Words(self.as_text(a, b, n_a, n_b, n_groups), np.ones(len(ends), bool), sizes, left << 32 | right, sums[:, 2])
-
-    def aligned(self, words: list[bytes]) -> Words:
+    def aligned(self, words: list[bytes]) -> Tokens:
         """The alignment of each word after a space; those whose tokens' bytes differ from them have none.
 
         The words are tokenized in one text: between them, both tokenizers start anew.
@@ -159,13 +152,13 @@ class Aligner:
         found = self.tokens(b" ".join(words))
         if found is None:
             if len(words) == 1:
-                return Words([b""], np.zeros(1, bool), np.zeros((1, 3), np.int64), np.empty(0, np.int64), np.zeros(1, np.int64))
+                return Tokens(*[np.empty(0, np.int64)] * 4, np.zeros(1, np.int64))
             return together([self.aligned(words[: len(words) // 2]), self.aligned(words[len(words) // 2 :])])
         a, b, a_ends, b_ends = found
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         n_a, n_b = (np.diff(np.searchsorted(ends, cuts, "right"), prepend=0) for ends in (a_ends, b_ends))
         ends = np.searchsorted(cuts, np.cumsum([len(word) + 1 for word in words]), "right")
-        return self.words(a, b, n_a, n_b, np.diff(ends, prepend=0))
+        return Tokens(a, b, n_a, n_b, np.diff(ends, prepend=0))
 
     def fragment(self, text: bytes, skip: int, keep: int) -> Fragment | None:
         """The fragment of the bytes ``skip`` to ``keep`` of space + ``text``; None if the tokens' bytes aren't those of the text."""
@@ -180,11 +173,17 @@ class Aligner:
         tail = b"|".join(b",".join(b"%d" % i for i in ids) for ids in (a[at[-2] : at[-1]], b[to[-2] : to[-1]]))
         return Fragment(groups[0] if groups else None, b";".join(groups[1:]), tail)
 
-    def from_groups(self, groups: list[bytes]) -> Words:
-        """Words of one group each, from text."""
-        a, b = zip(*(group.split(b"|") for group in groups))
-        n_a, n_b = (np.array([ids.count(b",") + 1 for ids in side]) for side in (a, b))
-        return self.words(*(np.array(b",".join(side).split(b","), np.int64) for side in (a, b)), n_a, n_b, np.ones(len(groups), np.int64))
+
+def from_groups(groups: list[bytes]) -> Tokens:
+    """Words of one group each, from text."""
+    a, b = zip(*(group.split(b"|") for group in groups))
+    n_a, n_b = (np.array([ids.count(b",") + 1 for ids in side]) for side in (a, b))
+    return Tokens(*(np.array(b",".join(side).split(b","), np.int64) for side in (a, b)), n_a, n_b, np.ones(len(groups), np.int64))
+
+
+def sums_to(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the values between neighbouring ends."""
+    return np.diff(np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)])[ends], axis=0)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -193,14 +192,30 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def together(parts: list[Words]) -> Words:
-    return Words([group for part in parts for group in part.groups], *(np.concatenate(column) for column in list(zip(*parts))[1:]))
+def together(parts: list[Tokens]) -> Tokens:
+    return Tokens(*(np.concatenate([np.empty(0, np.int64), *column]) for column in zip(*parts))) if parts else Tokens(*[np.empty(0, np.int64)] * 5)
 
 
 class PackWords:
-    """The words of a pack's documents: ``of`` has their numbers, end to end, and ``words`` each distinct one aligned."""
+    """The words of a pack's documents: ``of`` has their numbers, end to end, up to each document's end, and ``tokens`` each distinct one."""
 
-    def __init__(self, aligner: Aligner, texts: list[bytes], is_aligned: bool):
+    def __init__(self, tokens: Tokens, of: np.ndarray, ends: np.ndarray):
+        self.tokens, self.of, self.ends = tokens, of, ends
+        # Every token of one tokenizer in a group is linked to every one of the other.
+        a, b, n_a, n_b, n_groups = tokens
+        n = n_a * n_b
+        group = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
+        left = a[(np.cumsum(n_a) - n_a)[group] + place // n_b[group]]
+        self.links = left << 32 | b[(np.cumsum(n_b) - n_b)[group] + place % n_b[group]]
+        sums = sums_to(np.stack([n_a, n_b, n], 1), np.concatenate([[0], np.cumsum(n_groups)]))
+        self.sizes, self.n_links = np.stack([sums[:, 0], sums[:, 1], n_groups], 1), sums[:, 2]
+        # A document with a word without tokens has none.
+        self.without = (self.sums(n_groups == 0) > 0) | (np.diff(ends) == 0)
+
+    @classmethod
+    def of_texts(cls, aligner: Aligner, texts: list[bytes], is_aligned: bool) -> PackWords:
+        """Aligns the words of texts, or takes those of texts that are aligned groups."""
         if is_aligned:
             split = [text.split(b";") if text else [] for text in texts]
         else:
@@ -211,31 +226,36 @@ class PackWords:
         for word in numbers:
             (joint if is_aligned or _BETWEEN.match(word) else alone).append(word)
         numbers = {word: i for i, word in enumerate(joint + alone)}
-        align = aligner.from_groups if is_aligned else aligner.aligned
+        align = from_groups if is_aligned else aligner.aligned
         parts = [align(joint[at : at + TOGETHER]) for at in range(0, len(joint), TOGETHER)] + [aligner.aligned([word]) for word in alone]
-        self.words = together(parts) if parts else None
-        self.of = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
-        self.ends = np.cumsum([0, *map(len, split)])
-        if self.words:
-            # A document with a word without tokens has none.
-            bad = self.sums(~self.words.valid) > 0
-            self.without = bad | (np.diff(self.ends) == 0)
+        of = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        return cls(together(parts), of, np.cumsum([0, *map(len, split)]))
+
+    @classmethod
+    def loaded(cls, arrays: list[bytes]) -> PackWords:
+        """The words that :meth:`saved` gave."""
+        *tokens, of, ends = (np.frombuffer(zstandard.decompress(array), np.int32).astype(np.int64) for array in arrays)
+        return cls(Tokens(*tokens), of, ends)
+
+    def saved(self) -> list[bytes]:
+        """The tokens and places of the words, compressed."""
+        return [zstandard.compress(array.astype(np.int32).tobytes()) for array in (*self.tokens, self.of, self.ends)]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each document, the sum of its words' values."""
-        return np.diff(np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values[self.of].astype(np.int64), axis=0)])[self.ends], axis=0)
+        return sums_to(values[self.of], self.ends)
 
-    def groups(self, doc: int) -> bytes:
-        """The groups of a document as text; empty without tokens."""
-        if not self.words or self.without[doc]:
-            return b""
-        return b";".join([self.words.groups[i] for i in self.of[self.ends[doc] : self.ends[doc + 1]].tolist()])
+    def groups(self, aligner: Aligner) -> Iterator[bytes]:
+        """The groups of each document as text; empty without tokens."""
+        words = aligner.as_text(*self.tokens)
+        for start, end, without in zip(self.ends, self.ends[1:], self.without):
+            yield b"" if without else b";".join([words[i] for i in self.of[start:end].tolist()])
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct links, and the number of documents that hold each."""
-        pairs, number = np.unique(self.words.links, return_inverse=True)
+        pairs, number = np.unique(self.links, return_inverse=True)
         number, docs = number.astype(np.int32), np.zeros(len(pairs), np.int64)
-        starts = np.cumsum(self.words.n_links) - self.words.n_links
+        starts = np.cumsum(self.n_links) - self.n_links
         # A bounded number of words at a time, but whole documents.
         first = 0
         while first < len(self.without):
@@ -245,7 +265,7 @@ class PackWords:
             # Each document's distinct words, then their distinct links.
             held = distinct((doc * len(starts) + words)[~self.without[first:last][doc]])
             doc, word = np.divmod(held, len(starts))
-            n = self.words.n_links[word]
+            n = self.n_links[word]
             link = np.repeat(starts[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
             held = distinct(np.repeat(doc * len(pairs), n) + number[link])
             docs += np.bincount(held % max(len(pairs), 1), minlength=len(pairs))[: len(pairs)]
@@ -311,16 +331,22 @@ def _joined(table: pa.Table) -> pa.Table:
     return _batch([(rows[0]["doc"], rows[0]["doc_id"], rows[0]["at"] // FAN, *whole)], _FRAGMENT, pa.Table)
 
 
+_WORDS = "pack long, pair long, docs long, doc_ids array<long>, words array<binary>"
+
+
 def _pairs(aligner):
-    """The links of a pack, each with the number of its documents that hold it."""
+    """The links of a pack, each with the number of its documents that hold it, and one row with its aligned words."""
 
     def batches(source):
         for batch in source:
             for row in batch.to_pylist():
-                pack = PackWords(aligner(), unpacked(row["texts"]), row["aligned"])
-                if pack.words:
-                    pairs, docs = pack.pairs()
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), row["pack"])), pa.array(pairs), pa.array(docs)], ["pack", "pair", "docs"])
+                pack = PackWords.of_texts(aligner(), unpacked(row["texts"]), row["aligned"])
+                pairs, docs = pack.pairs()
+                none = pa.nulls(len(pairs))
+                columns = [[row["pack"]] * (len(pairs) + 1), [*pairs.tolist(), None], [*docs.tolist(), None]]
+                lists = [pa.concat_arrays([none.cast(kind), pa.array([value], kind)])
+                         for value, kind in ((row["doc_ids"], pa.list_(pa.int64())), (pack.saved(), pa.list_(pa.binary())))]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), *lists], [f.split()[0] for f in _WORDS.split(", ")])
 
     return batches
 
@@ -333,19 +359,19 @@ def _documents(aligner):
         counts, parts = counts.sort_by("pair"), []
         asked, docs, best = (counts.column(name).to_numpy() for name in ("pair", "docs", "best"))
         for row in packs.to_pylist():
-            texts = unpacked(row["texts"])
-            pack, sums = PackWords(aligner(), texts, row["aligned"]), np.zeros((len(texts), 6), np.int64)
-            if pack.words and len(asked):
+            pack = PackWords.loaded(row["words"])
+            sums = np.zeros((len(pack.without), 6), np.int64)
+            if len(asked):
                 # Links that no document holds, since another word of theirs has no tokens, aren't counted.
-                at = np.minimum(np.searchsorted(asked, pack.words.links), len(asked) - 1)
-                of_links = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(np.stack([best[at], docs[at]], 1), axis=0)])
-                of_words = np.diff(of_links[np.concatenate([[0], np.cumsum(pack.words.n_links)])], axis=0)
-                sums = pack.sums(np.concatenate([pack.words.sizes, pack.words.n_links[:, None], of_words], axis=1))
+                at = np.minimum(np.searchsorted(asked, pack.links), len(asked) - 1)
+                of_words = sums_to(np.stack([best[at], docs[at]], 1), np.concatenate([[0], np.cumsum(pack.n_links)]))
+                sums = pack.sums(np.concatenate([pack.sizes, pack.n_links[:, None], of_words], axis=1))
                 sums[pack.without] = 0
-            for at in range(0, len(texts), DOCUMENTS_AT_ONCE):
+            groups = pack.groups(aligner())
+            for at in range(0, len(sums), DOCUMENTS_AT_ONCE):
                 own = slice(at, at + DOCUMENTS_AT_ONCE)
-                groups = pa.array([pack.groups(i) for i in range(len(texts))[own]], pa.binary()).cast(pa.string())
-                parts.append(pa.table([pa.array(row["doc_ids"][own], pa.int64()), *map(pa.array, sums[own].T.copy()), groups], [f.split()[0] for f in _ALIGNED.split(", ")]))
+                texts = pa.array(list(islice(groups, DOCUMENTS_AT_ONCE)), pa.binary()).cast(pa.string())
+                parts.append(pa.table([pa.array(row["doc_ids"][own], pa.int64()), *map(pa.array, sums[own].T.copy()), texts], [f.split()[0] for f in _ALIGNED.split(", ")]))
         return pa.concat_tables(parts)
 
     return pack
@@ -386,12 +412,15 @@ def token_alignment(docs: DataFrame, byte_level_file: str, piece_file: str, rang
     packs = stored(packed(texts.where(F.length("text") <= range_bytes), PACK_BYTES).withColumn("aligned", F.lit(False)).union(
         packed(long, PACK_BYTES).select(-F.col("pack") - 1, "doc_ids", "size", "texts", F.lit(True))), "packs")
 
-    pairs = stored(packs.mapInArrow(_pairs(aligner), "pack long, pair long, docs long"), "pairs")
+    # Texts are tokenized once: the words' tokens are stored beside the links.
+    found = stored(packs.mapInArrow(_pairs(aligner), _WORDS), "pairs")
+    pairs = found.where("pair IS NOT NULL").select("pack", "pair", "docs")
     counts = pairs.groupBy("pair").agg(F.sum("docs").alias("docs"))
     # At most as many rows for each token as the other tokenizer has tokens.
     counts = counts.withColumn("best", (F.col("docs") == F.max("docs").over(Window.partitionBy(F.shiftright("pair", 32)))).cast("int"))
     asked = pairs.select("pack", "pair").join(counts, "pair")
-    return packs.groupBy("pack").cogroup(asked.groupBy("pack")).applyInArrow(_documents(aligner), _ALIGNED)
+    words = found.where("pair IS NULL").select(F.col("pack").alias("of"), "doc_ids", "words")
+    return words.groupBy("of").cogroup(asked.groupBy("pack")).applyInArrow(_documents(aligner), _ALIGNED)
 
 
 def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
