@@ -43,17 +43,34 @@ def test_vehicle_state_upsert_equals_batch(spark, odd_dir, tmp_path):
     _split_input(spark, f"{odd_dir}/vehicle_feed.parquet", src)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     jobs.vehicle_latest_state_stream(_stream(spark, src), state, ckpt).awaitTermination()
-    assert len(jobs._versions(spark, state)) >= 2
     want = vehicles.vehicle_latest_state(spark.read.parquet(f"{odd_dir}/vehicle_feed.parquet")).collect()
     assert_same(jobs.read_vehicle_state(spark, state).collect(), want)
 
 
+def test_latest_rows_after_restart_late_and_repeated_rows(spark, tmp_path):
+    schema, src, table = "k string, at long, v long", str(tmp_path / "in"), str(tmp_path / "table")
+    big = 2**62 + 1
+
+    def run(*rows):
+        """Rows that a batch of these appends."""
+        before = spark.read.parquet(table).count() if (tmp_path / "table").exists() else 0
+        spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        jobs.latest_stream(stream, ["k"], ["at"], table, str(tmp_path / "checkpoint")).awaitTermination()
+        return spark.read.parquet(table).count() - before
+
+    assert run(("a", 1, 1), ("a", 3, big), ("a", 2, None), ("b", None, 7), (None, 5, 5)) == 3
+    assert run(("a", 2, 9), ("a", 3, big), ("b", None, 7)) == 0
+    assert run(("b", 0, None), ("c", 1, 1)) == 2
+    got = jobs.read_latest(spark, table, ["k"], ["at"]).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([("a", 3, big), ("b", 0, None), (None, 5, 5), ("c", 1, 1)], key=str)
+
+
 def test_trip_state_and_change_feed_equal_batch(spark, odd_dir, tmp_path):
     table = f"{odd_dir}/trip_update_feed.parquet"
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     jobs.trip_latest_predictions_stream(stream_topic(spark, odd_dir, "trip-updates"), state, ckpt).awaitTermination()
-    got = jobs.read_state(spark, state).select("trip_id", "stop_id", "route_id", "start_date", "arrival_time", "departure_time",
-                                                 F.col("broker_ts").alias("updated_at"))
+    got = jobs.read_trip_state(spark, state)
     assert_same(got.collect(), trips.trip_latest_predictions(spark.read.parquet(table)).collect())
     out, ckpt2 = str(tmp_path / "changes"), str(tmp_path / "ckpt2")
     # Two runs over the same records: the second one finds all of them landed again.

@@ -3,10 +3,9 @@
 * :func:`append_stream` runs a stateless transform (any ``plans.feeds`` job)
   into an append-only Parquet table with an offset checkpoint, so a restart
   neither loses nor repeats rows.
-* :func:`upsert_stream` maintains a state table keyed by a few columns: every
-  micro-batch is reduced to one row per key and merged with the previous
-  version; each batch writes a new version folder named by its batch id, so a
-  retried batch rewrites the same folder and readers take the newest one.
+* :func:`latest_stream` keeps the newest row of each key: Spark's state store
+  knows how new the last one was, and only newer rows are appended to a table, of
+  which :func:`read_latest` gives each key's newest.
 * :func:`vehicle_message_volume_stream` counts positions and vehicles per
   operator in event-time windows, which broker time closes, dropping copies.
 * :func:`trip_prediction_changes_stream` keeps the last emitted prediction per
@@ -21,10 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import StructType, TimestampType
 
 from transitflow import schemas
 from transitflow.functions.time import LAST_SECOND, epoch_instant, floor_epoch, lag_seconds, valid_epoch
@@ -34,9 +37,6 @@ from transitflow.plans.vehicles import STATE_COLUMNS, landed_positions
 from transitflow.shipping import by_value
 from transitflow.sources.landed import stream_topic, stream_topics
 
-STATE_VERSION = "version"
-
-
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -66,97 +66,108 @@ def feed_stream(
     return append_stream(transform(records), path, checkpoint, available_now)
 
 
-# ---------------------------------------------------------------- upserted state tables
+# ---------------------------------------------------------------- newest row of each key
 
+# A key without news for so long loses its state. Its next row is then appended unseen, which changes no result.
+FORGET_LATEST_MS = 7 * 24 * 3600 * 1000
+# Such state needs the RocksDB store, and while it may expire, Spark would run batches without records for ever.
+LATEST_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(STATE_VERSION + "="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The newest complete version of a state table, or None before the first batch."""
-    versions = _versions(spark, state_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_dir}/{STATE_VERSION}={versions[-1]}")
-
-
-def latest_per_key(rows: DataFrame, key: list[str], order: Column, payload: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` (an orderable struct)."""
-    best = rows.groupBy(*key).agg(F.max_by(F.struct(*payload), order).alias("_b"))
-    return best.select(*key, "_b.*")
-
-
-def upsert_stream(
-    stream: DataFrame,
-    key: list[str],
-    order: Callable[[], Column],
-    payload: list[str],
-    state_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-    merge: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
-    """Keep, per key, the row with the greatest ``order`` across the whole stream, as a state table.
 
-    Each micro-batch is reduced per key, unioned with the previous version and
-    reduced again (``merge`` replaces that reduction when a job needs more than
-    "greatest wins"). A row that arrives late with a smaller order never
-    replaces newer state. Versions are written as ``version=<batch id>``.
-    """
+def _newest(key: list[str], order: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leaves each key's newest row of every Arrow batch, so that a busy key sends few rows to its task."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows.take(pc.sort_indices(rows, [(name, "ascending") for name in order], null_placement="at_start"))
+            places = rows.select(key).append_column("_at", pa.array(range(len(rows)), pa.int64()))
+            yield from rows.take(places.group_by(key).aggregate([("_at", "max")])["_at_max"]).to_batches()
+
+    return reduce
+
+
+class KeepLatest(StatefulProcessor):
+    """Emits a key's row when it is newer than all before it; the state holds only the order columns."""
+
+    def __init__(self, order: StructType, forget_ms: int):
+        self.order, self.forget_ms = order, forget_ms
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        if merge is not None:
-            return merge(rows)
-        return latest_per_key(rows, key, order(), payload)
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", self.order, self.forget_ms)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = reduce(batch.select(*key, *payload))
-        previous = read_state(spark, state_dir)
-        if previous is not None:
-            current = reduce(previous.select(*key, *payload).unionByName(current))
-        current.write.mode("overwrite").parquet(f"{state_dir}/{STATE_VERSION}={batch_id}")
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        # NULL is older than any value.
+        place = lambda values: [(value is not None, value) for value in values]
+        newest = max(rows, key=lambda row: place(row[name] for name in self.order.names))
+        order = tuple(newest[name] for name in self.order.names)
+        if not self.last.exists() or place(order) > place(self.last.get()):
+            self.last.update(order)
+            yield newest
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, None).start()
+    def close(self) -> None:
+        pass
+
+
+def latest_stream(
+    rows: DataFrame, key: list[str], order: list[str], path: str, checkpoint: str, available_now: bool = True, forget_ms: int = FORGET_LATEST_MS
+) -> StreamingQuery:
+    """Append every row that is its key's newest so far, by the ``order`` columns, to a Parquet table at ``path``.
+
+    The work of a batch follows its rows, not the number of keys. A row that comes
+    late or is landed again appends nothing. :func:`read_latest` reads the table.
+    """
+    spark = rows.sparkSession
+    # Python gets times as microseconds, which no time zone changes.
+    instants = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
+    rows = rows.withColumns({name: F.unix_micros(name) for name in instants})
+    reduced = rows.mapInArrow(_newest(key, order), rows.schema)
+    processor = KeepLatest(StructType([rows.schema[name] for name in order]), forget_ms)
+    newer = reduced.groupBy(*key).transformWithState(processor, rows.schema, "Append", "ProcessingTime")
+    newer = newer.withColumns({name: F.timestamp_micros(name) for name in instants})
+    # A query keeps the settings that it starts with.
+    before = {name: spark.conf.get(name, None) for name in LATEST_SETTINGS}
+    try:
+        for name, value in LATEST_SETTINGS.items():
+            spark.conf.set(name, value)
+        return append_stream(newer, path, checkpoint, available_now)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def read_latest(spark: SparkSession, path: str, key: list[str], order: list[str]) -> DataFrame:
+    """Each key's newest row of a table that :func:`latest_stream` writes."""
+    rows = spark.read.parquet(path)
+    rest = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_newest")).select(*key, "_newest.*")
+
+
+VEHICLE_KEY, VEHICLE_ORDER = ["operator", "vehicle_id"], ["timestamp_int", "timestamp", "broker_ts", "partition", "offset"]
+TRIP_STOP_KEY, TRIP_STOP_ORDER = ["trip_id", "stop_id"], ["broker_ts", "partition", "offset", "stop_index"]
+# Of an observation that was landed more than once, the first record counts.
+STATION_KEY, STATION_ORDER = ["station_id"], ["observed_at", "before_us", "before_partition", "before_offset"]
 
 
 def vehicle_latest_state_stream(records: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert the latest position per vehicle from a vehicle topic stream (event time decides)."""
+    """Keep the latest position per vehicle of a vehicle topic stream (event time decides)."""
     rows = landed_positions(records, STATE_COLUMNS).where(
         F.col("operator").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("timestamp_int").isNotNull()
     )
-    payload = [*STATE_COLUMNS, "broker_ts", "partition", "offset"]
+    rows = rows.select(*VEHICLE_KEY, *STATE_COLUMNS, "broker_ts", "partition", "offset")
+    return latest_stream(rows, VEHICLE_KEY, VEHICLE_ORDER, state_dir, checkpoint, available_now)
 
-    def order() -> Column:
-        return F.struct("timestamp_int", "timestamp", "broker_ts", "partition", "offset")
 
-    return upsert_stream(rows, ["operator", "vehicle_id"], order, payload, state_dir, checkpoint, available_now)
-
-
-def read_vehicle_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The vehicle state table in the 12 output columns."""
-    state = read_state(spark, state_dir)
-    if state is None:
-        return None
-    return state.select("operator", "vehicle_id", *STATE_COLUMNS)
+def read_vehicle_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest position per vehicle, in the 12 output columns."""
+    return read_latest(spark, state_dir, VEHICLE_KEY, VEHICLE_ORDER).select(*VEHICLE_KEY, *STATE_COLUMNS)
 
 
 def trip_latest_predictions_stream(records: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert the latest prediction per (trip, stop) from a trip-update stream."""
+    """Keep the latest prediction per (trip, stop) of a trip-update stream."""
     rows = stop_elements(records).select(
         "trip_id", "stop_id", "broker_ts", "partition", "offset", "stop_index",
         F.when(F.col("route_id") != "", F.col("route_id")).alias("route_id"),
@@ -164,16 +175,17 @@ def trip_latest_predictions_stream(records: DataFrame, state_dir: str, checkpoin
         F.when(F.col("arrival_time") != 0, F.col("arrival_time")).alias("arrival_time"),
         F.when(F.col("departure_time") != 0, F.col("departure_time")).alias("departure_time"),
     )
-    payload = ["route_id", "start_date", "arrival_time", "departure_time", "broker_ts", "partition", "offset", "stop_index"]
+    return latest_stream(rows, TRIP_STOP_KEY, TRIP_STOP_ORDER, state_dir, checkpoint, available_now)
 
-    def order() -> Column:
-        return F.struct("broker_ts", "partition", "offset", "stop_index")
 
-    return upsert_stream(rows, ["trip_id", "stop_id"], order, payload, state_dir, checkpoint, available_now)
+def read_trip_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest prediction per (trip, stop), in its output columns."""
+    state = read_latest(spark, state_dir, TRIP_STOP_KEY, TRIP_STOP_ORDER)
+    return state.select(*TRIP_STOP_KEY, "route_id", "start_date", "arrival_time", "departure_time", F.col("broker_ts").alias("updated_at"))
 
 
 def station_latest_weather_stream(records: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert the latest observation per weather station; first sighting of an observation kept."""
+    """Keep the latest observation per weather station; first sighting of an observation kept."""
     from transitflow.functions import json as J
     from transitflow.plans.feeds import weather_columns
 
@@ -187,25 +199,15 @@ def station_latest_weather_stream(records: DataFrame, state_dir: str, checkpoint
          *weather_columns(doc)],
     ).where(F.col("_obj") & F.col("station_id").isNotNull() & F.col("_dt").isNotNull())
     rows = rows.select("station_id", epoch_instant("_dt").alias("observed_at"), "city_name", "temperature", "weather_main",
-                       "wind_speed", F.struct("broker_ts", "partition", "offset").alias("_seen"))
-    payload = ["observed_at", "city_name", "temperature", "weather_main", "wind_speed", "_seen"]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        per_obs = rows.groupBy("station_id", "observed_at").agg(
-            F.min_by(F.struct("city_name", "temperature", "weather_main", "wind_speed", "_seen"), "_seen").alias("_k")
-        ).select("station_id", "observed_at", "_k.*")
-        return latest_per_key(per_obs, ["station_id"], F.col("observed_at"), payload)
-
-    return upsert_stream(rows, ["station_id"], lambda: F.col("observed_at"), payload, state_dir, checkpoint, available_now, merge)
+                       "wind_speed", F.col("broker_ts").alias("updated_at"), (-F.unix_micros("broker_ts")).alias("before_us"),
+                       (-F.col("partition")).alias("before_partition"), (-F.col("offset")).alias("before_offset"))
+    return latest_stream(rows, STATION_KEY, STATION_ORDER, state_dir, checkpoint, available_now)
 
 
-def read_station_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The station state table in its output columns."""
-    state = read_state(spark, state_dir)
-    if state is None:
-        return None
-    return state.select("station_id", "observed_at", "city_name", "temperature", "weather_main", "wind_speed",
-                        F.col("_seen.broker_ts").alias("updated_at"))
+def read_station_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest observation per station, in its output columns."""
+    state = read_latest(spark, state_dir, STATION_KEY, STATION_ORDER)
+    return state.select("station_id", "observed_at", "city_name", "temperature", "weather_main", "wind_speed", "updated_at")
 
 
 # ---------------------------------------------------------------- event-time windows
