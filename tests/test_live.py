@@ -15,7 +15,7 @@ from helpers import bag
 from transitflow import schemas
 from transitflow.plans import feeds, models, vehicles
 from transitflow.sources.landed import read_topic
-from transitflow.sources.replay import TopicReader, positions
+from transitflow.sources.replay import TopicReader, in_order, positions
 from transitflow.streaming import live
 
 
@@ -77,6 +77,26 @@ def test_limited_batches_count_records_over_any_gap(tmp_path):
     assert restarted.latestOffset() == at
 
 
+def test_limited_batches_read_little_more_than_their_records(spark, tmp_path):
+    # Made-up records, the last of a year that a stored timestamp of nanoseconds can't hold.
+    spark.range(20_000).selectExpr(
+        "id AS offset", "CAST(id % 2 AS int) AS partition", "'t' AS topic", "CAST(NULL AS binary) AS key",
+        "CAST(concat_ws('', transform(sequence(1, 20), i -> sha2(concat(id, '-', i), 256))) AS binary) AS value",
+        "IF(id = 19999, TIMESTAMP'5000-01-01', timestamp_seconds(id)) AS timestamp").coalesce(1).write.parquet(f"{tmp_path}/landed")
+    landed = spark.read.parquet(f"{tmp_path}/landed")
+    reader = TopicReader({"path": json.dumps(in_order(landed).inputFiles()), "start": '{"1": 1}', "end": '{"1": 20000}', "limit": "100"})
+    at, read, rows = reader.initialOffset(), [], []
+    for _ in range(3):
+        end = reader.latestOffset()
+        for part in reader.partitions(at, end):
+            read.append(sum(g[4] for g in reader._row_groups() if g[:2] in part.row_groups))
+            rows += [row for batch in reader.read(part) for row in batch.to_pylist()]
+        at = end
+    assert [r["offset"] for r in rows] == [*range(1, 600, 2)] and max(read) < 5_000
+    last = [r for part in reader.partitions({"1": 19_999}, {"1": 20_000}) for batch in reader.read(part) for r in batch.to_pylist()]
+    assert [r["timestamp"].year for r in last] == [5000]
+
+
 def test_live_forecasts_use_the_saved_model_for_every_position(spark, data_root, tmp_path, monkeypatch):
     folder = os.path.join(data_root, "sf0.01")  # smaller tables have no position with another five minutes later
     batch = {(r.operator, r.vehicle_id, r.timestamp): r for r in models.delay_prediction_job(spark, folder).collect()}

@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from transitflow import schemas
+from transitflow.session import scratch_dir
 from transitflow.shipping import by_value
 from transitflow.sources.landed import LANDED_SCHEMA, read_topic, table_path
 
 # Rows from which on a partition's range is dealt to several tasks.
 TASK_ROWS = 1_000_000
+# Bytes of a row group and records of a file of a topic that is stored in order.
+GROUP_BYTES, FILE_ROWS = 1 << 20, 50_000
 _TYPES = {"offset": pa.int64(), "partition": pa.int32(), "topic": pa.string(), "key": pa.binary(), "value": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -86,7 +89,7 @@ class TopicReader(DataSourceStreamReader):
     def _after(self, p: str, n: int) -> int:
         """The position after the next ``n`` records of a partition."""
         start, offsets = self.at.get(p, self.first[p]), np.empty(0, np.int64)
-        for file, i, parts, held, _ in sorted(self._row_groups(), key=lambda group: group[3]):
+        for file, i, parts, held, _ in self._row_groups():
             if len(offsets) >= n and held[0] > offsets[n - 1]:
                 break
             if parts[0] <= int(p) <= parts[1] and held[1] >= start:
@@ -112,7 +115,7 @@ class TopicReader(DataSourceStreamReader):
         return out
 
     def _row_groups(self) -> list[tuple]:
-        """Each row group's file, number, and least and greatest partition and offset, and rows, from the files' footers."""
+        """Each row group's file, number, and least and greatest partition and offset, and rows, from the files' footers, by offset."""
         if self.groups is None:
             self.groups = []
             for file in self.files:
@@ -121,7 +124,10 @@ class TopicReader(DataSourceStreamReader):
                 names = [metadata.schema.column(i).path for i in range(metadata.num_columns)]
                 for i in range(metadata.num_row_groups):
                     found = [metadata.row_group(i).column(names.index(name)).statistics for name in ("partition", "offset")]
-                    self.groups.append((file, i, *((s.min, s.max) if s is not None and s.has_min_max else (-(2**63), 2**63) for s in found), metadata.row_group(i).num_rows))
+                    parts, held = ((s.min, s.max) if s is not None and s.has_min_max else (-(2**63), 2**63) for s in found)
+                    if any(parts[0] <= int(p) <= parts[1] for p in self.last):
+                        self.groups.append((file, i, parts, held, metadata.row_group(i).num_rows))
+            self.groups.sort(key=lambda group: group[3])
         return self.groups
 
     def read(self, part: OffsetRange):
@@ -158,6 +164,38 @@ def positions(records: DataFrame) -> dict[int, tuple[int, int]]:
     return {r["partition"]: (r["first"], r["last"] + 1) for r in rows}
 
 
+def in_order(landed: DataFrame) -> DataFrame:
+    """A landed table stored again by position, in small row groups.
+
+    A limited batch reads whole row groups. Those of a landed table may hold many
+    thousand times its records, and each of its batches would read them anew.
+    """
+    path = scratch_dir(landed.sparkSession, "topic-in-order")
+    # As a number, since a stored timestamp may not hold every year.
+    rows = landed.select(*_TYPES).withColumn("timestamp", F.unix_micros("timestamp")).repartitionByRange("partition", "offset")
+    rows = rows.sortWithinPartitions("partition", "offset")
+    rows.write.option("parquet.block.size", GROUP_BYTES).option("maxRecordsPerFile", FILE_ROWS).parquet(path)
+    return landed.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _streams(
+    spark: SparkSession, data_dir: str, topic: str, start: dict[int, int] | None, end: dict[int, int] | None, limit: int | None, copies: bool, apart: bool,
+) -> dict[int | None, DataFrame]:
+    spark.dataSource.register(LandedTopic)
+    landed = read_topic(spark, data_dir, topic)
+    known = positions(landed)
+    first = {p: max((start or {}).get(p, a), a) for p, (a, _) in known.items()}
+    last = {p: max(min((end or {}).get(p, b), b), first[p]) for p, (_, b) in known.items()}
+    files = (landed if limit is None else in_order(landed)).inputFiles()
+    options = {"path": json.dumps(files), "copies": str(copies).lower()} | ({} if limit is None else {"limit": str(limit)})
+    parts = {p: [p] for p in sorted(known)} if apart else {None: list(known)}
+    return {
+        name: spark.readStream.format("landed_topic").options(
+            **options, start=json.dumps({p: first[p] for p in own}), end=json.dumps({p: last[p] for p in own})).load()
+        for name, own in parts.items()
+    }
+
+
 def replay_topic(
     spark: SparkSession, data_dir: str, topic: str, start: dict[int, int] | None = None, end: dict[int, int] | None = None,
     limit: int | None = None, copies: bool = False,
@@ -168,15 +206,14 @@ def replay_topic(
     to read. With ``copies``, rows that landed again are read each time; they share an offset,
     so the limit then counts offsets.
     """
-    spark.dataSource.register(LandedTopic)
-    landed = read_topic(spark, data_dir, topic)
-    known = positions(landed)
-    first = {p: max((start or {}).get(p, a), a) for p, (a, _) in known.items()}
-    last = {p: max(min((end or {}).get(p, b), b), first[p]) for p, (_, b) in known.items()}
-    options = {"path": json.dumps(landed.inputFiles()), "start": json.dumps(first), "end": json.dumps(last), "copies": str(copies).lower()}
-    if limit is not None:
-        options["limit"] = str(limit)
-    return spark.readStream.format("landed_topic").options(**options).load()
+    return _streams(spark, data_dir, topic, start, end, limit, copies, apart=False)[None]
+
+
+def replay_partitions(
+    spark: SparkSession, data_dir: str, topic: str, start: dict[int, int] | None = None, end: dict[int, int] | None = None, limit: int | None = None,
+) -> dict[int, DataFrame]:
+    """Like :func:`replay_topic`, with a stream of its own for each partition, so that they can run side by side."""
+    return _streams(spark, data_dir, topic, start, end, limit, copies=False, apart=True)
 
 
 by_value(__name__)

@@ -8,6 +8,7 @@ neither loses nor repeats a record.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,22 @@ from transitflow.plans.vehicles import POSITION, landed_positions
 from transitflow.plans.weather import observations, vehicle_weather_asof
 from transitflow.session import scratch_dir
 from transitflow.sources.landed import read_topic
-from transitflow.sources.replay import positions, replay_topic
+from transitflow.sources.replay import positions, replay_partitions, replay_topic
 
 LANDED_PLACE = ["broker_ts", "partition", "offset"]
+REPLAYED = "partition int, offset bigint, timestamp timestamp, value binary, batch decimal(38,0)"
+# Partitions of a topic that are replayed at the same time.
+SIDE_BY_SIDE = 8
 
 
-def drained(query: StreamingQuery) -> None:
-    """Waits until a stream has taken all records there are, then stops it."""
+def drained(*queries: StreamingQuery) -> None:
+    """Waits until streams have taken all records there are, then stops them."""
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def part_way(spark: SparkSession, data_dir: str, topic: str, share: float) -> dict[int, int]:
@@ -94,11 +100,24 @@ def live_feed_tables(spark: SparkSession, data_dir: str, path: str, stops: tuple
 def replay_trip_updates(spark: SparkSession, data_dir: str, path: str, start: dict[int, int] | None = None, limit: int = 1000, end: dict[int, int] | None = None) -> DataFrame:
     """The trip-update topic from given offsets on, appended record by record in batches of at most ``limit``: what each partition got.
 
-    Called again on the same ``path``, it appends only records that are new.
+    The partitions are replayed side by side, each in its own order and into its own
+    folder of the table. Called again on the same ``path``, it appends only records that are new.
     """
-    records = replay_topic(spark, data_dir, schemas.TRIP_TOPIC, start, end, limit).select("partition", "offset", "timestamp", "value", "batch")
-    drained(records.writeStream.format("parquet").option("path", f"{path}/table").option("checkpointLocation", f"{path}/checkpoint").start())
-    appended = table(spark, f"{path}/table", records.schema)
+    # Numbers a batch by its partition and first position, so that no two share a number.
+    number = (F.col("partition") * F.lit(Decimal(10**19)) + F.col("batch")).cast("decimal(38,0)")
+    streams = {
+        f"partition={p}": records.select("partition", "offset", "timestamp", "value", number.alias("batch"))
+        for p, records in replay_partitions(spark, data_dir, schemas.TRIP_TOPIC, start, end, limit).items()
+    }
+    names = list(streams)
+    for i in range(0, len(names), SIDE_BY_SIDE):
+        drained(*[
+            streams[name].coalesce(1).writeStream.format("parquet").option("path", f"{path}/table/{name}").option("checkpointLocation", f"{path}/checkpoint/{name}").start()
+            for name in names[i : i + SIDE_BY_SIDE]
+        ])
+    appended = spark.createDataFrame([], REPLAYED)
+    for name in names:
+        appended = appended.unionByName(table(spark, f"{path}/table/{name}", REPLAYED))
     largest = appended.groupBy("batch").agg(F.count("*").alias("n")).agg(F.max("n")).scalar()
     return appended.groupBy("partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("records")).withColumn("largest_batch", largest)
