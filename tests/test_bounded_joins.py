@@ -57,6 +57,18 @@ def test_nearest_station_among_many(spark):
     assert {(r.operator, r.vehicle_id): (r.station_id, r.s) for r in rows if r.operator == 1} == {k: v for k, v in want.items() if k[0] == 1}
 
 
+def test_a_map_cell_keeps_few_of_many_stations(spark):
+    spots = [(i * 40 + j, 60 + i / 40, 24 + j / 20) for i in range(40) for j in range(40)]
+    sites = spark.createDataFrame([(0, (*spot, 3600, None)) for spot in spots], "_slot bigint, site struct<station_id: int, latitude: double, longitude: double, until: bigint, since: bigint>")
+    cells = [(0, 6000 + 7 * i, 2400 + 13 * i) for i in range(14)]
+    near = weather._near_stations(spark.createDataFrame(cells, "_slot bigint, _lat bigint, _lon bigint"), sites, F.lit(0), F.lit(599), 0.01).collect()
+    assert len(near) == len(cells) and max(len(r._near) for r in near) < 20
+    for r in near:
+        place = math.radians((r._lat + 0.5) / 100), math.radians((r._lon + 0.5) / 100)
+        nearest = min(spots, key=lambda s: (math.radians(s[1]) - place[0]) ** 2 + (math.cos(place[0]) * (math.radians(s[2]) - place[1])) ** 2)
+        assert nearest[0] in {s.station_id for s in r._near}
+
+
 def test_old_open_and_later_alerts(spark):
     day = 86400
     periods = {"old": (0, day), "open": (day, 0), "no end": (day, None), "later": (11 * day, 0), "today": (10 * day + 50, 10 * day + 60), "no start": (None, 0)}

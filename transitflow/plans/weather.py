@@ -6,7 +6,9 @@ many times. Everything starts from one row per (station, observation time).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitflow import schemas
@@ -145,45 +147,76 @@ def weather_condition_changes(obs: DataFrame) -> DataFrame:
     return changed.select("station_id", "observed_at", F.col("_p.weather_main").alias("from_main"), F.col("weather_main").alias("to_main"))
 
 
-def vehicle_weather_asof(positions: DataFrame, obs: DataFrame, horizon: int = 3600, slot_seconds: int = 600, cell_degrees: float = 0.1) -> DataFrame:
-    """Each position with the latest observation of the nearest station reporting in the previous hour.
+# Cells per side of the map blocks in which stations are sought, one kind of block after the other.
+BLOCKS = (16, 4, 1)
+
 
-    Positions are grouped by map cell and time slot, and stations are sought once
-    for each such group: those that can be the nearest to some place in the cell.
+def _near_stations(cells: DataFrame, sites: DataFrame, first: Column, last: Column, cell_degrees: float) -> DataFrame:
+    """For each time slot and map cell, the stations that can be the nearest reporting one to some place in it.
+
+    A block of cells looks only among the stations near the larger block around it, so
+    the work follows the cells and the stations near them, not every pair of the two.
     The choice is exact: a station is left out only if another one, which reports to
-    the whole slot, is nearer to every place. Each position then picks among its
-    group's few observations, so there is one row per position throughout.
+    the whole slot, is nearer to every place.
     """
-    group = ["_slot", "_cell_lat", "_cell_lon"]
+    block = lambda size: [F.floor(F.col(c) / size).alias(f"{c}_{size}") for c in ("_lat", "_lon")]
+    near, outer = sites, []
+    for i, size in enumerate(BLOCKS):
+        own = [f"_lat_{size}", f"_lon_{size}"]
+        degrees = size * cell_degrees
+        blocks = cells.select("_slot", *block(size), *(block(BLOCKS[i - 1]) if i else [])).distinct()
+        middle = [(F.col(c) + 0.5) * degrees for c in own]
+        # No place in a block is farther from its middle than half its diagonal, in metres.
+        reach = 0.5 * math.sqrt(2) * degrees * 111_200
+        whole_slot = (F.col("site.until") >= last) | (F.col("site.until") >= F.col("site.since") - 1) | (F.col("site.since") <= first)
+        near = blocks.join(near, ["_slot", *outer]).withColumn("_d", haversine_m(*middle, F.col("site.latitude"), F.col("site.longitude")))
+        near = near.withColumn("_limit", F.min(F.when(whole_slot, F.col("_d"))).over(Window.partitionBy("_slot", *own)) + 2 * reach)
+        near = near.where(F.col("_limit").isNull() | (F.col("_d") <= F.col("_limit"))).select("_slot", *own, "site")
+        outer = own
+    return near.groupBy("_slot", F.col(outer[0]).alias("_lat"), F.col(outer[1]).alias("_lon")).agg(F.collect_list("site").alias("_near"))
+
+
+def vehicle_weather_asof(positions: DataFrame, obs: DataFrame, horizon: int = 3600, slot_seconds: int = 600, cell_degrees: float = 0.01) -> DataFrame:
+    """Each position with the latest observation of the nearest station reporting in the previous hour.
+
+    Stations are sought once for each map cell and time slot. Within a slot, the times
+    at which a station counts as reporting are told by two of its observations, however
+    many there are. Each position picks the nearest among its cell's few stations, and
+    then that station's latest observation, so there is one row per position throughout.
+    """
+    slot_seconds = min(slot_seconds, horizon)
     cell = lambda degrees: F.floor(degrees / F.lit(cell_degrees)).cast("bigint")
     pos = positions.dropna(subset=["timestamp_int", "latitude", "longitude"]).select(
         "operator", "vehicle_id", "timestamp", "timestamp_int", "latitude", "longitude", "delay",
         F.floor(F.col("timestamp_int") / slot_seconds).cast("bigint").alias("_slot"),
-        cell(F.col("latitude")).alias("_cell_lat"), cell(F.col("longitude")).alias("_cell_lon"),
+        cell(F.col("latitude")).alias("_lat"), cell(F.col("longitude")).alias("_lon"),
     )
     pos = stored(pos, "located-positions")
 
-    seconds = F.unix_seconds("observed_at")
-    seen = F.sequence(F.floor(seconds / slot_seconds).cast("bigint"), F.floor((seconds + horizon) / slot_seconds).cast("bigint"))
-    o = obs.dropna(subset=["latitude", "longitude"]).select(
-        F.explode(seen).alias("_slot"),
-        F.struct(seconds.alias("at"), "station_id", "latitude", "longitude", "observed_at", "temperature", "weather_main", "wind_speed").alias("o"))
-    middle = [(F.col(c) + 0.5) * cell_degrees for c in ("_cell_lat", "_cell_lon")]
-    near = pos.select(*group).distinct().join(o, "_slot").withColumn("_d", haversine_m(*middle, F.col("o.latitude"), F.col("o.longitude")))
+    seconds, at = F.unix_seconds("observed_at"), F.col("o.at")
     first, last = F.col("_slot") * slot_seconds, (F.col("_slot") + 1) * slot_seconds - 1
-    whole_slot = (F.col("o.at") <= first) & (F.col("o.at") >= last - horizon)
-    # No place in a cell is farther from its middle than this many metres.
-    reach = cell_degrees * 111_200
-    near = near.withColumn("_limit", F.min(F.when(whole_slot, F.col("_d"))).over(Window.partitionBy(*group)) + 2 * reach)
-    near = near.where(F.col("_limit").isNull() | (F.col("_d") <= F.col("_limit"))).groupBy(*group).agg(F.collect_list("o").alias("_near"))
+    slots = F.sequence(F.floor(seconds / slot_seconds).cast("bigint"), F.floor((seconds + horizon) / slot_seconds).cast("bigint"))
+    seen = obs.dropna(subset=["latitude", "longitude"]).select(
+        F.explode(slots).alias("_slot"),
+        F.struct(seconds.alias("at"), "station_id", "latitude", "longitude", "observed_at", "temperature", "weather_main", "wind_speed").alias("o"))
+    # A station reports in a slot up to ``until``, by its last observation before the slot, and from ``since`` on, by its first within.
+    sites = seen.groupBy("_slot", "o.station_id", "o.latitude", "o.longitude").agg(
+        (F.max(F.when(at <= first, at)) + horizon).alias("until"), F.min(F.when(at > first, at)).alias("since"))
+    sites = sites.select("_slot", F.struct("station_id", "latitude", "longitude", "until", "since").alias("site"))
+    near = _near_stations(pos.select("_slot", "_lat", "_lon").distinct(), sites, first, last, cell_degrees)
 
     time = F.col("timestamp_int")
-    found = pos.join(near, group, "left").withColumn("_near", F.filter("_near", lambda x: x["at"].between(time - horizon, time)))
     distance = lambda x: haversine_m(F.col("latitude"), F.col("longitude"), x["latitude"], x["longitude"])
-    station = F.array_min(F.transform("_near", lambda x: F.struct(distance(x).alias("d"), x["station_id"].alias("id"))))
-    # The station is computed once for each position, then bound to ``s``.
-    latest = F.get(F.transform(F.array(station), lambda s: F.array_max(F.filter("_near", lambda x: x["station_id"] == s["id"]))), 0)
-    return found.withColumn("_o", latest).select(
+    reporting = F.filter("_near", lambda x: (x["until"] >= time) | (x["since"] <= time))
+    station = F.array_min(F.transform(reporting, lambda x: F.struct(distance(x).alias("d"), x["station_id"].alias("id"))))
+    found = pos.join(near, ["_slot", "_lat", "_lon"], "left").withColumn("_station", station["id"]).drop("_near")
+
+    # Of the observations before a slot, only a station's last one can be the latest.
+    latest = seen.groupBy("_slot", F.col("o.station_id").alias("_station")).agg(
+        F.max(F.when(at <= first, F.col("o"))).alias("_before"), F.collect_list(F.when(at > first, F.col("o"))).alias("_within"))
+    found = found.join(latest, ["_slot", "_station"], "left")
+    within = F.array_max(F.filter("_within", lambda x: x["at"] <= time))
+    return found.withColumn("_o", F.coalesce(within, "_before")).select(
         "operator", "vehicle_id", "timestamp", "timestamp_int", "_o.station_id", "_o.observed_at", "_o.temperature", "_o.weather_main", "_o.wind_speed", "delay")
 
 
