@@ -15,7 +15,7 @@ from helpers import bag
 from transitflow import schemas
 from transitflow.plans import feeds, models, vehicles
 from transitflow.sources.landed import read_topic
-from transitflow.sources.replay import TopicReader, in_order, positions
+from transitflow.sources.replay import TopicReader, in_order, positions, replay_topic
 from transitflow.streaming import live
 
 
@@ -97,6 +97,14 @@ def test_limited_batches_read_little_more_than_their_records(spark, tmp_path):
     assert [r["timestamp"].year for r in last] == [5000]
 
 
+def test_scoring_reads_each_record_once(spark, small_dir, tmp_path):
+    records = replay_topic(spark, small_dir, schemas.VEHICLE_TOPIC)
+    query = live.score_vehicles(records, lambda: read_topic(spark, small_dir, schemas.WEATHER_TOPIC), None, f"{tmp_path}/scores", f"{tmp_path}/checkpoint")
+    live.drained(query)
+    distinct = read_topic(spark, small_dir, schemas.VEHICLE_TOPIC).select("partition", "offset").distinct().count()
+    assert sum(p.numInputRows for p in query.recentProgress) == distinct
+
+
 def test_live_forecasts_use_the_saved_model_for_every_position(spark, data_root, tmp_path, monkeypatch):
     folder = os.path.join(data_root, "sf0.01")  # smaller tables have no position with another five minutes later
     batch = {(r.operator, r.vehicle_id, r.timestamp): r for r in models.delay_prediction_job(spark, folder).collect()}

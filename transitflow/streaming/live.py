@@ -19,7 +19,7 @@ from transitflow import schemas
 from transitflow.plans import feeds, models, quality
 from transitflow.plans.vehicles import POSITION, landed_positions
 from transitflow.plans.weather import observations, vehicle_weather_asof
-from transitflow.session import scratch_dir
+from transitflow.session import scratch_dir, stored
 from transitflow.sources.landed import read_topic
 from transitflow.sources.replay import positions, replay_partitions, replay_topic
 
@@ -142,7 +142,8 @@ def score_vehicles(records: DataFrame, weather: Callable[[], DataFrame], model:
     :func:`delay_forecasts` reads the result. Without a model the forecast is the current delay.
     """
     def score(batch: DataFrame, batch_id: int) -> None:
-        rows = first_landed(landed_positions(batch, [*models.MODEL_INPUTS, "route_id"]).dropna(subset=POSITION))
+        # Stored, since the weather and the model each need the rows, and a batch is read anew for each use.
+        rows = stored(first_landed(landed_positions(batch, [*models.MODEL_INPUTS, "route_id"]).dropna(subset=POSITION)), "batch-positions")
         known = vehicle_weather_asof(rows, observations(weather())).select(*POSITION, *models.WEATHER_INPUTS)
         ready = models.features(rows.join(known, POSITION, "left"))
         scored = model.transform(ready) if model else ready.withColumn("prediction", F.lit(0.0))
