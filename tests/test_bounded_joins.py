@@ -69,6 +69,16 @@ def test_a_map_cell_keeps_few_of_many_stations(spark):
         assert nearest[0] in {s.station_id for s in r._near}
 
 
+def test_delay_by_weather_while_the_near_station_is_silent(spark):
+    near, far = (1, 60.0, 25.0), (2, 60.3, 25.0)
+    obs = [(*near[:1], 0, *near[1:], 1.0, "Snow", 1.0), (*near[:1], 4100, *near[1:], 1.0, "Fog", 1.0), (*far[:1], 3000, *far[1:], 1.0, "Rain", 1.0)]
+    observed = spark.createDataFrame(obs, "station_id int, s bigint, latitude double, longitude double, temperature double, weather_main string, wind_speed double")
+    pos = [(1, i, "t", at, 60.001, 25.001, i, "r", "1") for i, at in enumerate([3600, 3601, 4099, 4100, 7701, 20_000])]
+    asof = weather.vehicle_weather_asof(spark.createDataFrame(pos, POSITION), observed.withColumn("observed_at", F.timestamp_seconds("s")))
+    got = {r.weather_main: (r.positions, r.mean_delay) for r in weather.delay_by_weather(asof).collect()}
+    assert got == {"Snow": (1, 0.0), "Rain": (2, 1.5), "Fog": (1, 3.0), None: (2, 4.5)}
+
+
 def test_old_open_and_later_alerts(spark):
     day = 86400
     periods = {"old": (0, day), "open": (day, 0), "no end": (day, None), "later": (11 * day, 0), "today": (10 * day + 50, 10 * day + 60), "no start": (None, 0)}
