@@ -69,6 +69,27 @@ def test_a_map_cell_keeps_few_of_many_stations(spark):
         assert nearest[0] in {s.station_id for s in r._near}
 
 
+def test_of_many_stations_at_one_place_few_are_compared(spark):
+    rng = random.Random(5)
+    reports = [(i, rng.choice([None, rng.randrange(0, 500)]), rng.randrange(100, 600)) for i in range(400)]
+    schema = "_slot bigint, site struct<station_id: int, latitude: double, longitude: double, until: bigint, since: bigint>"
+    sites = spark.createDataFrame([(0, (i, 60.005, 25.005, until, since)) for i, until, since in reports], schema)
+    cells = spark.createDataFrame([(0, 6000, 2500)], "_slot bigint, _lat bigint, _lon bigint")
+    near = weather._near_stations(cells, sites, F.lit(0), F.lit(599), 0.01).first()._near
+    assert len(near) < 20
+    chosen = lambda rows, t: min((i for i, until, since in rows if (until is not None and until >= t) or since <= t), default=None)
+    kept = [(s.station_id, s.until, s.since) for s in near]
+    assert [chosen(kept, t) for t in range(600)] == [chosen(reports, t) for t in range(600)]
+
+
+def test_a_weather_text_that_lands_often_counts_every_record(spark):
+    text = lambda temp: f'{{"id": 1, "dt": 100, "main": {{"temp": {temp}}}}}'.encode()
+    landed = [(0, 5, 50, text(1.0)), (0, 6, 40, text(2.0)), (0, 7, 60, text(2.0)), (0, 7, 60, text(2.0)), (1, 7, 70, text(1.0)), (1, 8, 10, None), (1, 9, 10, b"{")]
+    records = spark.createDataFrame(landed, "partition int, offset bigint, s bigint, value binary").withColumn("timestamp", F.timestamp_seconds("s"))
+    got = weather.observations(records).select("station_id", "temperature", "copies", F.unix_seconds("first_seen")).collect()
+    assert [tuple(r) for r in got] == [(1, 2.0, 4, 40)]
+
+
 def test_delay_by_weather_while_the_near_station_is_silent(spark):
     near, far = (1, 60.0, 25.0), (2, 60.3, 25.0)
     obs = [(*near[:1], 0, *near[1:], 1.0, "Snow", 1.0), (*near[:1], 4100, *near[1:], 1.0, "Fog", 1.0), (*far[:1], 3000, *far[1:], 1.0, "Rain", 1.0)]

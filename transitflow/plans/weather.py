@@ -47,14 +47,16 @@ def observations(records: DataFrame) -> DataFrame:
     ``first_seen`` (broker time of the kept record), ``copies`` (distinct records
     with the key), the kept record's coordinates and its full condition list. A ``dt``
     outside the years 1 to 9999 (milliseconds, say) gives a NULL observation time.
+    A text that landed many times is parsed once.
     """
     distinct = records.dropDuplicates(["partition", "offset"])
-    landed = distinct.select(F.col("timestamp").alias("broker_ts"), "partition", "offset", "value")
-    staged = J.parsed_columns(landed, ["broker_ts", "partition", "offset"], [J.parse_json_bytes(F.col("value")).alias("_doc")])
+    landed = distinct.groupBy("value").agg(
+        F.min(F.struct(F.col("timestamp").alias("broker_ts"), "partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_records"))
+    staged = J.parsed_columns(landed, ["_first", "_records"], [J.parse_json_bytes(F.col("value")).alias("_doc")])
     doc = F.col("_doc")
     typed = J.parsed_columns(
         staged,
-        ["broker_ts", "partition", "offset"],
+        ["_first", "_records"],
         [
             J.is_object(doc).alias("_obj"),
             J.typed(doc, "$.id", "int").alias("station_id"),
@@ -63,10 +65,10 @@ def observations(records: DataFrame) -> DataFrame:
             _conditions(doc).alias("conditions"),
         ],
     ).where(F.col("_obj") & F.col("station_id").isNotNull() & F.col("_dt").isNotNull())
-    carried = [*_OBS_COLUMNS, "latitude", "longitude", "conditions", "broker_ts"]
+    carried = [*_OBS_COLUMNS, "latitude", "longitude", "conditions", "_first.broker_ts"]
     kept = typed.groupBy("station_id", "_dt").agg(
-        F.min_by(F.struct(*carried), F.struct("broker_ts", "partition", "offset")).alias("_k"),
-        F.count(F.lit(1)).alias("copies"),
+        F.min_by(F.struct(*carried), "_first").alias("_k"),
+        F.sum("_records").alias("copies"),
     )
     return kept.select(
         "station_id",
@@ -157,8 +159,15 @@ def _near_stations(cells: DataFrame, sites: DataFrame, first: Column, last: Colu
     A block of cells looks only among the stations near the larger block around it, so
     the work follows the cells and the stations near them, not every pair of the two.
     The choice is exact: a station is left out only if another one, which reports to
-    the whole slot, is nearer to every place.
+    the whole slot, is nearer to every place. Of several at one place the smallest id
+    is chosen, so another counts only if it reports while all smaller ones are silent.
     """
+    throughout = lambda until, since: F.coalesce((until >= last) | (until >= since - 1) | (since <= first), F.lit(False))
+    smaller = Window.partitionBy("_slot", "site.latitude", "site.longitude").orderBy("site.station_id").rowsBetween(Window.unboundedPreceding, -1)
+    sites = sites.withColumn("_until", F.max("site.until").over(smaller)).withColumn("_since", F.min("site.since").over(smaller))
+    longer = (F.col("site.until") > F.coalesce("_until", first - 1)) | (F.col("site.since") < F.coalesce("_since", last + 1))
+    sites = sites.where(longer & ~throughout(F.col("_until"), F.col("_since"))).select("_slot", "site")
+
     block = lambda size: [F.floor(F.col(c) / size).alias(f"{c}_{size}") for c in ("_lat", "_lon")]
     near, outer = sites, []
     for i, size in enumerate(BLOCKS):
@@ -168,7 +177,7 @@ def _near_stations(cells: DataFrame, sites: DataFrame, first: Column, last: Colu
         middle = [(F.col(c) + 0.5) * degrees for c in own]
         # No place in a block is farther from its middle than half its diagonal, in metres.
         reach = 0.5 * math.sqrt(2) * degrees * 111_200
-        whole_slot = (F.col("site.until") >= last) | (F.col("site.until") >= F.col("site.since") - 1) | (F.col("site.since") <= first)
+        whole_slot = throughout(F.col("site.until"), F.col("site.since"))
         near = blocks.join(near, ["_slot", *outer]).withColumn("_d", haversine_m(*middle, F.col("site.latitude"), F.col("site.longitude")))
         near = near.withColumn("_limit", F.min(F.when(whole_slot, F.col("_d"))).over(Window.partitionBy("_slot", *own)) + 2 * reach)
         near = near.where(F.col("_limit").isNull() | (F.col("_d") <= F.col("_limit"))).select("_slot", *own, "site")
