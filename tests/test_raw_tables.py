@@ -26,7 +26,12 @@ def test_merge_reads_only_the_days_that_new_records_touch(spark, small_dir, tmp_
     quality.merge_into_raw(spark, read_topics(spark, small_dir), path)
     new = quality.with_day(quality.landed_record_dedup(read_topics(spark, small_dir))).where("topic = 'mqtt-data' AND day = DATE'2025-11-05'")
     plan = quality.unmerged(new, quality.read_raw(spark, path))
-    scan = next(line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line and "/raw" in line)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # a plan's text cuts longer filters short
+    try:
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = next(line for line in text.splitlines() if "FileScan" in line and "/raw" in line)
     filters = scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
     assert "mqtt-data" in filters and "2025-11-05" in filters
     assert plan.count() == 0
