@@ -18,7 +18,7 @@ from transitflow import schemas
 from transitflow.functions import json as J
 from transitflow.functions.text import topic_matches, utf8_text
 from transitflow.functions.time import epoch_instant, instant_hour
-from transitflow.plans.feeds import alert_rows, vehicle_columns, weather_columns
+from transitflow.plans.feeds import alert_rows, vehicle_columns, vp_fields, weather_columns
 from transitflow.sources.gtfs import decode_snapshots
 from transitflow.sources.landed import read_table
 
@@ -154,7 +154,7 @@ def vehicle_envelopes(captures: DataFrame) -> DataFrame:
 def capture_vehicle_positions(captures: DataFrame) -> DataFrame:
     """Typed positions straight from captures: the payload text is the inner message."""
     kept = _kept_captures(captures)
-    staged = kept.select(J.sub(J.parse_json_text(F.col("_text")), "$.VP").alias("_vp"))
+    staged = J.parsed_columns(kept, [], [vp_fields(J.parse_json_text(F.col("_text"))).alias("_vp")])
     return J.parsed_columns(staged, [], vehicle_columns(F.col("_vp")))
 
 
